@@ -83,3 +83,24 @@ def lenient_dmy_date(text: Column, as_of=None) -> Column:
 def iso_date_or_original(text: Column, as_of=None) -> Column:
     """``yyyy-MM-dd`` text of the parsed date, or ``text`` unchanged."""
     return F.coalesce(F.date_format(lenient_dmy_date(text, as_of), "yyyy-MM-dd"), text)
+
+
+def lenient_dmy_date_duckdb(text_sql: str, as_of) -> str:
+    """DuckDB SQL for ``lenient_dmy_date`` (an independent statement of the rule)."""
+    start = _century_start(_as_date(as_of))
+    sy = start.year
+    pat = DMY_PATTERN.replace("'", "''")
+    d = f"TRY_CAST(regexp_extract({text_sql}, '{pat}', 1) AS INTEGER)"
+    m = f"TRY_CAST(regexp_extract({text_sql}, '{pat}', 2) AS INTEGER)"
+    ys = f"regexp_extract({text_sql}, '{pat}', 3)"
+    y = f"TRY_CAST({ys} AS INTEGER)"
+    two = f"(length({ys}) = 2)"
+    y1 = f"(CASE WHEN {two} THEN {sy} + ((({y} - {sy}) % 100) + 100) % 100 ELSE {y} END)"
+
+    def build(yy: str) -> str:
+        return f"CAST(CAST(make_date({yy}, 1, 1) + to_months({m} - 1) AS DATE) + to_days({d} - 1) AS DATE)"
+
+    return (
+        f"(CASE WHEN {two} AND {y1} = {sy} AND {build(y1)} <= DATE '{start.isoformat()}' "
+        f"THEN {build(f'({y1} + 100)')} ELSE {build(y1)} END)"
+    )

@@ -32,3 +32,7 @@ def hex_digest(text: Column, min_width: int = DEFAULT_MIN_WIDTH) -> Column:
         return full
     # At most 64 - min_width zeros may go; anything shorter is padded back.
     return F.regexp_replace(full, f"^0{{1,{SHA256_HEX_WIDTH - min_width}}}", "")
+
+
+# DuckDB SQL for the hex form with the default width ({v} is the text expression).
+HEX_DIGEST_DUCKDB = "regexp_replace(sha256({v}), '^0{{1,32}}', '')"

@@ -48,3 +48,12 @@ def replace_field_at(fields: Column, index: int, value: Column) -> Column:
         F.array(value),
         F.slice(fields, index + 2, F.greatest(F.size(fields), F.lit(1))),
     )
+
+
+# DuckDB SQL for the same split, used as an independent statement of the
+# rule in tests ({v} is the line expression).
+SPLIT_FIELDS_DUCKDB = (
+    "(CASE WHEN {v} IS NULL THEN NULL "
+    "WHEN rtrim({v}, ',') = '' AND {v} <> '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim({v}, ','), ',') END)"
+)

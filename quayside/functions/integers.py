@@ -18,3 +18,7 @@ def parse_long(text: Column) -> Column:
     own cast would trim blanks, so the pattern guards it.
     """
     return F.when(text.rlike(_SIGNED_DIGITS), text.try_cast("bigint"))
+
+
+# DuckDB SQL for the same conversion ({t} is the text expression).
+PARSE_LONG_DUCKDB = "(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END)"

@@ -373,3 +373,122 @@ def contact_line_full_digests(spark: SparkSession, tables_dir: str) -> DataFrame
     """Standard 64-character hex SHA-256 of every captured contact line."""
     lines = landing_table(spark, tables_dir, "contact_lines")
     return lines.select("file_path", "line_no", hex_digest(F.col("value"), 64).alias("digest"))
+
+
+# DuckDB statements of what the contact queries return, over the captured
+# tables registered as views under their names. Tests compare them with the
+# Spark jobs.
+
+
+def _contacts_sql(variant: str) -> tuple[str, str]:
+    from quayside.functions.fields import SPLIT_FIELDS_DUCKDB
+    from quayside.functions.integers import PARSE_LONG_DUCKDB
+
+    layout = LAYOUTS[variant]
+    split = SPLIT_FIELDS_DUCKDB.format(v="value")
+    phone = PARSE_LONG_DUCKDB.format(t="f[3]")
+    base = f"""
+WITH l AS (
+    SELECT file_path, line_no, value, {split} AS f
+    FROM contact_lines
+    WHERE starts_with(file_path, '{CONTACT_FOLDERS[variant]}') AND NOT contains(value, '{layout.header}')
+), c AS (
+    SELECT *, f[3] AS phone_text, {phone} AS phone,
+           CASE WHEN len(f) > 6 THEN 'too_many_fields'
+                WHEN f[3] IS NOT NULL AND {phone} IS NULL THEN 'bad_integer' END AS reason
+    FROM l
+)"""
+    n = layout.names
+    accepted = (
+        base
+        + f"\nSELECT f[1] AS {n[0]}, f[2] AS {n[1]}, phone AS {n[2]}, f[4] AS {n[3]}, f[5] AS {n[4]}, f[6] AS {n[5]}"
+        + "\nFROM c WHERE reason IS NULL"
+    )
+    rejected = base + "\nSELECT file_path, line_no, value, reason FROM c WHERE reason IS NOT NULL"
+    return accepted, rejected
+
+
+LOADED_CONTACTS_A_SQL, QUARANTINED_CONTACTS_A_SQL = _contacts_sql("a")
+LOADED_CONTACTS_B_SQL, _ = _contacts_sql("b")
+
+PSEUDONYMIZED_CONTACTS_A_SQL = f"""
+SELECT first_name, last_name,
+       regexp_replace(sha256(CAST(phone_no AS VARCHAR)), '^0{{1,32}}', '') AS phone_digest,
+       city, state, country
+FROM ({LOADED_CONTACTS_A_SQL})
+"""
+
+CONTACT_LINES_WITHOUT_HEADER_SQL = f"""
+SELECT file_path, line_no, value, landed_at FROM contact_lines
+WHERE NOT contains(value, '{CONTACTS_A.header}')
+"""
+
+
+def _fields_sql() -> str:
+    from quayside.functions.fields import SPLIT_FIELDS_DUCKDB
+
+    split = SPLIT_FIELDS_DUCKDB.format(v="value")
+    cols = ", ".join(
+        f"CASE WHEN len(f) <= 6 THEN f[{i + 1}] END AS {name}"
+        for i, name in enumerate(["first_name", "last_name", "phone_no", "city", "state", "country"])
+    )
+    return f"""
+SELECT file_path, line_no, {cols},
+       CASE WHEN len(f) > 6 THEN 'too_many_fields' ELSE 'ok' END AS status
+FROM (SELECT file_path, line_no, {split} AS f FROM contact_lines
+      WHERE starts_with(file_path, 'landing/contacts/a/') AND NOT contains(value, '{CONTACTS_A.header}'))
+"""
+
+
+CONTACT_FIELD_COLUMNS_SQL = _fields_sql()
+
+
+def _phone_types_sql() -> str:
+    from quayside.functions.fields import SPLIT_FIELDS_DUCKDB
+    from quayside.functions.integers import PARSE_LONG_DUCKDB
+
+    split = SPLIT_FIELDS_DUCKDB.format(v="value")
+    phone = PARSE_LONG_DUCKDB.format(t="phone_text")
+    return f"""
+SELECT file_path, line_no, phone_text, {phone} AS phone_no,
+       (phone_text IS NULL OR {phone} IS NOT NULL) AS ok
+FROM (SELECT file_path, line_no, ({split})[3] AS phone_text FROM contact_lines
+      WHERE starts_with(file_path, 'landing/contacts/a/') AND NOT contains(value, '{CONTACTS_A.header}'))
+"""
+
+
+CONTACT_PHONE_TYPES_SQL = _phone_types_sql()
+
+
+def _audit_sql() -> str:
+    from quayside.functions.fields import SPLIT_FIELDS_DUCKDB
+    from quayside.functions.integers import PARSE_LONG_DUCKDB
+
+    split = SPLIT_FIELDS_DUCKDB.format(v="value")
+    phone = PARSE_LONG_DUCKDB.format(t="f[3]")
+    return f"""
+WITH c AS (
+    SELECT file_path,
+           CASE WHEN starts_with(file_path, 'landing/contacts/a/') AND contains(value, '{CONTACTS_A.header}') THEN 'header'
+                WHEN starts_with(file_path, 'landing/contacts/b/') AND contains(value, '{CONTACTS_B.header}') THEN 'header'
+                WHEN len(f) > 6 THEN 'too_many_fields'
+                WHEN f[3] IS NOT NULL AND {phone} IS NULL THEN 'bad_integer'
+                ELSE 'ok' END AS status
+    FROM (SELECT file_path, value, {split} AS f FROM contact_lines)
+)
+SELECT file_path, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'header') AS headers,
+       count(*) FILTER (WHERE status = 'ok') AS accepted,
+       count(*) FILTER (WHERE status = 'too_many_fields') AS too_many_fields,
+       count(*) FILTER (WHERE status = 'bad_integer') AS bad_integer
+FROM c GROUP BY file_path
+"""
+
+
+CONTACT_LOAD_AUDIT_SQL = _audit_sql()
+
+CONTACT_LINE_DIGESTS_SQL = """
+SELECT file_path, line_no, regexp_replace(sha256(value), '^0{1,32}', '') AS digest FROM contact_lines
+"""
+
+CONTACT_LINE_FULL_DIGESTS_SQL = "SELECT file_path, line_no, sha256(value) AS digest FROM contact_lines"

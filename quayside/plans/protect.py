@@ -128,3 +128,18 @@ def export_encrypted_contacts(spark: SparkSession, tables_dir: str, dest: str |
     key = _current_key(spark, tables_dir)
     write_json(encrypt_columns(contact_book(spark, tables_dir), ["second_name", "number"], key), dest)
     return read_json_export(spark, dest, ENCRYPTED_CONTACT_SCHEMA)
+
+
+# DuckDB statements of what the digest queries return.
+NAME_DIGESTS_SQL = """
+SELECT unhex(sha256(first_name)) AS first_name_sha, unhex(sha256(second_name)) AS second_name_sha, number
+FROM contact_book
+"""
+
+HASHED_CONTACTS_SQL = """
+SELECT regexp_replace(sha256(first_name), '^0{1,32}', '') AS first_name,
+       regexp_replace(sha256(second_name), '^0{1,32}', '') AS second_name,
+       regexp_replace(sha256(CAST(number AS VARCHAR)), '^0{1,32}', '') AS number,
+       city, state, country
+FROM contact_book
+"""

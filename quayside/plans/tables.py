@@ -54,3 +54,8 @@ def append_twice(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
     append_table(spark, df, target, CONTACT_BOOK_SCHEMA)
     append_table(spark, df, target, CONTACT_BOOK_SCHEMA)
     return spark.table(target)
+
+
+# DuckDB statements of what the table queries return.
+CONTACT_BOOK_ROWS_SQL = "SELECT first_name, second_name, number, city, state, country FROM contact_book"
+CONTACT_LINES_ROWS_SQL = "SELECT file_path, line_no, value, landed_at FROM contact_lines"

@@ -272,3 +272,79 @@ def write_transaction_lines(spark: SparkSession, tables_dir: str, dest: str | No
     dest = dest or new_work_dir(spark, "txn-lines")
     write_lines(txn_lines(spark, tables_dir).select("value"), dest)
     return spark.read.text(dest)
+
+
+# DuckDB statements of what the transaction queries return (as_of 2027-01-01),
+# over the captured tables registered as views under their names.
+
+
+def _txn_sql():
+    from quayside.functions.dates import lenient_dmy_date_duckdb
+    from quayside.functions.fields import SPLIT_FIELDS_DUCKDB
+
+    split = SPLIT_FIELDS_DUCKDB.format(v="value")
+    date = lenient_dmy_date_duckdb("f[4]", DEFAULT_AS_OF)
+    with_date = f"""
+WITH l AS (SELECT file_path, line_no, value, {split} AS f FROM txn_lines),
+d AS (SELECT *, f[4] AS date_text, {date} AS txn_date FROM l WHERE len(f) >= 4)"""
+    reformatted = with_date + "\nSELECT file_path, line_no, date_text, txn_date FROM d"
+    kept = with_date + "\nSELECT file_path, line_no, date_text, coalesce(strftime(txn_date, '%Y-%m-%d'), date_text) AS date_out FROM d"
+    normalized = with_date + (
+        "\nSELECT array_to_string(list_concat(f[1:3], [coalesce(strftime(txn_date, '%Y-%m-%d'), date_text)], f[5:]), ',') AS value FROM d"
+    )
+    quarantine = (
+        f"SELECT file_path, line_no, value, 'too_few_fields' AS reason FROM (SELECT *, {split} AS f FROM txn_lines) WHERE len(f) < 4"
+    )
+    audit = f"""
+WITH l AS (SELECT file_path, {split} AS f FROM txn_lines),
+d AS (SELECT file_path, len(f) >= 4 AS enough, CASE WHEN len(f) >= 4 THEN {date} END AS dt FROM l)
+SELECT file_path, count(*) AS lines,
+       count(*) FILTER (WHERE enough AND dt IS NOT NULL) AS rewritten,
+       count(*) FILTER (WHERE enough AND dt IS NULL) AS kept,
+       count(*) FILTER (WHERE NOT enough) AS too_few_fields
+FROM d GROUP BY file_path"""
+    cols = ", ".join(
+        (f"{lenient_dmy_date_duckdb('f[4]', DEFAULT_AS_OF)} AS txn_date" if c == "txn_date" else f"f[{i + 1}] AS {c}")
+        for i, c in enumerate(TXN_COLUMNS)
+    )
+    loaded = f"""
+SELECT {cols} FROM (SELECT value, {split} AS f FROM txn_lines)
+WHERE NOT contains(value, '{TXN_HEADER}') AND len(f) BETWEEN 4 AND 8"""
+    return reformatted, kept, normalized, quarantine, audit, loaded
+
+
+(
+    REFORMATTED_DATES_SQL,
+    KEPT_UNPARSED_DATES_SQL,
+    NORMALIZED_TRANSACTION_LINES_SQL,
+    NORMALIZE_QUARANTINE_SQL,
+    TRANSACTION_DATE_AUDIT_SQL,
+    LOADED_TRANSACTIONS_SQL,
+) = _txn_sql()
+
+
+def _line_sql():
+    from quayside.functions.fields import SPLIT_FIELDS_DUCKDB
+
+    split = SPLIT_FIELDS_DUCKDB.format(v="value")
+    fields = f"SELECT file_path, line_no, {split} AS fields FROM txn_lines"
+    masked = (
+        f"SELECT file_path, line_no, array_to_string(list_concat(f[1:1], ['*'], f[3:]), ',') AS value "
+        f"FROM (SELECT file_path, line_no, {split} AS f FROM txn_lines) WHERE len(f) >= 2"
+    )
+    nonempty = f"""
+SELECT file_path, line_no, CAST(pos AS INTEGER) AS pos, field FROM (
+    SELECT file_path, line_no, unnest(range(0, len(f))) AS pos, unnest(f) AS field
+    FROM (SELECT file_path, line_no, {split} AS f FROM txn_lines)
+) WHERE field <> ''"""
+    pseudo = f"""
+SELECT CASE WHEN len(f) >= 2
+            THEN array_to_string(list_concat(f[1:1], [regexp_replace(sha256(f[2]), '^0{{1,32}}', '')], f[3:]), ',')
+            ELSE value END AS value
+FROM (SELECT value, {split} AS f FROM txn_lines)"""
+    return fields, masked, nonempty, pseudo
+
+
+TRANSACTION_FIELDS_SQL, MASKED_CUSTOMER_FIELD_SQL, NONEMPTY_FIELDS_SQL, PSEUDONYMIZED_LINES_SQL = _line_sql()
+
+WRITTEN_TRANSACTION_LINES_SQL = "SELECT value FROM txn_lines"

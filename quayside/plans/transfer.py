@@ -75,8 +75,7 @@ def export_contact_table_named_shards(spark: SparkSession, tables_dir: str, dest
     book = landing_table(spark, tables_dir, "contact_book")
     dest = dest or new_work_dir(spark, "contact-book-shards")
     export_table_shards(book, dest, "contact_book", ".csv")
-    back = read_csv_export(spark, dest, book.schema)
-    return back.select(F.col("_metadata.file_name").alias("file_name"), *book.columns)
+    return read_csv_export(spark, dest, book.schema, with_file_name=True)
 
 
 def write_contact_b_named_shards(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
@@ -86,3 +85,7 @@ def write_contact_b_named_shards(spark: SparkSession, tables_dir: str, dest: str
     dest = dest or new_work_dir(spark, "contacts-b-shards")
     write_named_shards(values, dest, "contacts_b", ".csv")
     return spark.read.text(dest).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
+# DuckDB statement of what the contact exports read back to.
+CONTACT_BOOK_ROWS_SQL = "SELECT first_name, second_name, number, city, state, country FROM contact_book"

@@ -37,7 +37,12 @@ CSV_DIALECT = {
     "lineSep": "\n",
 }
 
-_CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST"}
+# Spark's reader would turn both an unquoted empty field and a quoted one
+# into NULL when nullValue is empty. Quoted empty fields are therefore read
+# as U+FFFF, a Unicode noncharacter reserved for such internal use, and
+# mapped back to the empty string.
+_EMPTY_SENTINEL = "\uffff"
+_CSV_READ_OPTIONS = {**CSV_DIALECT, "emptyValue": _EMPTY_SENTINEL, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_lines(df: DataFrame, dest: str, value_col: str = "value", mode: str = "append", compression: str | None = None) -> None:
@@ -59,9 +64,21 @@ def write_csv(df: DataFrame, dest: str, mode: str = "append", max_records_per_fi
     writer.csv(dest)
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files written by ``write_csv`` back with their schema."""
-    return spark.read.options(**_CSV_READ_OPTIONS).schema(schema).csv(path)
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, with_file_name: bool = False) -> DataFrame:
+    """Read CSV files written by ``write_csv`` back with their schema.
+
+    ``with_file_name`` adds the base name of each row's file as ``file_name``.
+    """
+    raw = spark.read.options(**_CSV_READ_OPTIONS).schema(schema).csv(path)
+    return raw.select(
+        *([F.col("_metadata.file_name").alias("file_name")] if with_file_name else []),
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_SENTINEL), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ],
+    )
 
 
 def write_json(df: DataFrame, dest: str, mode: str = "append") -> None:
