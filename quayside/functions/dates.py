@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 
 # blanks, day, '/', blanks, month, '/', blanks, year, then end or a non-digit
 DMY_PATTERN = r"^[ \t]*(-?[0-9]{1,4})/[ \t]*(-?[0-9]{1,4})/[ \t]*([0-9]{1,4})(?:[^0-9]|\z)"
+# The same match without groups and with the end test as a lookahead, so the
+# whole match is exactly "day/month/year" with their leading blanks.
+DMY_MATCH = r"^[ \t]*-?[0-9]{1,4}/[ \t]*-?[0-9]{1,4}/[ \t]*[0-9]{1,4}(?![0-9])"
 
 # A two-digit year lands in the century that starts this many years before as_of.
 CENTURY_LOOKBACK_YEARS = 80
@@ -52,19 +55,23 @@ def _as_date(as_of) -> dt.date:
     return dt.date.fromisoformat(str(as_of))
 
 
-def lenient_dmy_date(text: Column, as_of=None) -> Column:
-    """DateType value of a day/month/year field, NULL when it does not match.
+def dmy_parts(text: Column) -> Column:
+    """``array(day, month, year)`` texts of a matching field, else ``array('')``.
 
-    ``as_of`` (a date or ISO string, today by default) fixes the window for
-    two-digit years so that reruns give the same answer.
+    One regular-expression match per row; stage it in its own projection
+    (see ``with_lenient_date``) so later expressions reuse it.
     """
+    return F.split(F.regexp_extract(text, DMY_MATCH, 0), "/", -1)
+
+
+def date_from_dmy_parts(parts: Column, as_of=None) -> Column:
+    """DateType value from ``dmy_parts``; NULL when the field did not match."""
     start = _century_start(_as_date(as_of))
     start_year = start.year
-    day_s = F.regexp_extract(text, DMY_PATTERN, 1)
-    month_s = F.regexp_extract(text, DMY_PATTERN, 2)
-    year_s = F.regexp_extract(text, DMY_PATTERN, 3)
-    day = day_s.try_cast("int")
-    month = month_s.try_cast("int")
+    # Spark's integer cast ignores the leading blanks the match allows.
+    day = F.get(parts, 0).try_cast("int")
+    month = F.get(parts, 1).try_cast("int")
+    year_s = F.ltrim(F.get(parts, 2), F.lit(" \t"))
     year = year_s.try_cast("int")
     two_digit = F.length(year_s) == 2
     windowed = F.lit(start_year) + F.pmod(year - F.lit(start_year), F.lit(100))
@@ -80,6 +87,25 @@ def lenient_dmy_date(text: Column, as_of=None) -> Column:
     ).otherwise(first)
 
 
+def lenient_dmy_date(text: Column, as_of=None) -> Column:
+    """DateType value of a day/month/year field, NULL when it does not match.
+
+    ``as_of`` (a date or ISO string, today by default) fixes the window for
+    two-digit years so that reruns give the same answer.
+    """
+    return date_from_dmy_parts(dmy_parts(text), as_of)
+
+
+def with_lenient_date(df, text_col: str, out_col: str, as_of=None):
+    """``df`` plus ``out_col``, the parsed date of ``text_col``.
+
+    The match is computed once per row in its own projection, which Spark
+    keeps separate because the date arithmetic reads it several times.
+    """
+    staged = df.withColumn("__dmy", dmy_parts(F.col(text_col)))
+    return staged.withColumn(out_col, date_from_dmy_parts(F.col("__dmy"), as_of)).drop("__dmy")
+
+
 def iso_date_or_original(text: Column, as_of=None) -> Column:
     """``yyyy-MM-dd`` text of the parsed date, or ``text`` unchanged."""
     return F.coalesce(F.date_format(lenient_dmy_date(text, as_of), "yyyy-MM-dd"), text)

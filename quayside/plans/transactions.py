@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.dates import lenient_dmy_date
+from quayside.functions.dates import lenient_dmy_date, with_lenient_date
 from quayside.functions.digests import hex_digest
 from quayside.functions.fields import field as field_at
 from quayside.functions.fields import join_fields, replace_field_at, split_fields
@@ -59,19 +59,24 @@ class RewriteReport:
 
 
 def rewrite_dates(lines: DataFrame, as_of=None, position: int = DATE_POSITION, value_col: str = "value") -> DataFrame:
-    """Input columns plus ``date_text``, ``date`` (DateType), ``outcome`` and ``new_value``.
+    """Input columns plus ``n_fields``, ``date_text``, ``date``, ``outcome`` and ``new_value``.
 
     ``outcome`` is ``rewritten`` (the field parsed), ``kept`` (it did not) or
-    ``too_few_fields`` (no such field; ``new_value`` is NULL).
+    ``too_few_fields`` (no such field; ``new_value`` is NULL). Callers that
+    drop short lines should filter on ``n_fields``: a filter on ``outcome``
+    would be pushed below the projection and parse every date twice.
     """
     staged = lines.withColumn("__fields", split_fields(F.col(value_col)))
-    enough = F.size("__fields") > position
-    date_text = F.when(enough, field_at(F.col("__fields"), position))
-    staged = staged.withColumn("date_text", date_text).withColumn("date", lenient_dmy_date(F.col("date_text"), as_of))
+    staged = staged.withColumn("n_fields", F.size("__fields"))
+    enough = F.col("n_fields") > position
+    staged = staged.withColumn("date_text", F.when(enough, field_at(F.col("__fields"), position)))
+    staged = with_lenient_date(staged, "date_text", "date", as_of)
     iso = F.coalesce(F.date_format("date", "yyyy-MM-dd"), F.col("date_text"))
     outcome = F.when(~enough, F.lit(TOO_FEW_FIELDS)).when(F.col("date").isNotNull(), F.lit(REWRITTEN)).otherwise(F.lit(KEPT))
     new_value = F.when(enough, join_fields(replace_field_at(F.col("__fields"), position, iso)))
-    return staged.select(*lines.columns, "date_text", "date", outcome.alias("outcome"), new_value.alias("new_value"))
+    return staged.select(
+        *lines.columns, "n_fields", "date_text", "date", outcome.alias("outcome"), new_value.alias("new_value")
+    )
 
 
 def _as_records(lines: DataFrame) -> DataFrame:
@@ -104,7 +109,7 @@ def normalize_dates(
         F.count(F.when(F.col("outcome") == KEPT, 1)).alias(KEPT),
         F.count(F.when(F.col("outcome") == TOO_FEW_FIELDS, 1)).alias(TOO_FEW_FIELDS),
     )
-    write_lines(observed.filter(F.col("outcome") != TOO_FEW_FIELDS), dest, value_col="new_value", mode=mode)
+    write_lines(observed.filter(F.col("n_fields") >= MIN_FIELDS), dest, value_col="new_value", mode=mode)
     report = RewriteReport(destination=dest, quarantine=None, counts=dict(observation.get))
     quarantine = quarantine or f"{dest.rstrip('/')}_quarantine"
     quarantined_lines(rewritten).write.mode(mode).parquet(quarantine)
@@ -113,7 +118,7 @@ def normalize_dates(
 
 
 def quarantined_lines(rewritten: DataFrame) -> DataFrame:
-    return rewritten.filter(F.col("outcome") == TOO_FEW_FIELDS).select(
+    return rewritten.filter(F.col("n_fields") < MIN_FIELDS).select(
         "file_path", "line_no", "value", F.col("outcome").alias("reason")
     )
 
@@ -207,14 +212,14 @@ def txn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reformat_transaction_dates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Date field of every line with four or more fields, parsed to a date."""
     r = rewrite_dates(txn_lines(spark, tables_dir).select("file_path", "line_no", "value"), as_of)
-    return r.filter(F.col("outcome") != TOO_FEW_FIELDS).select("file_path", "line_no", "date_text", F.col("date").alias("txn_date"))
+    return r.filter(F.col("n_fields") >= MIN_FIELDS).select("file_path", "line_no", "date_text", F.col("date").alias("txn_date"))
 
 
 def keep_unparsed_transaction_dates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """ISO date text when the field parses, else the field's original text."""
     r = rewrite_dates(txn_lines(spark, tables_dir).select("file_path", "line_no", "value"), as_of)
     date_out = F.coalesce(F.date_format("date", "yyyy-MM-dd"), F.col("date_text"))
-    return r.filter(F.col("outcome") != TOO_FEW_FIELDS).select("file_path", "line_no", "date_text", date_out.alias("date_out"))
+    return r.filter(F.col("n_fields") >= MIN_FIELDS).select("file_path", "line_no", "date_text", date_out.alias("date_out"))
 
 
 def normalize_transaction_dates(spark: SparkSession, tables_dir: str, dest: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.delimited import TOO_FEW_FIELDS
 from quayside.plans.contacts import as_line_records
-from quayside.plans.transactions import quarantined_lines, rewrite_dates
+from quayside.plans.transactions import MIN_FIELDS, quarantined_lines, rewrite_dates
 from quayside.streaming.common import with_trigger
 
 
@@ -28,7 +27,7 @@ def stream_normalize_dates(
     clock between micro-batches.
     """
     rewritten = rewrite_dates(as_line_records(lines), as_of)
-    out = rewritten.filter(F.col("outcome") != TOO_FEW_FIELDS).select(F.col("new_value").alias("value"))
+    out = rewritten.filter(F.col("n_fields") >= MIN_FIELDS).select(F.col("new_value").alias("value"))
     quarantine = quarantine or f"{dest.rstrip('/')}_quarantine"
     base = checkpoint.rstrip("/")
     q1 = with_trigger(
