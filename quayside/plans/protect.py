@@ -65,8 +65,21 @@ def sha256_columns(df: DataFrame, columns: list[str], suffix: str = "_sha") -> D
     return df.select(*[sha256_bytes(_as_text(df, c)).alias(c + suffix) if c in columns else F.col(c) for c in df.columns])
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when it has fewer partitions than cores.
+
+    For CPU-heavy per-row work on small inputs. Large inputs already have at
+    least one partition per core and are left alone, so they pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def encrypt_columns(df: DataFrame, columns: list[str], key: PublicKey, suffix: str = "_enc", key_col: str | None = "key_id") -> DataFrame:
     """``df`` with RSA ciphertexts of ``columns`` as ``<column><suffix>`` in their place."""
+    df = spread_for_cpu(df)
     cols = [rsa_encrypt(_as_text(df, c), key).alias(c + suffix) if c in columns else F.col(c) for c in df.columns]
     if key_col:
         cols.append(F.lit(key.key_id).cast("bigint").alias(key_col))

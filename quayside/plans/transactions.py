@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.dates import lenient_dmy_date, with_lenient_date
+from quayside.functions.dates import with_lenient_date
 from quayside.functions.digests import hex_digest
 from quayside.functions.fields import field as field_at
 from quayside.functions.fields import join_fields, replace_field_at, split_fields
@@ -149,10 +149,11 @@ def classify_transactions(lines: DataFrame, as_of=None) -> DataFrame:
         .when(n > len(TXN_COLUMNS), F.lit(TOO_MANY_FIELDS))
         .otherwise(F.lit("ok"))
     )
+    staged = staged.withColumn("__date_text", field_at(F.col("__fields"), TXN_COLUMNS.index("txn_date")))
+    staged = with_lenient_date(staged, "__date_text", "__txn_date", as_of)
     cols = []
     for i, name in enumerate(TXN_COLUMNS):
-        text = field_at(F.col("__fields"), i)
-        cols.append((lenient_dmy_date(text, as_of) if name == "txn_date" else text).alias(name))
+        cols.append((F.col("__txn_date") if name == "txn_date" else field_at(F.col("__fields"), i)).alias(name))
     return staged.select(*records.columns, status.alias("line_status"), *cols)
 
 

@@ -133,20 +133,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line of every file below ``folder``: ``file_path, line``.
 
     ``file_path`` is relative to ``folder``; ``line`` holds the line's bytes
-    without its ending. Files are listed once on the driver (metadata only).
-    Ordinary files go through Spark's splittable text source; files whose
-    names Spark's index would skip are read by Python tasks.
+    without its ending. Ordinary files go through Spark's splittable text
+    source, which lists the folder in parallel. Files whose names Spark's
+    index skips are found by one listing on the driver (metadata only) and
+    read by Python tasks.
     """
     hfs = HadoopFS(spark, folder)
     root_q = hfs.qualify(folder).rstrip("/")
     entries = hfs.list_files(folder)
-    visible = [e.path for e in entries if not _is_skipped_by_spark(e.relative)]
     hidden = [e for e in entries if _is_skipped_by_spark(e.relative)]
     parts = []
-    if visible:
+    if len(hidden) < len(entries):
         parts.append(
             spark.read.option("recursiveFileLookup", "true")
-            .text(visible)
+            .text(root_q)
             .select(_relative_path(root_q).alias("file_path"), F.col("value").cast("binary").alias("line"))
         )
     if hidden:
