@@ -492,3 +492,13 @@ SELECT file_path, line_no, regexp_replace(sha256(value), '^0{1,32}', '') AS dige
 """
 
 CONTACT_LINE_FULL_DIGESTS_SQL = "SELECT file_path, line_no, sha256(value) AS digest FROM contact_lines"
+
+
+def load_contacts_quarantine_b(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Runs the variant B load and returns its quarantine of rejected lines."""
+    target = target or unique_name("contacts_b")
+    report = load_lines(spark, contact_lines_of(spark, tables_dir, "b"), CONTACTS_B, target)
+    return spark.table(report.quarantine)
+
+
+_, QUARANTINED_CONTACTS_B_SQL = _contacts_sql("b")

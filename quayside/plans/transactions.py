@@ -354,3 +354,24 @@ FROM (SELECT value, {split} AS f FROM txn_lines)"""
 TRANSACTION_FIELDS_SQL, MASKED_CUSTOMER_FIELD_SQL, NONEMPTY_FIELDS_SQL, PSEUDONYMIZED_LINES_SQL = _line_sql()
 
 WRITTEN_TRANSACTION_LINES_SQL = "SELECT value FROM txn_lines"
+
+
+def load_transactions_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Runs the transaction table load and returns the lines it rejected, with reasons."""
+    target = target or unique_name("transactions")
+    result = load_transactions(spark, txn_lines(spark, tables_dir), target, as_of=as_of)
+    return spark.table(result["quarantine"])
+
+
+def _txn_quarantine_sql() -> str:
+    from quayside.functions.fields import SPLIT_FIELDS_DUCKDB
+
+    split = SPLIT_FIELDS_DUCKDB.format(v="value")
+    return f"""
+SELECT file_path, line_no, value,
+       CASE WHEN len(f) < 4 THEN 'too_few_fields' ELSE 'too_many_fields' END AS reason
+FROM (SELECT file_path, line_no, value, {split} AS f FROM txn_lines)
+WHERE NOT contains(value, '{TXN_HEADER}') AND (len(f) < 4 OR len(f) > 8)"""
+
+
+TRANSACTION_LOAD_QUARANTINE_SQL = _txn_quarantine_sql()

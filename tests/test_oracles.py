@@ -26,6 +26,8 @@ CASES = [
     (contacts.load_contacts_replace, contacts.LOADED_CONTACTS_A_SQL),
     (contacts.load_contacts_replace_b, contacts.LOADED_CONTACTS_B_SQL),
     (contacts.load_contacts_quarantine, contacts.QUARANTINED_CONTACTS_A_SQL),
+    (contacts.load_contacts_quarantine_b, contacts.QUARANTINED_CONTACTS_B_SQL),
+    (transactions.load_transactions_quarantine, transactions.TRANSACTION_LOAD_QUARANTINE_SQL),
     (contacts.load_contacts_pseudonymized, contacts.PSEUDONYMIZED_CONTACTS_A_SQL),
     (contacts.drop_contact_header_lines, contacts.CONTACT_LINES_WITHOUT_HEADER_SQL),
     (contacts.contact_fields_to_columns, contacts.CONTACT_FIELD_COLUMNS_SQL),
