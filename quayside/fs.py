@@ -56,7 +56,13 @@ class HadoopFS:
         return [s.getPath().getName() for s in self.fs.listStatus(self._Path(folder))]
 
     def rename(self, src: str, dst: str) -> None:
-        if not self.fs.rename(self._Path(src), self._Path(dst)):
+        """Rename a file. On a checksummed local file system only the data
+        file moves; its checksum sidecar stays behind with the source folder."""
+        fs = self.fs
+        checksummed = self._jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
+        if checksummed.isInstance(fs):
+            fs = fs.getRawFileSystem()
+        if not fs.rename(self._Path(src), self._Path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
 
     def delete_own(self, path: str) -> None:

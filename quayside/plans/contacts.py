@@ -23,6 +23,7 @@ input a second time rather than caching it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -87,6 +88,8 @@ QUARANTINE_SCHEMA = T.StructType(
 
 REJECT_REASONS = (TOO_MANY_FIELDS, BAD_INTEGER, TOO_FEW_FIELDS)
 
+LOG = logging.getLogger("quayside.load")
+
 
 @dataclass
 class LoadReport:
@@ -183,6 +186,7 @@ def load_lines(
         schema = out_schema or accepted.schema
     _write(spark, accepted, target, schema, mode, fmt)
     counts = dict(observation.get)
+    LOG.info("loaded %s: %s", target, counts)
     report = LoadReport(target=target, quarantine=None, counts=counts)
     if on_error == "reject":
         quarantine = quarantine or f"{target}_quarantine"

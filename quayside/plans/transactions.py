@@ -14,6 +14,7 @@ code: no shuffle, no Python. The skewed backfill file is just more splits.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,6 +40,7 @@ TXN_SCHEMA = T.StructType(
     [T.StructField(c, T.DateType() if c == "txn_date" else T.StringType()) for c in TXN_COLUMNS]
 )
 REWRITTEN = "rewritten"
+LOG = logging.getLogger("quayside.transactions")
 KEPT = "kept"
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -111,6 +113,7 @@ def normalize_dates(
     )
     write_lines(observed.filter(F.col("n_fields") >= MIN_FIELDS), dest, value_col="new_value", mode=mode)
     report = RewriteReport(destination=dest, quarantine=None, counts=dict(observation.get))
+    LOG.info("normalised dates into %s: %s", dest, report.counts)
     quarantine = quarantine or f"{dest.rstrip('/')}_quarantine"
     quarantined_lines(rewritten).write.mode(mode).parquet(quarantine)
     report.quarantine = quarantine
@@ -171,6 +174,7 @@ def load_transactions(spark: SparkSession, lines: DataFrame, target: str, *, as_
     )
     replace_table(spark, observed.filter(F.col("line_status") == "ok").select(*TXN_COLUMNS), target, TXN_SCHEMA)
     counts = dict(observation.get)
+    LOG.info("loaded %s: %s", target, counts)
     quarantine = quarantine or f"{target}_quarantine"
     rejects = classified.filter(F.col("line_status").isin(TOO_FEW_FIELDS, TOO_MANY_FIELDS)).select(
         "file_path", "line_no", "value", F.col("line_status").alias("reason")

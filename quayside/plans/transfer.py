@@ -31,6 +31,13 @@ def copy_text_files(spark: SparkSession, source: str, dest: str, mode: str = "ap
     write_lines(read_lines(spark, source), dest, value_col="line", mode=mode)
 
 
+def values_to_files(spark: SparkSession, values: list[str], dest: str, stem: str, suffix: str = "") -> list[str]:
+    """Write a small list of lines as text shards named ``stem-SSSSS-of-NNNNN suffix``."""
+    from quayside.sources.values import from_values
+
+    return write_named_shards(from_values(spark, values), dest, stem, suffix)
+
+
 def read_copied_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of a folder written by Spark, as bytes (``line``)."""
     return spark.read.text(folder).select(F.col("value").cast("binary").alias("line"))

@@ -17,6 +17,7 @@ values holding line breaks survive.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,12 +119,16 @@ def write_named_shards(
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     writer.save(staging)
     parts = sorted(n for n in hfs.list_names(staging) if n.startswith("part-"))
-    names = []
+    names = [shard_name(stem, i, len(parts), suffix) for i in range(len(parts))]
     try:
-        for i, part in enumerate(parts):
-            name = shard_name(stem, i, len(parts), suffix)
-            hfs.rename(f"{staging}/{part}", f"{dest.rstrip('/')}/{name}")
-            names.append(name)
+        # Renames are metadata calls (copies on object stores); run them side by side.
+        with ThreadPoolExecutor(max_workers=min(16, max(1, len(parts)))) as pool:
+            list(
+                pool.map(
+                    lambda pn: hfs.rename(f"{staging}/{pn[0]}", f"{dest.rstrip('/')}/{pn[1]}"),
+                    zip(parts, names),
+                )
+            )
     finally:
         hfs.delete_own(staging)
     return names

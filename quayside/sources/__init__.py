@@ -7,9 +7,11 @@ from quayside.sources.lines import (
     stream_line_records,
 )
 from quayside.sources.tables import read_table
+from quayside.sources.values import from_values
 
 __all__ = [
     "LINE_RECORD_SCHEMA",
+    "from_values",
     "read_line_records",
     "read_lines",
     "read_table",

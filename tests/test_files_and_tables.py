@@ -88,8 +88,7 @@ def test_named_shards(spark, scratch):
     dest = f"{scratch}/shards"
     names = write_named_shards(df, dest, "contacts_b", ".csv")
     assert names == [f"contacts_b-{i:05d}-of-00003.csv" for i in range(3)]
-    left = sorted(n for n in os.listdir(dest) if not n.startswith("."))
-    assert left == names
+    assert sorted(os.listdir(dest)) == names
     assert sorted(r.value for r in spark.read.text(dest).collect()) == sorted(f"line {i}" for i in range(100))
     with pytest.raises(FileExistsError):
         write_named_shards(df, dest, "contacts_b", ".csv")
@@ -133,3 +132,11 @@ def test_append_twice_triples(spark):
     append_table(spark, df, name)
     append_table(spark, df, name)
     assert spark.table(name).count() == 3 * len(ODD_CONTACTS)
+
+
+def test_values_to_named_text_files(spark, scratch):
+    from quayside.plans.transfer import values_to_files
+
+    names = values_to_files(spark, ["", "is", "Third", "Last"], f"{scratch}/v", "example", ".txt")
+    assert all(re.fullmatch(r"example-\d{5}-of-\d{5}\.txt", n) for n in names)
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/v").collect()) == ["", "Last", "Third", "is"]
