@@ -34,6 +34,23 @@ def log_rows(df: DataFrame, name: str = "rows", log_lines: bool = False, value_c
     return out, observation
 
 
+def count_by(df: DataFrame, name: str, column: str, labels) -> tuple[DataFrame, Observation | None]:
+    """Observe how many rows carry each of ``labels`` in ``column`` (plus ``rows``).
+
+    Besides reporting the counts, the observation point keeps Catalyst from
+    pushing a later filter on ``column`` below the projection that derives
+    it, where the derivation would be evaluated again for every row. On a
+    streaming DataFrame the counts of each micro-batch appear under ``name``
+    in the query's progress, and no ``Observation`` is returned.
+    """
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    metrics += [F.count(F.when(F.col(column) == F.lit(label), 1)).alias(label) for label in labels]
+    if df.isStreaming:
+        return df.observe(name, *metrics), None
+    observation = Observation(name)
+    return df.observe(observation, *metrics), observation
+
+
 def log_each_line(df: DataFrame, value_col: str = "value", level: int = logging.INFO) -> DataFrame:
     """Log the text of every row's ``value_col`` on the executors; rows pass unchanged."""
     schema = df.schema

@@ -40,6 +40,7 @@ from quayside.operators.delimited import (
     DelimitedLayout,
     classify_lines,
 )
+from quayside.operators.observe import count_by
 from quayside.session import unique_name
 from quayside.sinks.tables import append_table, create_table_if_needed, replace_table
 from quayside.sources.landing import landing_table
@@ -190,7 +191,8 @@ def load_lines(
     report = LoadReport(target=target, quarantine=None, counts=counts)
     if on_error == "reject":
         quarantine = quarantine or f"{target}_quarantine"
-        rejects = classified.filter(F.col("status").isin(*REJECT_REASONS)).select(
+        counted, _ = count_by(classified, f"quarantine-{target}", "status", REJECT_REASONS)
+        rejects = counted.filter(F.col("status").isin(*REJECT_REASONS)).select(
             "file_path", "line_no", "value", F.col("status").alias("reason")
         )
         if transform_accepted is not None:

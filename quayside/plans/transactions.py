@@ -26,6 +26,7 @@ from quayside.functions.digests import hex_digest
 from quayside.functions.fields import field as field_at
 from quayside.functions.fields import join_fields, replace_field_at, split_fields
 from quayside.operators.delimited import TOO_FEW_FIELDS, TOO_MANY_FIELDS
+from quayside.operators.observe import count_by
 from quayside.session import new_work_dir, unique_name
 from quayside.sinks.files import write_lines
 from quayside.sinks.tables import replace_table
@@ -115,7 +116,8 @@ def normalize_dates(
     report = RewriteReport(destination=dest, quarantine=None, counts=dict(observation.get))
     LOG.info("normalised dates into %s: %s", dest, report.counts)
     quarantine = quarantine or f"{dest.rstrip('/')}_quarantine"
-    quarantined_lines(rewritten).write.mode(mode).parquet(quarantine)
+    counted, _ = count_by(rewritten, f"quarantine-{dest}", "outcome", (TOO_FEW_FIELDS,))
+    quarantined_lines(counted).write.mode(mode).parquet(quarantine)
     report.quarantine = quarantine
     return report
 
@@ -176,7 +178,8 @@ def load_transactions(spark: SparkSession, lines: DataFrame, target: str, *, as_
     counts = dict(observation.get)
     LOG.info("loaded %s: %s", target, counts)
     quarantine = quarantine or f"{target}_quarantine"
-    rejects = classified.filter(F.col("line_status").isin(TOO_FEW_FIELDS, TOO_MANY_FIELDS)).select(
+    counted, _ = count_by(classified, f"quarantine-{target}", "line_status", (TOO_FEW_FIELDS, TOO_MANY_FIELDS))
+    rejects = counted.filter(F.col("line_status").isin(TOO_FEW_FIELDS, TOO_MANY_FIELDS)).select(
         "file_path", "line_no", "value", F.col("line_status").alias("reason")
     )
     replace_table(spark, rejects, quarantine, QUARANTINE_SCHEMA)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.delimited import OK, classify_lines
+from quayside.operators.delimited import HEADER, OK, classify_lines
+from quayside.operators.observe import count_by
 from quayside.plans.contacts import CONTACT_FOLDERS, LAYOUTS, QUARANTINE_SCHEMA, REJECT_REASONS, as_line_records
 from quayside.sinks.tables import _create, table_exists
 from quayside.streaming.common import with_trigger
@@ -39,8 +40,12 @@ def stream_load_contacts(
     for name, schema in ((target, layout.schema), (quarantine, QUARANTINE_SCHEMA)):
         if not table_exists(spark, name):
             _create(spark, name, schema, "parquet")
-    accepted = classified.filter(F.col("status") == OK).select(*layout.names)
-    rejects = classified.filter(F.col("status").isin(*REJECT_REASONS)).select(
+    # Per-batch counts appear in each query's progress (observedMetrics).
+    labels = (HEADER, OK, *REJECT_REASONS)
+    counted, _ = count_by(classified, f"load-{target}", "status", labels)
+    accepted = counted.filter(F.col("status") == OK).select(*layout.names)
+    counted_q, _ = count_by(classified, f"quarantine-{target}", "status", labels)
+    rejects = counted_q.filter(F.col("status").isin(*REJECT_REASONS)).select(
         "file_path", "line_no", "value", F.col("status").alias("reason")
     )
     base = checkpoint.rstrip("/")
