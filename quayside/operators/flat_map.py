@@ -1,10 +1,11 @@
 """User functions that emit zero, one or many rows per input row.
 
-``flat_map_rows`` takes a function from Columns to an ``array<struct>``
-Column built from Spark built-ins; each struct becomes an output row, so
-the work stays in the JVM. ``flat_map_rows_python`` runs arbitrary Python
-per row for logic that built-ins cannot express; rows travel to Python in
-Arrow batches, which is slower but keeps the same contract.
+``flat_map_rows`` takes a function from Columns to a Spark generator
+(``explode``, ``posexplode``, ``inline`` ...) built from built-ins, plus an
+optional predicate on the generated rows, so the work stays in generated
+JVM code. ``flat_map_rows_python`` runs arbitrary Python per row for logic
+that built-ins cannot express; rows travel to Python in Arrow batches,
+which is slower but keeps the same contract.
 """
 
 from __future__ import annotations
@@ -17,14 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def flat_map_rows(df: DataFrame, fn: Callable[..., Column], inputs: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Apply ``fn(*input_columns) -> array<struct>`` and emit one row per element.
+def flat_map_rows(
+    df: DataFrame,
+    fn: Callable[..., Column],
+    inputs: list[str],
+    keep: list[str] | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """Apply ``fn(*input_columns)``, a generator Column, and emit its rows.
 
-    Output columns: ``keep`` followed by the struct's fields. An empty or
-    NULL array emits nothing for that row.
+    Output columns: ``keep`` followed by the generator's columns (name them
+    with ``.alias``). ``where`` keeps only generated rows for which it holds;
+    Spark cannot push it below the generator, so each input is expanded once.
     """
-    produced = fn(*[F.col(c) for c in inputs])
-    return df.select(*(keep or []), F.inline(produced))
+    out = df.select(*(keep or []), fn(*[F.col(c) for c in inputs]))
+    return out.filter(where) if where is not None else out
 
 
 def flat_map_rows_python(
@@ -82,10 +90,13 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
     raise TypeError(f"unsupported output type {dt}")
 
 
-def nonempty_fields(line: Column) -> Column:
-    """``array<struct<pos int, field string>>`` of the non-empty fields of a line."""
+def field_positions(line: Column) -> Column:
+    """Generator of ``pos int, field string`` for every comma field of a line."""
     from quayside.functions.fields import split_fields
 
-    fields = split_fields(line)
-    indexed = F.transform(fields, lambda x, i: F.struct(i.alias("pos"), x.alias("field")))
-    return F.filter(indexed, lambda s: s["field"] != F.lit(""))
+    return F.posexplode(split_fields(line)).alias("pos", "field")
+
+
+def nonempty_field() -> Column:
+    """Predicate keeping generated fields that are not the empty string."""
+    return F.col("field") != F.lit("")

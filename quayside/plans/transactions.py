@@ -275,9 +275,11 @@ def mask_customer_field(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nonempty_transaction_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per non-empty field of every line, with its position (a flat map)."""
-    from quayside.operators.flat_map import flat_map_rows, nonempty_fields
+    from quayside.operators.flat_map import field_positions, flat_map_rows, nonempty_field
 
-    return flat_map_rows(txn_lines(spark, tables_dir), nonempty_fields, ["value"], keep=["file_path", "line_no"])
+    return flat_map_rows(
+        txn_lines(spark, tables_dir), field_positions, ["value"], keep=["file_path", "line_no"], where=nonempty_field()
+    )
 
 
 def write_transaction_lines(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.operators.flat_map import flat_map_rows, flat_map_rows_python, nonempty_fields
+from quayside.operators.flat_map import field_positions, flat_map_rows, flat_map_rows_python, nonempty_field
 from quayside.operators.observe import log_each_line, log_rows, sample_rows
 from quayside.operators.profile import approx_distinct_by
 from quayside.plans.contacts import CONTACTS_A, load_lines
@@ -37,7 +37,7 @@ def python_nonempty(line):
 
 def test_flat_map_builtin_and_python_agree(spark):
     df = lines_df(spark)
-    jvm = flat_map_rows(df, nonempty_fields, ["value"], keep=["line_no"])
+    jvm = flat_map_rows(df, field_positions, ["value"], keep=["line_no"], where=nonempty_field())
     py = flat_map_rows_python(
         df, python_nonempty, ["value"], T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("field", T.StringType())]), keep=["line_no"]
     )
