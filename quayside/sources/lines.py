@@ -13,8 +13,10 @@ Two kinds of line input exist:
 
 Spark's text source reads ordinary files splittably inside the JVM, but its
 file index always skips names that start with ``_`` or ``.`` (it takes them
-for metadata). Landed files with such names still hold data, so those few
-are read by an Arrow-batched Python task per file group and unioned in.
+for metadata). Landed files with such names still hold data, so they are
+read by Arrow-batched Python tasks, split into byte ranges of
+``spark.sql.files.maxPartitionBytes`` like ordinary files (gzip files, which
+cannot be split, are one task each), and unioned in.
 """
 
 from __future__ import annotations
@@ -77,49 +79,82 @@ def _relative_path(root_q: str) -> "F.Column":
     return F.when(decoded.startswith(prefix), F.substring(decoded, len(prefix) + 1, 1 << 30)).otherwise(decoded)
 
 
-def iter_file_lines(stream, gzipped: bool) -> Iterator[bytes]:
-    """Lines of one file object, streamed, with the module's line rules."""
+def iter_file_lines(stream, gzipped: bool, start: int = 0, end: int | None = None) -> Iterator[bytes]:
+    """Lines of one file object, streamed, with the module's line rules.
+
+    With ``start``/``end`` (byte offsets of an uncompressed, seekable file)
+    only the lines owned by that range are returned: a range skips the line
+    that begins before or at ``start`` (unless ``start`` is 0) and reads
+    every line starting up to and including ``end``. Adjacent ranges
+    ``[a, b]``, ``[b, c]`` therefore return each line exactly once, as
+    Hadoop's line reader splits files.
+    """
     raw = gzip.GzipFile(fileobj=stream) if gzipped else stream
-    # latin-1 maps every byte to one code point and back, so universal
-    # newline handling applies to arbitrary bytes without altering them.
-    text = io.TextIOWrapper(io.BufferedReader(raw) if not hasattr(raw, "peek") else raw,
-                            encoding="latin-1", newline=None)
-    first = True
-    for line in text:
+    if start:
+        raw.seek(start)
+    # latin-1 maps every byte to one code point and back, and newline=""
+    # splits at LF, CR LF and CR while returning the endings untouched, so
+    # byte offsets can be tracked.
+    buffered = raw if hasattr(raw, "peek") else io.BufferedReader(raw)
+    text = io.TextIOWrapper(buffered, encoding="latin-1", newline="")
+    pos = start
+    if start:
+        pos += len(text.readline())
+    while end is None or pos <= end:
+        line = text.readline()
+        if not line:
+            break
+        line_start = pos
+        pos += len(line)
+        if line.endswith("\r\n"):
+            line = line[:-2]
+        elif line.endswith(("\n", "\r")):
+            line = line[:-1]
         data = line.encode("latin-1")
-        if data.endswith(b"\n"):
-            data = data[:-1]
-        if first:
-            first = False
-            if data.startswith(_BOM):
-                data = data[len(_BOM):]
+        if line_start == 0 and data.startswith(_BOM):
+            data = data[len(_BOM):]
         yield data
 
 
 def _read_files_with_python(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import pyarrow.fs as pafs
 
+    def flush(paths, lines):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(paths, pa.string()), pa.array(lines, pa.binary())], names=["file_path", "line"]
+        )
+
     for batch in batches:
-        uris = batch.column("uri").to_pylist()
-        rels = batch.column("file_path").to_pylist()
-        for uri, rel in zip(uris, rels):
+        for uri, rel, start, end in zip(*(batch.column(c).to_pylist() for c in ("uri", "file_path", "start", "end"))):
             fs, path = pafs.FileSystem.from_uri(uri)
+            gzipped = uri.endswith(".gz")
             paths, lines = [], []
-            with fs.open_input_stream(path, compression=None) as f:
-                for line in iter_file_lines(f, uri.endswith(".gz")):
+            with (fs.open_input_stream(path, compression=None) if gzipped else fs.open_input_file(path)) as f:
+                for line in iter_file_lines(f, gzipped, start, None if gzipped else end):
                     paths.append(rel)
                     lines.append(line)
                     if len(lines) >= _BATCH_ROWS:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(paths, pa.string()), pa.array(lines, pa.binary())],
-                            names=["file_path", "line"],
-                        )
+                        yield flush(paths, lines)
                         paths, lines = [], []
             if lines:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(paths, pa.string()), pa.array(lines, pa.binary())],
-                    names=["file_path", "line"],
-                )
+                yield flush(paths, lines)
+
+
+def byte_ranges(entry: FileEntry, split_bytes: int) -> list[tuple[int, int]]:
+    """Ranges ``[start, end]`` covering a file; gzip files are one range."""
+    if entry.relative.endswith(".gz") or entry.size <= split_bytes:
+        return [(0, entry.size)]
+    starts = list(range(0, entry.size, split_bytes))
+    return [(a, min(a + split_bytes, entry.size)) for a in starts]
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    value = spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
+    value = value.strip().lower().rstrip("b")
+    if value and value[-1] in units:
+        return int(float(value[:-1]) * units[value[-1]])
+    return int(value)
 
 
 def _file_uri(entry: FileEntry) -> str:
@@ -150,10 +185,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             .select(_relative_path(root_q).alias("file_path"), F.col("value").cast("binary").alias("line"))
         )
     if hidden:
-        listing = spark.createDataFrame(
-            [(_file_uri(e), e.relative) for e in hidden], "uri string, file_path string"
-        )
-        n = min(len(hidden), spark.sparkContext.defaultParallelism)
+        split_bytes = _split_bytes(spark)
+        ranges = [(_file_uri(e), e.relative, a, b) for e in hidden for a, b in byte_ranges(e, split_bytes)]
+        listing = spark.createDataFrame(ranges, "uri string, file_path string, start long, end long")
+        n = min(len(ranges), spark.sparkContext.defaultParallelism)
         parts.append(listing.repartition(n).mapInArrow(_read_files_with_python, LINES_SCHEMA))
     if not parts:
         return spark.createDataFrame([], LINES_SCHEMA)

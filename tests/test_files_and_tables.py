@@ -140,3 +140,49 @@ def test_values_to_named_text_files(spark, scratch):
     names = values_to_files(spark, ["", "is", "Third", "Last"], f"{scratch}/v", "example", ".txt")
     assert all(re.fullmatch(r"example-\d{5}-of-\d{5}\.txt", n) for n in names)
     assert sorted(r.value for r in spark.read.text(f"{scratch}/v").collect()) == ["", "Last", "Third", "is"]
+
+
+def test_byte_ranges_return_every_line_once(scratch):
+    import itertools
+    import random
+
+    import pyarrow.fs as pafs
+
+    from quayside.fs import FileEntry
+    from quayside.sources.lines import byte_ranges, iter_file_lines
+
+    rng = random.Random(3)
+    # Lines made up for the test, with every ending style and empty lines.
+    endings = [b"\n", b"\r\n", b"\r"]
+    lines = [bytes(rng.choice(b"ab,\xe9") for _ in range(rng.randrange(0, 12))) for _ in range(400)]
+    body = b"".join(line + rng.choice(endings) for line in lines[:-1]) + lines[-1]
+    data = b"\xef\xbb\xbf" + body
+    path = os.path.join(scratch, "_ranged.csv")
+    with open(path, "wb") as f:
+        f.write(data)
+    fs, p = pafs.FileSystem.from_uri("file://" + path)
+    expected = list(iter_file_lines(fs.open_input_stream(p), False))
+    brute = re.split(rb"\r\n|\r|\n", body)
+    assert expected == (brute if brute[-1] else brute[:-1])
+    for split in (1, 2, 3, 7, 64, 1000):
+        entry = FileEntry(path, "_ranged.csv", len(data), 0)
+        got = []
+        for a, b in byte_ranges(entry, split):
+            with fs.open_input_file(p) as f:
+                got.extend(iter_file_lines(f, False, a, b))
+        assert got == expected, split
+    assert list(itertools.islice(iter_file_lines(fs.open_input_stream(p), False), 1)) == [brute[0]]
+
+
+def test_hidden_file_split_into_ranges(spark, scratch):
+    root = os.path.join(scratch, "big")
+    os.makedirs(root)
+    lines = [f"row {i}".encode() for i in range(5000)]
+    with open(os.path.join(root, "_big.csv"), "wb") as f:
+        f.write(b"\r\n".join(lines) + b"\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        df = read_lines(spark, root)
+        assert sorted(bytes(r.line) for r in df.collect()) == sorted(lines)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
