@@ -13,9 +13,9 @@ rereads exactly the files of an unfinished batch. Files must land whole
 (written elsewhere, then renamed in) and must not be changed afterwards;
 like Spark's own file source with ``maxFileAge``, a file that appears with
 a modification time older than the newest file already seen is not picked
-up. Each micro-batch is split into partitions of a few files each, so
-large arrivals are read in parallel; a single file is read by one task,
-as a gzip file is in Spark's text source.
+up. Each micro-batch is split into partitions of a few small files each,
+and a large uncompressed file into byte ranges, so large arrivals are read
+in parallel; a gzip file is read by one task, as in Spark's text source.
 """
 
 from __future__ import annotations
@@ -25,18 +25,21 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from quayside.sources.lines import iter_file_lines
+from quayside.fs import FileEntry
+from quayside.sources.lines import byte_ranges, iter_file_lines
 
 SOURCE_NAME = "landed_lines"
 _BATCH_ROWS = 8192
 
 
 class FileGroup(InputPartition):
-    def __init__(self, files: list[tuple[str, str]]):
-        self.files = files
+    """Byte ranges ``(uri, relative path, start, end)`` read by one task."""
 
+    def __init__(self, ranges: list[tuple[str, str, int, int]]):
+        self.ranges = ranges
 
-def _list(root: str) -> list[tuple[int, str, str]]:
+
+def _list(root: str) -> list[tuple[int, str, str, int]]:
     import pyarrow.fs as pafs
 
     fs, base = pafs.FileSystem.from_uri(root)
@@ -48,12 +51,12 @@ def _list(root: str) -> list[tuple[int, str, str]]:
         rel = info.path[len(base) + 1 :]
         scheme = root.split("://", 1)[0] if "://" in root else "file"
         uri = f"{scheme}://{info.path}" if scheme == "file" else root.rstrip("/") + "/" + rel
-        out.append((info.mtime_ns or 0, rel, uri))
+        out.append((info.mtime_ns or 0, rel, uri, info.size or 0))
     return out
 
 
-def _after(f: tuple[int, str, str], offset: dict) -> bool:
-    mtime, rel, _ = f
+def _after(f: tuple[int, str, str, int], offset: dict) -> bool:
+    mtime, rel = f[0], f[1]
     return mtime > offset["mtime"] or (mtime == offset["mtime"] and rel not in offset["names"])
 
 
@@ -68,6 +71,7 @@ class LandedLinesReader(DataSourceStreamReader):
             root = "file://" + root
         self.root = root
         self.files_per_partition = int(options.get("filesPerPartition", "8"))
+        self.split_bytes = int(options.get("splitBytes", str(128 << 20)))
 
     def initialOffset(self) -> dict:
         return {"mtime": -1, "names": []}
@@ -81,17 +85,25 @@ class LandedLinesReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> list[FileGroup]:
         chosen = sorted((f for f in _list(self.root) if _after(f, start) and not _after(f, end)), key=lambda f: f[1])
-        pairs = [(uri, rel) for _, rel, uri in chosen]
+        groups, small = [], []
+        for _, rel, uri, size in chosen:
+            ranges = byte_ranges(FileEntry(uri, rel, size, 0), self.split_bytes)
+            if len(ranges) == 1:
+                small.append((uri, rel, *ranges[0]))
+            else:
+                groups.extend(FileGroup([(uri, rel, a, b)]) for a, b in ranges)
         step = self.files_per_partition
-        return [FileGroup(pairs[i : i + step]) for i in range(0, len(pairs), step)]
+        groups.extend(FileGroup(small[i : i + step]) for i in range(0, len(small), step))
+        return groups
 
     def read(self, partition: FileGroup) -> Iterator[tuple]:
         import pyarrow.fs as pafs
 
-        for uri, rel in partition.files:
+        for uri, rel, start, end in partition.ranges:
             fs, path = pafs.FileSystem.from_uri(uri)
-            with fs.open_input_stream(path, compression=None) as f:
-                for line in iter_file_lines(f, uri.endswith(".gz")):
+            gzipped = uri.endswith(".gz")
+            with (fs.open_input_stream(path, compression=None) if gzipped else fs.open_input_file(path)) as f:
+                for line in iter_file_lines(f, gzipped, start, None if gzipped else end):
                     yield (rel, line)
 
     def commit(self, end: dict) -> None:
@@ -110,12 +122,17 @@ class LandedLinesSource(DataSource):
         return LandedLinesReader(self.options)
 
 
-def stream_landed_lines(spark: SparkSession, folder: str, files_per_partition: int = 8):
-    """Streaming DataFrame of ``file_path, line`` for files landing in ``folder``."""
+def stream_landed_lines(spark: SparkSession, folder: str, files_per_partition: int = 8, split_bytes: int = 128 << 20):
+    """Streaming DataFrame of ``file_path, line`` for files landing in ``folder``.
+
+    Files larger than ``split_bytes`` (and not gzip) are read as several
+    byte ranges in parallel; smaller ones are grouped a few per task.
+    """
     spark.dataSource.register(LandedLinesSource)
     return (
         spark.readStream.format(SOURCE_NAME)
         .option("path", folder)
         .option("filesPerPartition", str(files_per_partition))
+        .option("splitBytes", str(split_bytes))
         .load()
     )

@@ -11,7 +11,12 @@ from quayside.streaming.common import with_trigger
 
 
 def stream_copy_lines(
-    spark: SparkSession, source: str, dest: str, checkpoint: str, trigger: str | None = "available_now"
+    spark: SparkSession,
+    source: str,
+    dest: str,
+    checkpoint: str,
+    trigger: str | None = "available_now",
+    split_bytes: int = 128 << 20,
 ) -> StreamingQuery:
     """Start a stream copying every line of files landing under ``source`` to ``dest``.
 
@@ -19,7 +24,7 @@ def stream_copy_lines(
     sink's log; ``checkpoint`` records progress so a restart copies no file
     twice. Sources are only read.
     """
-    lines = stream_landed_lines(spark, source)
+    lines = stream_landed_lines(spark, source, split_bytes=split_bytes)
     out = lines.select(F.col("line").cast("string").alias("value"))
     writer = out.writeStream.format("text").option("path", dest).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

@@ -96,7 +96,7 @@ def test_copy_stream_takes_hidden_and_gzip_files_once(spark, scratch):
     os.makedirs(f"{landing}/p")
     arrivals = [
         {"p/a.csv": b"a1\r\na2", "p/_b.csv": b"b1\n"},
-        {"p/.c.csv.gz": gzip.compress(b"\xef\xbb\xbfc1\rc2\n"), "p/d.csv": b""},
+        {"p/.c.csv.gz": gzip.compress(b"\xef\xbb\xbfc1\rc2\n"), "p/d.csv": b"", "p/_e.csv": b"e1\ne2\r\ne3\re4\n"},
         {},
     ]
     want = []
@@ -104,8 +104,8 @@ def test_copy_stream_takes_hidden_and_gzip_files_once(spark, scratch):
         for rel, data in arrival.items():
             with open(f"{landing}/{rel}", "wb") as f:
                 f.write(data)
-        stream_copy_lines(spark, landing, dest, ckpt).awaitTermination()
+        stream_copy_lines(spark, landing, dest, ckpt, split_bytes=4).awaitTermination()
         want_now = sorted(spark.read.text(dest).select(F.col("value").cast("binary")).collect())
         want = want_now
-    assert sorted(bytes(r[0]) for r in want) == sorted([b"a1", b"a2", b"b1", b"c1", b"c2"])
+    assert sorted(bytes(r[0]) for r in want) == sorted([b"a1", b"a2", b"b1", b"c1", b"c2", b"e1", b"e2", b"e3", b"e4"])
     assert os.path.exists(f"{landing}/p/_b.csv")
