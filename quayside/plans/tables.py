@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.operators.observe import log_each_line, log_rows, sample_rows
 from quayside.operators.profile import approx_distinct_by

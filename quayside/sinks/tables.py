@@ -85,7 +85,6 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, schema: T.Struc
     except BaseException:
         spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
         raise
-    _, target_table = _split_name(name)
     if table_exists(spark, name):
         backup = _sibling(name, "backup")
         spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(backup)}")

@@ -8,7 +8,6 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quayside.plans.protect import CONTACT_BOOK_SCHEMA
 from quayside.plans.transfer import copy_text_files, export_table_shards, read_copied_lines

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from quayside.operators.delimited import classify_lines, drop_header_lines, fields_to_columns, with_fields
 from quayside.plans.contacts import CONTACTS_A, CONTACTS_B, contact_load_audit_of, load_lines
