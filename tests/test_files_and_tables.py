@@ -185,3 +185,18 @@ def test_hidden_file_split_into_ranges(spark, scratch):
         assert sorted(bytes(r.line) for r in df.collect()) == sorted(lines)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_command_line_load_and_export(spark, scratch):
+    from quayside.__main__ import run
+
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    # Contact lines made up for the test.
+    with open(os.path.join(inbox, "a.csv"), "wb") as f:
+        f.write(b"FirstName,LastName,PhoneNo,City,State,Country\nAna,Roy,1,Pune,MH,IN\nBo,Li,x\n")
+    target = unique_name("cli_contacts")
+    out = run(["load-contacts", "--source", inbox, "--target", target], spark)
+    assert (out["lines"], out["headers"], out["accepted"], out["bad_integer"]) == (3, 1, 1, 1)
+    out = run(["export", "--table", target, "--dest", f"{scratch}/exp", "--stem", "contacts"], spark)
+    assert out["files"] == ["contacts-00000-of-00001.csv"]
