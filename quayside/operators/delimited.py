@@ -150,8 +150,10 @@ def replace_field(
     if isinstance(replacement, str):
         replacement = F.lit(replacement)
     fields = split_fields(F.col(value_col))
+    from quayside.operators.observe import filter_derived
+
     staged = df.withColumn("__fields", fields)
-    kept = staged.filter(F.size("__fields") > position)
+    kept = filter_derived(staged, F.size("__fields") > position, "replace-field")
     new_value = join_fields(replace_field_at(F.col("__fields"), position, replacement))
     cols = [new_value.alias(c) if c == out else F.col(c) for c in df.columns]
     if out not in df.columns:

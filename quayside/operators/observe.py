@@ -51,6 +51,24 @@ def count_by(df: DataFrame, name: str, column: str, labels) -> tuple[DataFrame,
     return df.observe(observation, *metrics), observation
 
 
+def filter_derived(df: DataFrame, condition, name: str = "filter") -> DataFrame:
+    """``df.filter(condition)`` where ``condition`` reads columns derived in ``df``.
+
+    Catalyst pushes filters below projections by inlining the derived
+    expressions, so each would be computed once for the filter and again
+    for the output. Counting the rows at an observation point first keeps
+    the filter above the projection; the count is available as an
+    ``Observation`` side result and costs one addition per row.
+    """
+    from quayside.session import unique_name
+
+    if df.isStreaming:
+        observed = df.observe(unique_name(name), F.count(F.lit(1)).alias("rows"))
+    else:
+        observed = df.observe(Observation(unique_name(name)), F.count(F.lit(1)).alias("rows"))
+    return observed.filter(condition)
+
+
 def log_each_line(df: DataFrame, value_col: str = "value", level: int = logging.INFO) -> DataFrame:
     """Log the text of every row's ``value_col`` on the executors; rows pass unchanged."""
     schema = df.schema

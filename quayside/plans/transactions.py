@@ -26,7 +26,7 @@ from quayside.functions.digests import hex_digest
 from quayside.functions.fields import field as field_at
 from quayside.functions.fields import join_fields, replace_field_at, split_fields
 from quayside.operators.delimited import TOO_FEW_FIELDS, TOO_MANY_FIELDS
-from quayside.operators.observe import count_by
+from quayside.operators.observe import count_by, filter_derived
 from quayside.session import new_work_dir, unique_name
 from quayside.sinks.files import write_lines
 from quayside.sinks.tables import replace_table
@@ -220,14 +220,16 @@ def txn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reformat_transaction_dates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Date field of every line with four or more fields, parsed to a date."""
     r = rewrite_dates(txn_lines(spark, tables_dir).select("file_path", "line_no", "value"), as_of)
-    return r.filter(F.col("n_fields") >= MIN_FIELDS).select("file_path", "line_no", "date_text", F.col("date").alias("txn_date"))
+    kept = filter_derived(r, F.col("n_fields") >= MIN_FIELDS, "dated-lines")
+    return kept.select("file_path", "line_no", "date_text", F.col("date").alias("txn_date"))
 
 
 def keep_unparsed_transaction_dates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """ISO date text when the field parses, else the field's original text."""
     r = rewrite_dates(txn_lines(spark, tables_dir).select("file_path", "line_no", "value"), as_of)
     date_out = F.coalesce(F.date_format("date", "yyyy-MM-dd"), F.col("date_text"))
-    return r.filter(F.col("n_fields") >= MIN_FIELDS).select("file_path", "line_no", "date_text", date_out.alias("date_out"))
+    kept = filter_derived(r, F.col("n_fields") >= MIN_FIELDS, "dated-lines")
+    return kept.select("file_path", "line_no", "date_text", date_out.alias("date_out"))
 
 
 def normalize_transaction_dates(spark: SparkSession, tables_dir: str, dest: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
