@@ -70,6 +70,14 @@ def rsa_encrypt(value: Column, key: PublicKey) -> Column:
     return _encrypt.asNondeterministic()(value.cast("binary"))
 
 
+def public_key_columns(keys: DataFrame, as_of=None) -> DataFrame:
+    """Usable keys with their public columns only (the scan never reads the private one)."""
+    usable = keys.filter(F.col("retired_at").isNull())
+    if as_of is not None:
+        usable = usable.filter(F.col("created_at") <= F.lit(as_of))
+    return usable.select("key_id", "modulus_hex", "public_exponent", "created_at")
+
+
 def current_public_key(keys: DataFrame, as_of=None) -> PublicKey:
     """The usable key with the latest ``created_at`` from a key table.
 
@@ -78,11 +86,8 @@ def current_public_key(keys: DataFrame, as_of=None) -> PublicKey:
     selected, so the private exponent is never read. The key table is tiny
     and fixed in size; one row comes back to the driver.
     """
-    usable = keys.filter(F.col("retired_at").isNull())
-    if as_of is not None:
-        usable = usable.filter(F.col("created_at") <= F.lit(as_of))
     rows = (
-        usable.select("key_id", "modulus_hex", "public_exponent", "created_at")
+        public_key_columns(keys, as_of)
         .orderBy(F.col("created_at").desc(), F.col("key_id").desc())
         .limit(1)
         .collect()
