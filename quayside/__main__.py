@@ -67,6 +67,26 @@ def _parser() -> argparse.ArgumentParser:
     h.add_argument("--target", required=True)
     h.add_argument("--min-width", type=int, default=32)
 
+    sc = sub.add_parser("stream-contacts", help="append contact lines to a table as line records land")
+    sc.add_argument("--source", required=True, help="folder receiving line-record Parquet files")
+    sc.add_argument("--target", required=True)
+    sc.add_argument("--checkpoint", required=True)
+    sc.add_argument("--variant", default="a", choices=["a", "b"])
+    sc.add_argument("--trigger", default="available_now", help="available_now, once, or an interval such as '1 minute'")
+
+    sd = sub.add_parser("stream-dates", help="normalise transaction dates as line records land")
+    sd.add_argument("--source", required=True)
+    sd.add_argument("--dest", required=True)
+    sd.add_argument("--checkpoint", required=True)
+    sd.add_argument("--as-of", required=True)
+    sd.add_argument("--trigger", default="available_now")
+
+    sk = sub.add_parser("stream-copy", help="copy the lines of files as they land in a folder")
+    sk.add_argument("--source", required=True)
+    sk.add_argument("--dest", required=True)
+    sk.add_argument("--checkpoint", required=True)
+    sk.add_argument("--trigger", default="available_now")
+
     r = sub.add_parser("encrypt", help="encrypt columns of a table under the current RSA public key")
     r.add_argument("--table", required=True)
     r.add_argument("--columns", required=True)
@@ -128,6 +148,30 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
         df = hash_columns(spark.table(args.table), args.columns.split(","), args.min_width)
         replace_table(spark, df, args.target, df.schema)
         return {"target": args.target}
+    if args.command in ("stream-contacts", "stream-dates", "stream-copy"):
+        from quayside.sources.lines import stream_line_records
+        from quayside.streaming.common import await_all
+
+        if args.command == "stream-contacts":
+            from quayside.streaming.contacts import stream_load_contacts
+
+            queries = stream_load_contacts(
+                spark, stream_line_records(spark, args.source), args.target, args.checkpoint,
+                variant=args.variant, trigger=args.trigger,
+            )
+        elif args.command == "stream-dates":
+            from quayside.streaming.transactions import stream_normalize_dates
+
+            queries = stream_normalize_dates(
+                spark, stream_line_records(spark, args.source), args.dest, args.checkpoint,
+                as_of=args.as_of, trigger=args.trigger,
+            )
+        else:
+            from quayside.streaming.copy import stream_copy_lines
+
+            queries = [stream_copy_lines(spark, args.source, args.dest, args.checkpoint, trigger=args.trigger)]
+        await_all(queries)
+        return {"queries": [q.name or q.id for q in queries]}
     if args.command == "encrypt":
         from quayside.functions.rsa import current_public_key
         from quayside.plans.protect import encrypt_columns

@@ -12,6 +12,7 @@ probability, for looking at a small random share instead.
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,13 +25,20 @@ LOG = logging.getLogger("quayside.lines")
 def log_rows(df: DataFrame, name: str = "rows", log_lines: bool = False, value_col: str = "value") -> tuple[DataFrame, Observation]:
     """Pass ``df`` through unchanged and count the rows that went by.
 
-    Returns the observed DataFrame and its ``Observation``; read
-    ``observation.get["rows"]`` after an action on the DataFrame has run.
+    Returns the observed DataFrame and its ``Observation``. The count is
+    filled in once, by the first action that runs the plan, and is then
+    written to the ``quayside.lines`` log on the driver; it can also be read
+    as ``observation.get["rows"]``.
     """
     observation = Observation(name)
     out = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if log_lines:
         out = log_each_line(out, value_col)
+
+    def report() -> None:
+        LOG.info("%s: %d rows passed", name, observation.get["rows"])
+
+    threading.Thread(target=report, name=f"log-rows-{name}", daemon=True).start()
     return out, observation
 
 
