@@ -5,7 +5,7 @@
 optional predicate on the generated rows, so the work stays in generated
 JVM code. ``flat_map_rows_python`` runs arbitrary Python per row for logic
 that built-ins cannot express; rows travel to Python in Arrow batches,
-which is slower but keeps the same contract.
+which is slower but behaves the same.
 """
 
 from __future__ import annotations

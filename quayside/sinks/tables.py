@@ -11,7 +11,8 @@
   the staging table renamed to the target and the backup dropped. The two
   renames are metadata operations; readers see the old rows until the new
   ones are in place (between the renames the name briefly does not
-  resolve), and a single writer per table is assumed.
+  resolve), and a single writer per table is assumed. Dropping the backup
+  lets the catalog delete the replaced rows, as any overwrite would.
 
 Rows are cast to the declared schema by name before writing.
 """

@@ -65,6 +65,7 @@ def test_copy_keeps_the_multiset_and_the_source(spark, landed, scratch):
     assert {rel: open(os.path.join(landed, rel), "rb").read() for rel in FILES} == before
 
 
+# Contact rows made up for the test, with NULLs, blanks, quotes, a line break and repeats.
 ODD_CONTACTS = [
     ("Ana", "", 1, " Pune ", None, "IN"),
     (None, None, None, None, None, None),

@@ -115,6 +115,7 @@ def test_contact_audit_sums(spark):
     assert (rb.lines, rb.headers, rb.accepted, rb.bad_integer) == (3, 1, 1, 1)
 
 
+# Transaction lines made up for the test: (line, rewritten line, outcome).
 TXN_CASES = [
     ("1,7,9.50,25/12/21,F", "1,7,9.50,2021-12-25,F", "rewritten"),
     ("1,,,25/12/21,,", "1,,,2021-12-25", "rewritten"),

@@ -82,6 +82,7 @@ def test_contact_stream_restarts_without_loss_or_repeats(spark, scratch):
     target = unique_name("t_stream")
     ckpt = f"{scratch}/ckpt"
     landing = f"{scratch}/landing"
+    # Contact lines made up for the test.
     batches = [
         ["FirstName,LastName,PhoneNo,City,State,Country", "Ana,Roy,1,Pune,MH,IN", "Ana,Roy,1,Pune,MH,IN"],
         ["Bo,Li,x,P,Q,R", "Cy,Do,3"],
@@ -103,6 +104,7 @@ def test_date_stream_matches_batch(spark, scratch):
     dest = f"{scratch}/out"
     ckpt = f"{scratch}/ckpt"
     landing = f"{scratch}/landing"
+    # Transaction lines made up for the test.
     batches = [["1,7,9.50,25/12/21,F", "x"], ["1,,,31/02/21,,", "1,7,9.50,n/a"]]
     for i, batch in enumerate(batches):
         _records(spark, batch, "landing/txn/", i).write.mode("append").parquet(f"{landing}/arrival={i}")

@@ -28,6 +28,7 @@ def assert_narrow_jvm_only(df):
 
 def line_table(spark, scratch):
     path = os.path.join(scratch, "lines")
+    # One contact line made up for the test.
     spark.createDataFrame(
         [("landing/contacts/a/f.csv", 1, "Ana,Roy,1,Pune,MH,IN", dt.datetime(2026, 1, 1))],
         "file_path string, line_no long, value string, landed_at timestamp_ntz",
