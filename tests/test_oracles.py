@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.plans import contacts, protect, tables, transactions, transfer
+from quayside.plans import contacts, landing, protect, tables, transactions, transfer
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -43,6 +43,7 @@ CASES = [
     (tables.create_contact_table, tables.CONTACT_BOOK_ROWS_SQL),
     (tables.count_contact_lines, tables.CONTACT_LINES_ROWS_SQL),
     (tables.log_contact_lines, tables.CONTACT_LINES_ROWS_SQL),
+    (landing.repeated_landings, landing.REPEATED_LANDINGS_SQL),
 ]
 
 
