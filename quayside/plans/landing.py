@@ -3,8 +3,12 @@
 Files sometimes land twice: the same file path arrives again later with the
 same lines. Loads keep every line, so a file that landed twice is loaded
 twice; ``repeated_landings`` lists such files so a team can decide whether
-to reload. The grouping is a partial aggregation per (file, landing), then
-per file, so a file holding a large share of all lines adds no skew.
+to reload. A line has landed again when the same (file, line number)
+appears with more than one landing time; lines repeated within one landing
+are not re-landings, and a large file whose lines carry different landing
+times is not mistaken for many copies. The first grouping is keyed by file
+and line number, so even a file holding a third of all lines spreads evenly
+over the shuffle; the second is a partial aggregation per file.
 """
 
 from __future__ import annotations
@@ -16,14 +20,22 @@ from quayside.sources.landing import landing_table
 
 
 def repeated_landings_of(lines: DataFrame) -> DataFrame:
-    """Files with more than one landing: copies, lines per copy, first and last landing."""
-    per_landing = lines.groupBy("file_path", "landed_at").agg(F.count(F.lit(1)).alias("lines"))
-    per_file = per_landing.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("copies"),
+    """Files with lines that landed more than once.
+
+    Columns: ``file_path``, ``copies`` (the most landings of any of its
+    lines), ``relanded_lines`` (line numbers that landed more than once),
+    ``first_landed_at`` and ``last_landed_at``.
+    """
+    per_line = lines.groupBy("file_path", "line_no").agg(
+        F.count_distinct("landed_at").alias("landings"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
-        F.min("lines").alias("min_lines"),
-        F.max("lines").alias("max_lines"),
+    )
+    per_file = per_line.groupBy("file_path").agg(
+        F.max("landings").alias("copies"),
+        F.count(F.when(F.col("landings") > 1, 1)).alias("relanded_lines"),
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.max("last_landed_at").alias("last_landed_at"),
     )
     return per_file.filter(F.col("copies") > 1)
 
@@ -40,13 +52,15 @@ def repeated_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statement of what repeated_landings returns.
 REPEATED_LANDINGS_SQL = """
 WITH l AS (
-    SELECT 'txn_lines' AS source, file_path, landed_at FROM txn_lines
+    SELECT 'txn_lines' AS source, file_path, line_no, landed_at FROM txn_lines
     UNION ALL
-    SELECT 'contact_lines' AS source, file_path, landed_at FROM contact_lines
-), per_landing AS (
-    SELECT source, file_path, landed_at, count(*) AS lines FROM l GROUP BY source, file_path, landed_at
+    SELECT 'contact_lines' AS source, file_path, line_no, landed_at FROM contact_lines
+), per_line AS (
+    SELECT source, file_path, line_no, count(DISTINCT landed_at) AS landings,
+           min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+    FROM l GROUP BY source, file_path, line_no
 )
-SELECT source, file_path, count(*) AS copies, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
-       min(lines) AS min_lines, max(lines) AS max_lines
-FROM per_landing GROUP BY source, file_path HAVING count(*) > 1
+SELECT source, file_path, max(landings) AS copies, count(*) FILTER (WHERE landings > 1) AS relanded_lines,
+       min(first_landed_at) AS first_landed_at, max(last_landed_at) AS last_landed_at
+FROM per_line GROUP BY source, file_path HAVING max(landings) > 1
 """

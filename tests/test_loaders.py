@@ -151,3 +151,21 @@ def test_normalize_writes_lines_and_quarantine(spark, scratch):
 def test_transaction_audit(spark):
     r = transaction_date_audit_of(txn_lines(spark, [c[0] for c in TXN_CASES]), "2027-01-09").first()
     assert (r.lines, r.rewritten, r.kept, r.too_few_fields) == (9, 2, 4, 3)
+
+
+def test_repeated_landings(spark):
+    import datetime as dt
+
+    from quayside.plans.landing import repeated_landings_of
+
+    t = [dt.datetime(2026, 1, d) for d in (1, 2, 3)]
+    # Line records made up for the test: f1 lands twice, f2 has one landing
+    # time per line, f3 repeats a row within one landing.
+    rows = [
+        ("f1", 1, "a", t[0]), ("f1", 2, "b", t[0]), ("f1", 1, "a", t[1]), ("f1", 2, "b", t[1]),
+        ("f2", 1, "a", t[0]), ("f2", 2, "b", t[1]), ("f2", 3, "c", t[2]),
+        ("f3", 1, "a", t[0]), ("f3", 1, "a", t[0]),
+    ]
+    df = spark.createDataFrame(rows, "file_path string, line_no long, value string, landed_at timestamp_ntz")
+    got = [tuple(r) for r in repeated_landings_of(df).collect()]
+    assert got == [("f1", 2, 2, t[0], t[1])]
