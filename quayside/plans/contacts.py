@@ -44,7 +44,7 @@ from quayside.operators.observe import count_by
 from quayside.session import unique_name
 from quayside.sinks.tables import append_table, create_table_if_needed, replace_table
 from quayside.sources.landing import landing_table
-from quayside.sources.lines import read_lines
+from quayside.sources.lines import as_line_records, read_lines
 
 CONTACTS_A = DelimitedLayout(
     header="FirstName,LastName,PhoneNo,City,State,Country",
@@ -111,19 +111,6 @@ def _metrics(status: str = "status"):
     ]
 
 
-def as_line_records(lines: DataFrame) -> DataFrame:
-    """Normalise line input to ``file_path, line_no, value``.
-
-    Accepts captured line records or the ``file_path, line`` rows of
-    ``read_lines`` (whose byte lines are taken as they are).
-    """
-    cols = lines.columns
-    value = F.col("value") if "value" in cols else F.col("line").cast("string")
-    file_path = F.col("file_path") if "file_path" in cols else F.lit(None).cast("string")
-    line_no = F.col("line_no") if "line_no" in cols else F.lit(None).cast("bigint")
-    return lines.select(file_path.alias("file_path"), line_no.alias("line_no"), value.alias("value"))
-
-
 def fail_on_rejects(classified: DataFrame, what: str = "line") -> DataFrame:
     """Rows pass unchanged; the first rejected row raises an error naming its reason."""
     message = F.concat(
@@ -294,6 +281,13 @@ def load_contacts_quarantine(spark: SparkSession, tables_dir: str, target: str |
     return spark.table(report.quarantine)
 
 
+def load_contacts_quarantine_b(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Runs the variant B load and returns its quarantine of rejected lines."""
+    target = target or unique_name("contacts_b")
+    report = load_lines(spark, contact_lines_of(spark, tables_dir, "b"), CONTACTS_B, target)
+    return spark.table(report.quarantine)
+
+
 def contact_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed contact file, how the loader classes its lines."""
     return contact_load_audit_of(landing_table(spark, tables_dir, "contact_lines"))
@@ -415,7 +409,7 @@ WITH l AS (
 
 
 LOADED_CONTACTS_A_SQL, QUARANTINED_CONTACTS_A_SQL = _contacts_sql("a")
-LOADED_CONTACTS_B_SQL, _ = _contacts_sql("b")
+LOADED_CONTACTS_B_SQL, QUARANTINED_CONTACTS_B_SQL = _contacts_sql("b")
 
 PSEUDONYMIZED_CONTACTS_A_SQL = f"""
 SELECT first_name, last_name,
@@ -498,13 +492,3 @@ SELECT file_path, line_no, regexp_replace(sha256(value), '^0{1,32}', '') AS dige
 """
 
 CONTACT_LINE_FULL_DIGESTS_SQL = "SELECT file_path, line_no, sha256(value) AS digest FROM contact_lines"
-
-
-def load_contacts_quarantine_b(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Runs the variant B load and returns its quarantine of rejected lines."""
-    target = target or unique_name("contacts_b")
-    report = load_lines(spark, contact_lines_of(spark, tables_dir, "b"), CONTACTS_B, target)
-    return spark.table(report.quarantine)
-
-
-_, QUARANTINED_CONTACTS_B_SQL = _contacts_sql("b")

@@ -31,7 +31,7 @@ from quayside.session import new_work_dir, unique_name
 from quayside.sinks.files import write_lines
 from quayside.sinks.tables import replace_table
 from quayside.sources.landing import landing_table
-from quayside.sources.lines import read_lines
+from quayside.sources.lines import as_line_records, read_lines
 
 DATE_POSITION = 3
 MIN_FIELDS = DATE_POSITION + 1
@@ -41,8 +41,8 @@ TXN_SCHEMA = T.StructType(
     [T.StructField(c, T.DateType() if c == "txn_date" else T.StringType()) for c in TXN_COLUMNS]
 )
 REWRITTEN = "rewritten"
-LOG = logging.getLogger("quayside.transactions")
 KEPT = "kept"
+LOG = logging.getLogger("quayside.transactions")
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -82,12 +82,6 @@ def rewrite_dates(lines: DataFrame, as_of=None, position: int = DATE_POSITION, v
     )
 
 
-def _as_records(lines: DataFrame) -> DataFrame:
-    from quayside.plans.contacts import as_line_records
-
-    return as_line_records(lines)
-
-
 def normalize_dates(
     spark: SparkSession,
     lines: DataFrame,
@@ -103,7 +97,7 @@ def normalize_dates(
     folder, default ``<dest>_quarantine``) with reason ``too_few_fields``.
     Other content of ``dest`` is kept unless ``mode="overwrite"``.
     """
-    rewritten = rewrite_dates(_as_records(lines), as_of)
+    rewritten = rewrite_dates(as_line_records(lines), as_of)
     observation = Observation("normalize-dates")
     observed = rewritten.observe(
         observation,
@@ -145,7 +139,7 @@ def normalize_transaction_files(spark: SparkSession, source: str, dest: str, as_
 
 def classify_transactions(lines: DataFrame, as_of=None) -> DataFrame:
     """Typed transaction rows with ``line_status``: header, ok, too_few/too_many_fields."""
-    records = _as_records(lines)
+    records = as_line_records(lines)
     staged = records.withColumn("__fields", split_fields(F.col("value")))
     n = F.size("__fields")
     status = (
@@ -256,6 +250,13 @@ def load_transactions_table(spark: SparkSession, tables_dir: str, target: str |
     return spark.table(target)
 
 
+def load_transactions_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Runs the transaction table load and returns the lines it rejected, with reasons."""
+    target = target or unique_name("transactions")
+    result = load_transactions(spark, txn_lines(spark, tables_dir), target, as_of=as_of)
+    return spark.table(result["quarantine"])
+
+
 def pseudonymize_customer_ids(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Lines with the customer id replaced by its digest, written out and read back."""
     dest = dest or new_work_dir(spark, "txn-pseudo")
@@ -367,13 +368,6 @@ TRANSACTION_FIELDS_SQL, MASKED_CUSTOMER_FIELD_SQL, NONEMPTY_FIELDS_SQL, PSEUDONY
 WRITTEN_TRANSACTION_LINES_SQL = "SELECT value FROM txn_lines"
 
 
-def load_transactions_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Runs the transaction table load and returns the lines it rejected, with reasons."""
-    target = target or unique_name("transactions")
-    result = load_transactions(spark, txn_lines(spark, tables_dir), target, as_of=as_of)
-    return spark.table(result["quarantine"])
-
-
 def _txn_quarantine_sql() -> str:
     from quayside.functions.fields import SPLIT_FIELDS_DUCKDB
 

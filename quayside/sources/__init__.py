@@ -2,6 +2,7 @@
 
 from quayside.sources.lines import (
     LINE_RECORD_SCHEMA,
+    as_line_records,
     read_line_records,
     read_lines,
     stream_line_records,
@@ -11,6 +12,7 @@ from quayside.sources.values import from_values
 
 __all__ = [
     "LINE_RECORD_SCHEMA",
+    "as_line_records",
     "from_values",
     "read_line_records",
     "read_lines",

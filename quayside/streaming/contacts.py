@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.delimited import HEADER, OK, classify_lines
 from quayside.operators.observe import count_by
-from quayside.plans.contacts import CONTACT_FOLDERS, LAYOUTS, QUARANTINE_SCHEMA, REJECT_REASONS, as_line_records
+from quayside.plans.contacts import CONTACT_FOLDERS, LAYOUTS, QUARANTINE_SCHEMA, REJECT_REASONS
+from quayside.sources.lines import as_line_records
 from quayside.sinks.tables import _create, table_exists
 from quayside.streaming.common import with_trigger
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.plans.contacts import as_line_records
+from quayside.sources.lines import as_line_records
 from quayside.plans.transactions import MIN_FIELDS, quarantined_lines, rewrite_dates
 from quayside.streaming.common import with_trigger
 
