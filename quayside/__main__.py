@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("--source-format", default="files", choices=["files", "line_records"])
     d.add_argument("--dest", required=True)
     d.add_argument("--as-of", help="ISO date fixing the two-digit-year window (default: today)")
+    d.add_argument("--on-error", default="reject", choices=["reject", "fail"])
 
     t = sub.add_parser("load-transactions", help="load transaction lines into a typed table")
     t.add_argument("--source", required=True)
@@ -121,7 +122,9 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
     if args.command == "normalize-dates":
         from quayside.plans.transactions import normalize_dates
 
-        report = normalize_dates(spark, _lines(spark, args.source, args.source_format), args.dest, as_of=args.as_of)
+        report = normalize_dates(
+            spark, _lines(spark, args.source, args.source_format), args.dest, as_of=args.as_of, on_error=args.on_error
+        )
         return {"destination": report.destination, "quarantine": report.quarantine, **report.counts}
     if args.command == "load-transactions":
         from quayside.plans.transactions import load_transactions

@@ -90,15 +90,19 @@ def normalize_dates(
     as_of=None,
     quarantine: str | None = None,
     mode: str = "append",
+    on_error: str = "reject",
 ) -> RewriteReport:
     """Write the date-normalised lines to the text folder ``dest``.
 
     Lines with fewer than four fields are written to ``quarantine`` (a Parquet
-    folder, default ``<dest>_quarantine``) with reason ``too_few_fields``.
+    folder, default ``<dest>_quarantine``) with reason ``too_few_fields``, or
+    fail the job before anything is committed when ``on_error="fail"``.
     Other content of ``dest`` is kept unless ``mode="overwrite"``.
     """
+    if on_error not in ("reject", "fail"):
+        raise ValueError("on_error must be 'reject' or 'fail'")
     rewritten = rewrite_dates(as_line_records(lines), as_of)
-    observation = Observation("normalize-dates")
+    observation = Observation(f"normalize-dates-{dest}")
     observed = rewritten.observe(
         observation,
         F.count(F.lit(1)).alias("lines"),
@@ -106,13 +110,24 @@ def normalize_dates(
         F.count(F.when(F.col("outcome") == KEPT, 1)).alias(KEPT),
         F.count(F.when(F.col("outcome") == TOO_FEW_FIELDS, 1)).alias(TOO_FEW_FIELDS),
     )
-    write_lines(observed.filter(F.col("n_fields") >= MIN_FIELDS), dest, value_col="new_value", mode=mode)
+    if on_error == "fail":
+        message = F.concat(
+            F.lit("rejected line (too_few_fields) at "),
+            F.coalesce(F.col("file_path"), F.lit("?")),
+            F.lit(":"),
+            F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
+        )
+        kept = observed.filter(F.when(F.col("n_fields") < MIN_FIELDS, F.raise_error(message)).otherwise(F.lit(True)))
+    else:
+        kept = observed.filter(F.col("n_fields") >= MIN_FIELDS)
+    write_lines(kept, dest, value_col="new_value", mode=mode)
     report = RewriteReport(destination=dest, quarantine=None, counts=dict(observation.get))
     LOG.info("normalised dates into %s: %s", dest, report.counts)
-    quarantine = quarantine or f"{dest.rstrip('/')}_quarantine"
-    counted, _ = count_by(rewritten, f"quarantine-{dest}", "outcome", (TOO_FEW_FIELDS,))
-    quarantined_lines(counted).write.mode(mode).parquet(quarantine)
-    report.quarantine = quarantine
+    if on_error == "reject":
+        quarantine = quarantine or f"{dest.rstrip('/')}_quarantine"
+        counted, _ = count_by(rewritten, f"quarantine-{dest}", "outcome", (TOO_FEW_FIELDS,))
+        quarantined_lines(counted).write.mode(mode).parquet(quarantine)
+        report.quarantine = quarantine
     return report
 
 
@@ -122,7 +137,9 @@ def quarantined_lines(rewritten: DataFrame) -> DataFrame:
     )
 
 
-def normalize_transaction_files(spark: SparkSession, source: str, dest: str, as_of=None, source_format: str = "files") -> RewriteReport:
+def normalize_transaction_files(
+    spark: SparkSession, source: str, dest: str, as_of=None, source_format: str = "files", on_error: str = "reject"
+) -> RewriteReport:
     """Entry point: normalise the transaction lines under ``source`` into ``dest``.
 
     ``source`` is a folder of landed text files, or a captured line table in
@@ -134,7 +151,7 @@ def normalize_transaction_files(spark: SparkSession, source: str, dest: str, as_
         lines = spark.read.parquet(source)
     else:
         raise ValueError(f"unknown source format {source_format!r}")
-    return normalize_dates(spark, lines, dest, as_of=as_of)
+    return normalize_dates(spark, lines, dest, as_of=as_of, on_error=on_error)
 
 
 def classify_transactions(lines: DataFrame, as_of=None) -> DataFrame:

@@ -169,3 +169,15 @@ def test_repeated_landings(spark):
     df = spark.createDataFrame(rows, "file_path string, line_no long, value string, landed_at timestamp_ntz")
     got = [tuple(r) for r in repeated_landings_of(df).collect()]
     assert got == [("f1", 2, 2, t[0], t[1])]
+
+
+def test_normalize_fail_mode_writes_nothing(spark, scratch):
+    dest = f"{scratch}/strict"
+    with pytest.raises(Exception, match="too_few_fields"):
+        normalize_dates(spark, txn_lines(spark, [c[0] for c in TXN_CASES]), dest, as_of="2027-01-09", on_error="fail")
+    import os
+
+    assert not os.path.exists(dest) or not [n for n in os.listdir(dest) if n.startswith("part-")]
+    ok = [c[0] for c in TXN_CASES if c[2] != "too_few_fields"]
+    report = normalize_dates(spark, txn_lines(spark, ok), dest, as_of="2027-01-09", on_error="fail")
+    assert report.counts["lines"] == len(ok) and report.quarantine is None
