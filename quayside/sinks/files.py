@@ -46,14 +46,24 @@ _EMPTY_SENTINEL = "\uffff"
 _CSV_READ_OPTIONS = {**CSV_DIALECT, "emptyValue": _EMPTY_SENTINEL, "multiLine": "true", "mode": "FAILFAST"}
 
 
-def write_lines(df: DataFrame, dest: str, value_col: str = "value", mode: str = "append", compression: str | None = None) -> None:
+def write_lines(
+    df: DataFrame,
+    dest: str,
+    value_col: str = "value",
+    mode: str = "append",
+    compression: str | None = None,
+    max_records_per_file: int | None = None,
+) -> None:
     """Write ``value_col`` (string or binary) as one line per row into ``dest``.
 
-    NULL values become blank lines. Bytes are written as they are.
+    NULL values become blank lines. Bytes are written as they are. One file
+    is written per task (input split), capped at ``max_records_per_file``.
     """
     writer = df.select(F.coalesce(F.col(value_col).cast("string"), F.lit("")).alias("value")).write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.text(dest)
 
 

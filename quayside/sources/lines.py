@@ -26,7 +26,7 @@ import io
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,7 +84,7 @@ def _is_skipped_by_spark(relative: str) -> bool:
     return False
 
 
-def _relative_path(root_q: str) -> "F.Column":
+def _relative_path(root_q: str) -> Column:
     # _metadata.file_path is a URI: percent-decode it ('+' is literal there,
     # so protect it from url_decode) and cut the root folder off.
     decoded = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
