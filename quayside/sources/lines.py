@@ -75,13 +75,29 @@ def stream_line_records(spark: SparkSession, folder: str, max_files_per_trigger:
     return reader.parquet(folder)
 
 
-def _is_skipped_by_spark(relative: str) -> bool:
-    # Spark's file index ignores every path component starting with '_' or '.',
-    # except partition folders such as '_a=1'.
-    for part in relative.split("/"):
-        if part.startswith(".") or (part.startswith("_") and "=" not in part):
-            return True
-    return False
+def _reader_for(relative: str) -> str:
+    """Which reader takes a file: ``spark``, ``python`` or ``python-exclusive``.
+
+    Spark's file index skips names starting with ``.`` or ending in
+    ``._COPYING_``, and names starting with ``_`` unless they hold ``=``
+    (partition folders) or, for folders, start with ``_metadata`` or
+    ``_common_metadata``. Files under such names go to Python. Names where
+    Spark's choice depends on those exceptions go to Python too, and are
+    then excluded from the Spark scan so no line is read twice.
+    """
+    parts = relative.split("/")
+    unsure = False
+    for i, name in enumerate(parts):
+        leaf = i == len(parts) - 1
+        if name.startswith(".") or name.endswith("._COPYING_"):
+            return "python"
+        if name.startswith("_"):
+            kept_folder = not leaf and (name.startswith("_metadata") or name.startswith("_common_metadata"))
+            if "=" in name or kept_folder:
+                unsure = True
+            else:
+                return "python"
+    return "python-exclusive" if unsure else "spark"
 
 
 def _relative_path(root_q: str) -> Column:
@@ -182,21 +198,23 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file_path`` is relative to ``folder``; ``line`` holds the line's bytes
     without its ending. Ordinary files go through Spark's splittable text
-    source, which lists the folder in parallel. Files whose names Spark's
-    index skips are found by one listing on the driver (metadata only) and
-    read by Python tasks.
+    source, which lists the folder in parallel. The files its index skips
+    are found from one listing on the driver (metadata only) and are read
+    by Python tasks.
     """
     hfs = HadoopFS(spark, folder)
     root_q = hfs.qualify(folder).rstrip("/")
     entries = hfs.list_files(folder)
-    hidden = [e for e in entries if _is_skipped_by_spark(e.relative)]
+    readers = {e.relative: _reader_for(e.relative) for e in entries}
+    hidden = [e for e in entries if readers[e.relative] != "spark"]
+    exclusive = [e.relative for e in entries if readers[e.relative] == "python-exclusive"]
     parts = []
     if len(hidden) < len(entries):
-        parts.append(
-            spark.read.option("recursiveFileLookup", "true")
-            .text(root_q)
-            .select(_relative_path(root_q).alias("file_path"), F.col("value").cast("binary").alias("line"))
-        )
+        scan = spark.read.option("recursiveFileLookup", "true").text(root_q)
+        lines = scan.select(_relative_path(root_q).alias("file_path"), F.col("value").cast("binary").alias("line"))
+        if exclusive:
+            lines = lines.filter(~F.col("file_path").isin(exclusive))
+        parts.append(lines)
     if hidden:
         split_bytes = _split_bytes(spark)
         ranges = [(_file_uri(e), e.relative, a, b) for e in hidden for a, b in byte_ranges(e, split_bytes)]

@@ -28,6 +28,11 @@ FILES = {
     "b/empty.csv": b"",
     "b/blank.csv": b"\n",
     "b/long.csv": b"L" * 200_000 + b"\nend",
+    "b/_metadata_x.csv": b"m1\n",
+    "b/part._COPYING_": b"cp1\n",
+    "_k=1/kv.csv": b"kv1\n",
+    "_metadata/in.csv": b"md1\n",
+    "b/_a=1": b"eq1\n",
 }
 EXPECTED = [
     ("a/plain.csv", b"x1,y"), ("a/plain.csv", b"x2"), ("a/plain.csv", b"x3"), ("a/plain.csv", b""),
@@ -35,6 +40,8 @@ EXPECTED = [
     ("a/.dot.csv", b"d1"), ("a/.dot.csv", b"d1"), ("_hidden_dir/in.csv", b"h1"),
     ("b/z.csv.gz", b"g1"), ("b/z.csv.gz", b"g2"), ("b/_z.csv.gz", b"gh"), ("b/blank.csv", b""),
     ("b/long.csv", b"L" * 200_000), ("b/long.csv", b"end"),
+    ("b/_metadata_x.csv", b"m1"), ("b/part._COPYING_", b"cp1"), ("_k=1/kv.csv", b"kv1"),
+    ("_metadata/in.csv", b"md1"), ("b/_a=1", b"eq1"),
 ]
 
 
@@ -201,3 +208,12 @@ def test_command_line_load_and_export(spark, scratch):
     assert (out["lines"], out["headers"], out["accepted"], out["bad_integer"]) == (3, 1, 1, 1)
     out = run(["export", "--table", target, "--dest", f"{scratch}/exp", "--stem", "contacts"], spark)
     assert out["files"] == ["contacts-00000-of-00001.csv"]
+
+
+def test_read_lines_of_a_folder_with_only_hidden_files(spark, scratch):
+    root = os.path.join(scratch, "only_hidden")
+    os.makedirs(root)
+    with open(os.path.join(root, "_a.csv"), "wb") as f:
+        f.write(b"x\ny\n")
+    assert sorted(bytes(r.line) for r in read_lines(spark, root).collect()) == [b"x", b"y"]
+    assert read_lines(spark, os.path.join(scratch, "missing")).count() == 0
