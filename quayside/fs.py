@@ -68,3 +68,18 @@ class HadoopFS:
     def delete_own(self, path: str) -> None:
         """Remove a folder this run created (callers pass only such paths)."""
         self.fs.delete(self._Path(path), True)
+
+
+# Hadoop names some stores differently from pyarrow's file systems.
+_PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def pyarrow_uri(uri: str) -> str:
+    """The URI under which pyarrow's file systems open a Hadoop path."""
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        return "file://" + uri[len("file:"):]
+    if "://" not in uri:
+        return "file://" + uri
+    scheme, rest = uri.split("://", 1)
+    return f"{_PYARROW_SCHEMES.get(scheme, scheme)}://{rest}"
+

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from quayside.fs import FileEntry
+from quayside.fs import FileEntry, pyarrow_uri
 from quayside.sources.lines import byte_ranges, iter_file_lines
 
 SOURCE_NAME = "landed_lines"
@@ -65,11 +65,7 @@ class LandedLinesReader(DataSourceStreamReader):
         root = options.get("path")
         if not root:
             raise ValueError("the landed_lines source needs a path option")
-        if root.startswith("file:") and not root.startswith("file://"):
-            root = "file://" + root[len("file:"):]
-        elif "://" not in root:
-            root = "file://" + root
-        self.root = root
+        self.root = pyarrow_uri(root)
         self.files_per_partition = int(options.get("filesPerPartition", "8"))
         self.split_bytes = int(options.get("splitBytes", str(128 << 20)))
 

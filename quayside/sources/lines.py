@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.fs import FileEntry, HadoopFS
+from quayside.fs import FileEntry, HadoopFS, pyarrow_uri
 
 LINE_RECORD_SCHEMA = T.StructType(
     [
@@ -187,10 +187,7 @@ def _split_bytes(spark: SparkSession) -> int:
 
 
 def _file_uri(entry: FileEntry) -> str:
-    path = entry.path
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = "file://" + path[len("file:"):]
-    return path
+    return pyarrow_uri(entry.path)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
