@@ -10,10 +10,38 @@ from quayside.operators.delimited import HEADER, OK, classify_lines
 from quayside.operators.observe import count_by
 from quayside.plans.contacts import CONTACT_FOLDERS, LAYOUTS, QUARANTINE_SCHEMA, REJECT_REASONS
 from quayside.sources.lines import as_line_records
+from quayside.fs import HadoopFS
 from quayside.sinks.tables import _create, table_exists
 from quayside.streaming.common import with_trigger
 
 
+def _table_location(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    for row in rows:
+        if row[0] == "Location":
+            return row[1]
+    return None
+
+
+def _check_stream_target(spark: SparkSession, name: str) -> None:
+    """Refuse a target that already holds rows not written by a stream.
+
+    A stream sink keeps a commit log inside the table folder, and readers
+    then see only the files in that log; rows written by batch jobs before
+    would silently disappear from view.
+    """
+    if not table_exists(spark, name):
+        return
+    location = _table_location(spark, name)
+    if location is None or HadoopFS(spark, location).exists(f"{location.rstrip('/')}/_spark_metadata"):
+        return
+    if not spark.table(name).isEmpty():
+        raise ValueError(
+            f"table {name} already holds rows written by batch jobs; stream into a new table "
+            "(a stream's commit log would hide those rows)"
+        )
+
+
 def stream_load_contacts(
     spark: SparkSession,
     lines: DataFrame,
@@ -34,6 +62,8 @@ def stream_load_contacts(
     streams: their file-sink logs decide which files readers see.
     """
     layout = LAYOUTS[variant]
+    for name in (target, quarantine or f"{target}_quarantine"):
+        _check_stream_target(spark, name)
     if filter_folder and "file_path" in lines.columns:
         lines = lines.filter(F.col("file_path").startswith(CONTACT_FOLDERS[variant]))
     classified = classify_lines(as_line_records(lines), layout)

@@ -111,3 +111,14 @@ def test_date_stream_matches_batch(spark, scratch):
         await_all(stream_normalize_dates(spark, stream_line_records(spark, landing), dest, ckpt, as_of="2027-01-01"))
     assert sorted(r.value for r in spark.read.text(dest).collect()) == ["1,,,2021-03-03", "1,7,9.50,2021-12-25,F", "1,7,9.50,n/a"]
     assert spark.read.parquet(dest + "_quarantine").count() == 1
+
+
+def test_contact_stream_refuses_a_batch_filled_target(spark, scratch):
+    import pytest
+
+    target = unique_name("t_batch_target")
+    load_lines(spark, _records(spark, ["Ana,Roy,1,Pune,MH,IN"], "landing/contacts/a/", 0), CONTACTS_A, target)
+    landing = f"{scratch}/landing"
+    _records(spark, ["Bo,Li,2"], "landing/contacts/a/", 1).write.parquet(f"{landing}/arrival=0")
+    with pytest.raises(ValueError, match="batch jobs"):
+        stream_load_contacts(spark, stream_line_records(spark, landing), target, f"{scratch}/ckpt")
