@@ -1,4 +1,4 @@
-"""Table dispositions and post-load checks, as entry points over a landing folder."""
+"""Table creation, post-load checks and line observation, as entry points over a landing folder."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from quayside.operators.observe import log_each_line, log_rows, sample_rows
 from quayside.operators.profile import approx_distinct_by
 from quayside.plans.protect import CONTACT_BOOK_SCHEMA
 from quayside.session import unique_name
-from quayside.sinks.tables import append_table, create_table_if_needed, replace_table
+from quayside.sinks.tables import create_table_if_needed
 from quayside.sources.landing import landing_table
 
 
@@ -41,20 +41,6 @@ def sample_contact_lines(spark: SparkSession, tables_dir: str, fraction: float =
     return sample_rows(landing_table(spark, tables_dir, "contact_lines"), fraction)
 
 
-def replace_twice(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
-    """Replace ``target`` with ``df`` twice; the table must hold ``df`` once."""
-    replace_table(spark, df, target, CONTACT_BOOK_SCHEMA)
-    replace_table(spark, df, target, CONTACT_BOOK_SCHEMA)
-    return spark.table(target)
-
-
-def append_twice(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
-    """Append ``df`` to ``target`` twice, without deduplication."""
-    append_table(spark, df, target, CONTACT_BOOK_SCHEMA)
-    append_table(spark, df, target, CONTACT_BOOK_SCHEMA)
-    return spark.table(target)
-
-
 # DuckDB statements of what the table queries return.
 CONTACT_BOOK_ROWS_SQL = "SELECT first_name, second_name, number, city, state, country FROM contact_book"
 CONTACT_LINES_ROWS_SQL = "SELECT file_path, line_no, value, landed_at FROM contact_lines"
