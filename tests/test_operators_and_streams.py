@@ -122,3 +122,28 @@ def test_contact_stream_refuses_a_batch_filled_target(spark, scratch):
     _records(spark, ["Bo,Li,2"], "landing/contacts/a/", 1).write.parquet(f"{landing}/arrival=0")
     with pytest.raises(ValueError, match="batch jobs"):
         stream_load_contacts(spark, stream_line_records(spark, landing), target, f"{scratch}/ckpt")
+
+
+def test_contact_stream_stopped_mid_run_resumes_exactly(spark, scratch):
+    import time
+
+    target = unique_name("t_interrupted")
+    ckpt, landing = f"{scratch}/ckpt", f"{scratch}/landing"
+    # Contact lines made up for the test, one file per arrival.
+    for i in range(12):
+        lines = [f"N{i}_{j},S{i},{i * 100 + j},C,ST,IN" for j in range(20)] + ["bad,line,x"]
+        _records(spark, lines, "landing/contacts/a/", i).coalesce(1).write.parquet(f"{landing}/arrival={i:02d}")
+    queries = stream_load_contacts(
+        spark, stream_line_records(spark, landing, max_files_per_trigger=1), target, ckpt, trigger="0 seconds"
+    )
+    deadline = time.time() + 60
+    while time.time() < deadline and not all(q.lastProgress for q in queries):
+        time.sleep(0.2)
+    for q in queries:
+        q.stop()
+    partial = spark.table(target).count()
+    await_all(stream_load_contacts(spark, stream_line_records(spark, landing), target, ckpt))
+    rows = spark.table(target).collect()
+    assert len(rows) == 12 * 20 and partial <= len(rows)
+    assert len({tuple(r) for r in rows}) == len(rows)
+    assert spark.table(target + "_quarantine").count() == 12
