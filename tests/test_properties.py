@@ -108,3 +108,53 @@ def test_copy_stream_takes_hidden_and_gzip_files_once(spark, scratch):
         want = want_now
     assert sorted(bytes(r[0]) for r in want) == sorted([b"a1", b"a2", b"b1", b"c1", b"c2", b"e1", b"e2", b"e3", b"e4"])
     assert os.path.exists(f"{landing}/p/_b.csv")
+
+
+HEADER_A = "FirstName,LastName,PhoneNo,City,State,Country"
+
+
+def python_contact(line: str):
+    """Status and typed row of one variant A line, by the loader's rules."""
+    if HEADER_A in line:
+        return "header", None
+    fields = python_split(line) if line != "" else [""]
+    if line and not line.strip(","):
+        fields = []
+    if len(fields) > 6:
+        return "too_many_fields", None
+    phone = None
+    if len(fields) > 2:
+        text = fields[2]
+        if not re.fullmatch(r"[+-]?[0-9]+", text) or not -(2**63) <= int(text) < 2**63:
+            return "bad_integer", None
+        phone = int(text)
+    row = [fields[i] if i < len(fields) else None for i in range(6)]
+    row[2] = phone
+    return "ok", tuple(row)
+
+
+CONTACT_FIELD = st.one_of(
+    st.text(alphabet=st.sampled_from(list("ab é-+")), max_size=5),
+    st.integers(-(2**64), 2**64).map(str),
+    st.sampled_from(["", "007", "+5", " 5", "5.0", "9-8", "9223372036854775807", "9223372036854775808"]),
+)
+CONTACT_LINE = st.one_of(
+    st.lists(CONTACT_FIELD, min_size=0, max_size=8).map(",".join),
+    st.sampled_from([HEADER_A, "x," + HEADER_A, HEADER_A.lower(), ",,,,,", ""]),
+)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.explicit, Phase.generate])
+@given(st.lists(CONTACT_LINE, min_size=1, max_size=60))
+def test_contact_classification_matches_python_model(spark, lines):
+    from quayside.operators.delimited import classify_lines
+    from quayside.plans.contacts import CONTACTS_A
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_no long, value string")
+    got = {r.line_no: r for r in classify_lines(df, CONTACTS_A).collect()}
+    for i, line in enumerate(lines):
+        status, row = python_contact(line)
+        r = got[i]
+        assert r.status == status, (line, r.status, status)
+        if row is not None:
+            assert tuple(r[n] for n in CONTACTS_A.names) == row, line
