@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--mode", default="replace", choices=["replace", "append", "create"])
     c.add_argument("--on-error", default="reject", choices=["reject", "fail"])
     c.add_argument("--quarantine")
+    c.add_argument("--log-lines", action="store_true", help="log every raw line at info level")
 
     d = sub.add_parser("normalize-dates", help="rewrite the date field of transaction lines")
     d.add_argument("--source", required=True)
@@ -117,6 +118,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
         report = load_contacts(
             spark, args.source, args.target, variant=args.variant, mode=args.mode,
             on_error=args.on_error, quarantine=args.quarantine, source_format=args.source_format,
+            log_lines=args.log_lines,
         )
         return {"target": report.target, "quarantine": report.quarantine, **report.counts}
     if args.command == "normalize-dates":

@@ -40,7 +40,7 @@ from quayside.operators.delimited import (
     DelimitedLayout,
     classify_lines,
 )
-from quayside.operators.observe import count_by
+from quayside.operators.observe import count_by, log_each_line
 from quayside.session import unique_name
 from quayside.sinks.tables import append_table, create_table_if_needed, replace_table
 from quayside.sources.landing import landing_table
@@ -148,6 +148,7 @@ def load_lines(
     fmt: str | None = None,
     transform_accepted=None,
     out_schema: T.StructType | None = None,
+    log_lines: bool = False,
 ) -> LoadReport:
     """Load delimited lines into ``target`` under ``layout``.
 
@@ -155,11 +156,15 @@ def load_lines(
     ``reject`` (bad lines to ``quarantine``, default ``<target>_quarantine``)
     or ``fail``. ``transform_accepted`` may rewrite the accepted rows (for
     example to pseudonymise a column) before they are written under
-    ``out_schema``.
+    ``out_schema``. ``log_lines`` logs every raw line, headers included, at
+    info level as it is read (off by default: it exposes personal data,
+    repeats on task retries and routes the rows through Python).
     """
     if on_error not in ("reject", "fail"):
         raise ValueError("on_error must be 'reject' or 'fail'")
     records = as_line_records(lines)
+    if log_lines:
+        records = log_each_line(records)
     classified = classify_lines(records, layout)
     observation = Observation(f"load-{target}")
     observed = classified.observe(observation, *_metrics())
@@ -201,6 +206,7 @@ def load_contacts(
     quarantine: str | None = None,
     source_format: str = "files",
     fmt: str | None = None,
+    log_lines: bool = False,
 ) -> LoadReport:
     """Entry point: load contact lines from ``source`` into ``target``.
 
@@ -217,7 +223,9 @@ def load_contacts(
         lines = spark.read.parquet(source).filter(F.col("file_path").startswith(CONTACT_FOLDERS[variant]))
     else:
         raise ValueError(f"unknown source format {source_format!r}")
-    return load_lines(spark, lines, layout, target, mode=mode, on_error=on_error, quarantine=quarantine, fmt=fmt)
+    return load_lines(
+        spark, lines, layout, target, mode=mode, on_error=on_error, quarantine=quarantine, fmt=fmt, log_lines=log_lines
+    )
 
 
 def contact_lines_of(spark: SparkSession, tables_dir: str, variant: str) -> DataFrame:

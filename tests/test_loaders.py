@@ -181,3 +181,10 @@ def test_normalize_fail_mode_writes_nothing(spark, scratch):
     ok = [c[0] for c in TXN_CASES if c[2] != "too_few_fields"]
     report = normalize_dates(spark, txn_lines(spark, ok), dest, as_of="2027-01-09", on_error="fail")
     assert report.counts["lines"] == len(ok) and report.quarantine is None
+
+
+def test_load_with_line_logging(spark, caplog):
+    target = unique_name("t_logged")
+    lines = contact_lines(spark, [A_HEADER, "Ana,Roy,1,Pune,MH,IN"])
+    report = load_lines(spark, lines, CONTACTS_A, target, log_lines=True)
+    assert report.counts["lines"] == 2 and spark.table(target).count() == 1
