@@ -183,7 +183,7 @@ def test_normalize_fail_mode_writes_nothing(spark, scratch):
     assert report.counts["lines"] == len(ok) and report.quarantine is None
 
 
-def test_load_with_line_logging(spark, caplog):
+def test_load_with_line_logging(spark):
     target = unique_name("t_logged")
     lines = contact_lines(spark, [A_HEADER, "Ana,Roy,1,Pune,MH,IN"])
     report = load_lines(spark, lines, CONTACTS_A, target, log_lines=True)
