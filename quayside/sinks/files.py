@@ -127,10 +127,10 @@ def write_named_shards(
         raise FileExistsError(f"{dest} already holds shards named {stem}-*{suffix}")
     staging = f"{dest.rstrip('/')}/_shards-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
-    writer.save(staging)
-    parts = sorted(n for n in hfs.list_names(staging) if n.startswith("part-"))
-    names = [shard_name(stem, i, len(parts), suffix) for i in range(len(parts))]
     try:
+        writer.save(staging)
+        parts = sorted(n for n in hfs.list_names(staging) if n.startswith("part-"))
+        names = [shard_name(stem, i, len(parts), suffix) for i in range(len(parts))]
         # Renames are metadata calls (copies on object stores); run them side by side.
         with ThreadPoolExecutor(max_workers=min(16, max(1, len(parts)))) as pool:
             list(
@@ -140,5 +140,6 @@ def write_named_shards(
                 )
             )
     finally:
-        hfs.delete_own(staging)
+        if hfs.exists(staging):
+            hfs.delete_own(staging)
     return names
