@@ -209,6 +209,22 @@ def transaction_date_audit_of(lines: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def late_transaction_lines_of(lines: DataFrame, as_of=None, late_days: int = 30) -> DataFrame:
+    """Per file: lines with a parsed date, lines dated ``late_days`` or more
+    before they landed, and the largest such lag in days.
+
+    Aggregated per file with partial aggregation, so a large backfill file
+    adds no skew.
+    """
+    r = rewrite_dates(lines.select("file_path", "landed_at", "value"), as_of)
+    lag = F.datediff(F.to_date("landed_at"), F.col("date")).cast("bigint")
+    return r.groupBy("file_path").agg(
+        F.count("date").alias("dated_lines"),
+        F.count(F.when(lag >= late_days, 1)).alias("late_lines"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
 def pseudonymize_field(lines: DataFrame, position: int = 1, min_width: int = 32, value_col: str = "value") -> DataFrame:
     """Lines with field ``position`` replaced by its hex digest; shorter lines unchanged."""
     staged = lines.withColumn("__fields", split_fields(F.col(value_col)))
@@ -274,6 +290,11 @@ def load_transactions_quarantine(spark: SparkSession, tables_dir: str, target: s
     return spark.table(result["quarantine"])
 
 
+def late_transaction_lines(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per landed transaction file: how many lines are dated 30 or more days before they landed."""
+    return late_transaction_lines_of(txn_lines(spark, tables_dir), as_of)
+
+
 def pseudonymize_customer_ids(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Lines with the customer id replaced by its digest, written out and read back."""
     dest = dest or new_work_dir(spark, "txn-pseudo")
@@ -397,3 +418,23 @@ WHERE NOT contains(value, '{TXN_HEADER}') AND (len(f) < 4 OR len(f) > 8)"""
 
 
 TRANSACTION_LOAD_QUARANTINE_SQL = _txn_quarantine_sql()
+
+
+def _late_sql() -> str:
+    from quayside.functions.dates import lenient_dmy_date_duckdb
+    from quayside.functions.fields import SPLIT_FIELDS_DUCKDB
+
+    split = SPLIT_FIELDS_DUCKDB.format(v="value")
+    date = lenient_dmy_date_duckdb("f[4]", DEFAULT_AS_OF)
+    return f"""
+WITH d AS (
+    SELECT file_path, landed_at, CASE WHEN len(f) >= 4 THEN {date} END AS dt
+    FROM (SELECT file_path, landed_at, {split} AS f FROM txn_lines)
+), l AS (SELECT file_path, dt, datediff('day', dt, CAST(landed_at AS DATE)) AS lag FROM d)
+SELECT file_path, count(dt) AS dated_lines, count(*) FILTER (WHERE lag >= 30) AS late_lines,
+       max(lag) AS max_lag_days
+FROM l GROUP BY file_path"""
+
+
+LATE_TRANSACTION_LINES_SQL = _late_sql()
+

@@ -188,3 +188,22 @@ def test_load_with_line_logging(spark):
     lines = contact_lines(spark, [A_HEADER, "Ana,Roy,1,Pune,MH,IN"])
     report = load_lines(spark, lines, CONTACTS_A, target, log_lines=True)
     assert report.counts["lines"] == 2 and spark.table(target).count() == 1
+
+
+def test_late_transaction_lines(spark):
+    import datetime as dt
+
+    from quayside.plans.transactions import late_transaction_lines_of
+
+    landed = dt.datetime(2026, 3, 31, 23, 0)
+    # Transaction lines made up for the test.
+    rows = [
+        ("f", "1,7,9.50,01/03/26", landed),  # 30 days before landing
+        ("f", "1,7,9.50,02/03/26", landed),  # 29 days
+        ("f", "1,7,9.50,n/a", landed),
+        ("f", "short", landed),
+        ("g", "1,7,9.50,31/03/26", landed),
+    ]
+    df = spark.createDataFrame(rows, "file_path string, value string, landed_at timestamp_ntz")
+    got = {r.file_path: tuple(r)[1:] for r in late_transaction_lines_of(df, "2027-01-01").collect()}
+    assert got == {"f": (2, 1, 30), "g": (1, 0, 0)}

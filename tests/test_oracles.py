@@ -44,6 +44,7 @@ CASES = [
     (tables.count_contact_lines, tables.CONTACT_LINES_ROWS_SQL),
     (tables.log_contact_lines, tables.CONTACT_LINES_ROWS_SQL),
     (landing.repeated_landings, landing.REPEATED_LANDINGS_SQL),
+    (transactions.late_transaction_lines, transactions.LATE_TRANSACTION_LINES_SQL),
 ]
 
 
