@@ -217,3 +217,18 @@ def test_read_lines_of_a_folder_with_only_hidden_files(spark, scratch):
         f.write(b"x\ny\n")
     assert sorted(bytes(r.line) for r in read_lines(spark, root).collect()) == [b"x", b"y"]
     assert read_lines(spark, os.path.join(scratch, "missing")).count() == 0
+
+
+def test_command_line_dates_and_copy_stream(spark, scratch):
+    from quayside.__main__ import run
+
+    inbox = os.path.join(scratch, "txn")
+    os.makedirs(inbox)
+    # Transaction lines made up for the test.
+    with open(os.path.join(inbox, "t.csv"), "wb") as f:
+        f.write(b"1,7,9.50,25/12/21,F\r\nshort\n")
+    out = run(["normalize-dates", "--source", inbox, "--dest", f"{scratch}/clean", "--as-of", "2027-01-01"], spark)
+    assert (out["lines"], out["rewritten"], out["too_few_fields"]) == (2, 1, 1)
+    assert [r.value for r in spark.read.text(f"{scratch}/clean").collect()] == ["1,7,9.50,2021-12-25,F"]
+    out = run(["stream-copy", "--source", inbox, "--dest", f"{scratch}/copy", "--checkpoint", f"{scratch}/ck"], spark)
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/copy").collect()) == ["1,7,9.50,25/12/21,F", "short"]
