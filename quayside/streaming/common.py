@@ -16,6 +16,9 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
 def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> None:
     """Wait for every query to stop (``available_now`` queries stop by themselves)."""
     for q in queries:
-        q.awaitTermination(timeout) if timeout else q.awaitTermination()
+        if timeout:
+            q.awaitTermination(timeout)
+        else:
+            q.awaitTermination()
         if q.exception():
             raise q.exception()
