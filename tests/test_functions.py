@@ -203,7 +203,7 @@ def rsa_key():
 def test_rsa_round_trip_and_randomness(spark, rsa_key):
     n, e, d = rsa_key
     key = PublicKey(1, n, e)
-    values = ["", "Welcome to Tutorialspoint", "x" * 245, "é" * 122, None, "same", "same"]
+    values = ["", "A twenty-five byte string", "x" * 245, "é" * 122, None, "same", "same"]
     got = one_col(spark, values, lambda c: rsa_encrypt(c, key))
     for v, c in zip(values, got):
         if v is None:
