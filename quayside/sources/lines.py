@@ -102,8 +102,12 @@ def _reader_for(relative: str) -> str:
 
 def _relative_path(root_q: str) -> Column:
     # _metadata.file_path is a URI: percent-decode it ('+' is literal there,
-    # so protect it from url_decode) and cut the root folder off.
-    decoded = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+    # so protect it from url_decode) and cut the root folder off. Most paths
+    # hold no escapes, so the decoding is skipped for them.
+    uri = F.col("_metadata.file_path")
+    decoded = F.when(
+        uri.contains("%"), F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+    ).otherwise(uri)
     prefix = root_q.rstrip("/") + "/"
     return F.when(decoded.startswith(prefix), F.substring(decoded, len(prefix) + 1, 1 << 30)).otherwise(decoded)
 

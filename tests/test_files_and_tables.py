@@ -232,3 +232,13 @@ def test_command_line_dates_and_copy_stream(spark, scratch):
     assert [r.value for r in spark.read.text(f"{scratch}/clean").collect()] == ["1,7,9.50,2021-12-25,F"]
     out = run(["stream-copy", "--source", inbox, "--dest", f"{scratch}/copy", "--checkpoint", f"{scratch}/ck"], spark)
     assert sorted(r.value for r in spark.read.text(f"{scratch}/copy").collect()) == ["1,7,9.50,25/12/21,F", "short"]
+
+
+def test_read_lines_keeps_unusual_names(spark, scratch):
+    root = os.path.join(scratch, "names")
+    os.makedirs(os.path.join(root, "a b"))
+    for name in ("a b/x+y é%.csv", "a b/plain.csv"):
+        with open(os.path.join(root, name), "wb") as f:
+            f.write(name.encode() + b"\n")
+    got = sorted((r.file_path, bytes(r.line).decode()) for r in read_lines(spark, root).collect())
+    assert got == [("a b/plain.csv", "a b/plain.csv"), ("a b/x+y é%.csv", "a b/x+y é%.csv")]
