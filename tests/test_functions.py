@@ -234,3 +234,31 @@ def test_current_key_is_latest_unretired(spark):
     )
     key = current_public_key(keys)
     assert (key.key_id, key.modulus, key.exponent) == (3, 0x13, 5)
+
+
+def test_command_line_hash_and_encrypt(spark, rsa_key, scratch):
+    from quayside.__main__ import run
+    from quayside.session import unique_name
+
+    n, e, d = rsa_key
+    source = unique_name("cli_people")
+    # Rows and key made up for the test.
+    spark.createDataFrame([("Ana", 98765), (None, None)], "name string, phone long").write.saveAsTable(source)
+    keys = f"{scratch}/keys"
+    spark.createDataFrame(
+        [(7, format(n, "x"), e, format(d, "x"), dt.datetime(2026, 1, 1), None)],
+        "key_id long, modulus_hex string, public_exponent long, private_exponent_hex string, "
+        "created_at timestamp, retired_at timestamp",
+    ).write.parquet(keys)
+    hashed = unique_name("cli_hashed")
+    run(["hash", "--table", source, "--columns", "name,phone", "--target", hashed], spark)
+    got = sorted(map(tuple, spark.table(hashed).collect()), key=repr)
+    assert got == sorted([(hashlib.sha256(b"Ana").hexdigest().lstrip("0").rjust(32, "0"),
+                           hashlib.sha256(b"98765").hexdigest().lstrip("0").rjust(32, "0")), (None, None)], key=repr)
+    encrypted = unique_name("cli_encrypted")
+    out = run(["encrypt", "--table", source, "--columns", "name,phone", "--keys", keys, "--target", encrypted], spark)
+    assert out["key_id"] == 7
+    rows = spark.table(encrypted).collect()
+    plain = sorted(((None if r.name_enc is None else _decrypt(bytes(r.name_enc), n, d),
+                    None if r.phone_enc is None else _decrypt(bytes(r.phone_enc), n, d)) for r in rows if r.key_id == 7), key=repr)
+    assert plain == sorted([(b"Ana", b"98765"), (None, None)], key=repr)
