@@ -9,11 +9,12 @@ from quayside.sinks.files import (
     write_lines,
     write_named_shards,
 )
-from quayside.sinks.tables import append_table, create_table_if_needed, replace_table, table_exists
+from quayside.sinks.tables import append_table, create_table, create_table_if_needed, replace_table, table_exists
 
 __all__ = [
     "CSV_DIALECT",
     "append_table",
+    "create_table",
     "create_table_if_needed",
     "read_csv_export",
     "read_json_export",

@@ -55,14 +55,15 @@ def conform(df: DataFrame, schema: T.StructType | None) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _create(spark: SparkSession, name: str, schema: T.StructType, fmt: str | None) -> None:
+def create_table(spark: SparkSession, name: str, schema: T.StructType, fmt: str | None = None) -> None:
+    """Create an empty managed table ``name`` with exactly ``schema``."""
     spark.catalog.createTable(name.replace("`", ""), source=fmt or spark.conf.get("spark.sql.sources.default"), schema=schema)
 
 
 def create_table_if_needed(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType, fmt: str | None = None) -> None:
     """Append ``df`` to ``name``, creating the table from ``schema`` when missing."""
     if not table_exists(spark, name):
-        _create(spark, name, schema, fmt)
+        create_table(spark, name, schema, fmt)
     conform(df, schema).write.insertInto(_quote(name))
 
 
@@ -80,7 +81,7 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, schema: T.Struc
     if schema is None:
         schema = spark.table(name).schema if table_exists(spark, name) else df.schema
     staging = _sibling(name, "staging")
-    _create(spark, staging, schema, fmt)
+    create_table(spark, staging, schema, fmt)
     try:
         conform(df, schema).write.insertInto(_quote(staging))
     except BaseException:

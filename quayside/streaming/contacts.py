@@ -11,7 +11,7 @@ from quayside.operators.observe import count_by
 from quayside.plans.contacts import CONTACT_FOLDERS, LAYOUTS, QUARANTINE_SCHEMA, REJECT_REASONS
 from quayside.sources.lines import as_line_records
 from quayside.fs import HadoopFS
-from quayside.sinks.tables import _create, table_exists
+from quayside.sinks.tables import create_table, table_exists
 from quayside.streaming.common import with_trigger
 
 
@@ -70,7 +70,7 @@ def stream_load_contacts(
     quarantine = quarantine or f"{target}_quarantine"
     for name, schema in ((target, layout.schema), (quarantine, QUARANTINE_SCHEMA)):
         if not table_exists(spark, name):
-            _create(spark, name, schema, "parquet")
+            create_table(spark, name, schema, "parquet")
     # Per-batch counts appear in each query's progress (observedMetrics).
     labels = (HEADER, OK, *REJECT_REASONS)
     counted, _ = count_by(classified, f"load-{target}", "status", labels)
