@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Full width of a SHA-256 hex digest, and the minimum width the exported
+# hex form pads to after dropping leading zeros.
 SHA256_HEX_WIDTH = 64
 DEFAULT_MIN_WIDTH = 32
 

@@ -46,6 +46,8 @@ from quayside.sinks.tables import append_table, create_table_if_needed, replace_
 from quayside.sources.landing import landing_table
 from quayside.sources.lines import as_line_records, read_lines
 
+# The two contact file variants: header text exactly as the files carry it,
+# and the declared columns the fields fill by position.
 CONTACTS_A = DelimitedLayout(
     header="FirstName,LastName,PhoneNo,City,State,Country",
     schema=T.StructType(

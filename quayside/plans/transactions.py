@@ -36,6 +36,7 @@ from quayside.sources.lines import as_line_records, read_lines
 DATE_POSITION = 3
 MIN_FIELDS = DATE_POSITION + 1
 TXN_COLUMNS = ["txn_id", "cust_id", "amount", "txn_date", "status", "channel", "store", "note"]
+# Header text of transaction files (their first four column names).
 TXN_HEADER = "txn_id,cust_id,amount,txn_date"
 TXN_SCHEMA = T.StructType(
     [T.StructField(c, T.DateType() if c == "txn_date" else T.StringType()) for c in TXN_COLUMNS]
