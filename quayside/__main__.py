@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--format", default="csv", choices=["csv", "json"])
     e.add_argument("--stem", help="name the files <stem>-SSSSS-of-NNNNN<suffix>")
     e.add_argument("--suffix", default=".csv")
+    e.add_argument("--num-shards", type=int, help="write exactly this many shard files")
 
     h = sub.add_parser("hash", help="replace columns of a table by hex SHA-256 digests")
     h.add_argument("--table", required=True)
@@ -143,7 +144,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
 
         df = spark.table(args.table)
         if args.stem:
-            return {"files": export_table_shards(df, args.dest, args.stem, args.suffix)}
+            return {"files": export_table_shards(df, args.dest, args.stem, args.suffix, args.num_shards)}
         export_table(df, args.dest, args.format)
         return {"destination": args.dest}
     if args.command == "hash":

@@ -53,9 +53,9 @@ def export_table(df: DataFrame, dest: str, fmt: str = "csv", mode: str = "append
         raise ValueError("fmt must be 'csv' or 'json'")
 
 
-def export_table_shards(df: DataFrame, dest: str, stem: str, suffix: str = ".csv") -> list[str]:
+def export_table_shards(df: DataFrame, dest: str, stem: str, suffix: str = ".csv", num_shards: int | None = None) -> list[str]:
     """Write a table's rows as CSV shards named ``stem-SSSSS-of-NNNNN suffix``."""
-    return write_named_shards(df, dest, stem, suffix, fmt="csv", options=CSV_DIALECT)
+    return write_named_shards(df, dest, stem, suffix, fmt="csv", options=CSV_DIALECT, num_shards=num_shards)
 
 
 # Entry points over a landing-zone table folder ---------------------------------------

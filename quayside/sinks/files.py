@@ -112,9 +112,15 @@ def write_named_shards(
     suffix: str = "",
     fmt: str = "text",
     options: dict | None = None,
+    num_shards: int | None = None,
 ) -> list[str]:
     """Write ``df`` into ``dest`` as files named ``stem-SSSSS-of-NNNNN suffix``.
 
+    By default there is one shard per task that holds rows. ``num_shards``
+    asks for that many files (fewer when there are fewer rows); it costs a
+    round-robin shuffle, so it
+    is only done when asked.
+
     Spark writes into a fresh folder inside ``dest``; the finished part files
     are then renamed into ``dest`` in name order and the folder is removed.
     Fails before writing when shards of the same stem already exist.
@@ -126,6 +132,8 @@ def write_named_shards(
     if any(n.startswith(prefix) and n.endswith(suffix) and "-of-" in n for n in hfs.list_names(dest)):
         raise FileExistsError(f"{dest} already holds shards named {stem}-*{suffix}")
     staging = f"{dest.rstrip('/')}/_shards-{uuid.uuid4().hex[:12]}"
+    if num_shards:
+        df = df.repartition(num_shards)
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     try:
         writer.save(staging)

@@ -242,3 +242,10 @@ def test_read_lines_keeps_unusual_names(spark, scratch):
             f.write(name.encode() + b"\n")
     got = sorted((r.file_path, bytes(r.line).decode()) for r in read_lines(spark, root).collect())
     assert got == [("a b/plain.csv", "a b/plain.csv"), ("a b/x+y é%.csv", "a b/x+y é%.csv")]
+
+
+def test_named_shards_with_a_requested_count(spark, scratch):
+    df = spark.createDataFrame([(f"line {i}",) for i in range(50)], "value string").coalesce(1)
+    names = write_named_shards(df, f"{scratch}/n", "part", ".txt", num_shards=4)
+    assert names == [f"part-{i:05d}-of-00004.txt" for i in range(4)]
+    assert spark.read.text(f"{scratch}/n").count() == 50
