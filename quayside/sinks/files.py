@@ -118,8 +118,7 @@ def write_named_shards(
 
     By default there is one shard per task that holds rows. ``num_shards``
     asks for that many files (fewer when there are fewer rows); it costs a
-    round-robin shuffle, so it
-    is only done when asked.
+    round-robin shuffle, so it is only done when asked.
 
     Spark writes into a fresh folder inside ``dest``; the finished part files
     are then renamed into ``dest`` in name order and the folder is removed.
