@@ -33,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--source-format", default="files", choices=["files", "line_records"])
     c.add_argument("--target", required=True)
     c.add_argument("--variant", default="a", choices=["a", "b"])
-    c.add_argument("--mode", default="replace", choices=["replace", "append", "create"])
+    c.add_argument("--mode", default="replace", choices=["replace", "append"])
     c.add_argument("--on-error", default="reject", choices=["reject", "fail"])
     c.add_argument("--quarantine")
     c.add_argument("--log-lines", action="store_true", help="log every raw line at info level")

@@ -42,7 +42,7 @@ from quayside.operators.delimited import (
 )
 from quayside.operators.observe import count_by, log_each_line
 from quayside.session import unique_name
-from quayside.sinks.tables import append_table, create_table_if_needed, replace_table
+from quayside.sinks.tables import append_table, replace_table
 from quayside.sources.landing import landing_table
 from quayside.sources.lines import as_line_records, read_lines
 
@@ -132,10 +132,8 @@ def _write(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType,
         replace_table(spark, df, name, schema, fmt)
     elif mode == "append":
         append_table(spark, df, name, schema, fmt)
-    elif mode == "create":
-        create_table_if_needed(spark, df, name, schema, fmt)
     else:
-        raise ValueError(f"unknown write mode {mode!r}; use replace, append or create")
+        raise ValueError(f"unknown write mode {mode!r}; use replace or append")
 
 
 def load_lines(
@@ -154,7 +152,8 @@ def load_lines(
 ) -> LoadReport:
     """Load delimited lines into ``target`` under ``layout``.
 
-    ``mode`` is ``replace``, ``append`` or ``create``; ``on_error`` is
+    ``mode`` is ``replace`` or ``append``; either creates a missing target
+    from the declared schema. ``on_error`` is
     ``reject`` (bad lines to ``quarantine``, default ``<target>_quarantine``)
     or ``fail``. ``transform_accepted`` may rewrite the accepted rows (for
     example to pseudonymise a column) before they are written under
