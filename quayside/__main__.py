@@ -71,7 +71,8 @@ def _parser() -> argparse.ArgumentParser:
     h.add_argument("--min-width", type=int, default=32)
 
     sc = sub.add_parser("stream-contacts", help="append contact lines to a table as line records land")
-    sc.add_argument("--source", required=True, help="folder receiving line-record Parquet files")
+    sc.add_argument("--source", required=True, help="landing folder of CSV files, or of line-record Parquet files")
+    sc.add_argument("--source-format", default="files", choices=["files", "line_records"])
     sc.add_argument("--target", required=True)
     sc.add_argument("--checkpoint", required=True)
     sc.add_argument("--variant", default="a", choices=["a", "b"])
@@ -161,9 +162,15 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
         if args.command == "stream-contacts":
             from quayside.streaming.contacts import stream_load_contacts
 
+            if args.source_format == "files":
+                from quayside.sources.landed_stream import stream_landed_lines
+
+                lines, by_folder = stream_landed_lines(spark, args.source), False
+            else:
+                lines, by_folder = stream_line_records(spark, args.source), True
             queries = stream_load_contacts(
-                spark, stream_line_records(spark, args.source), args.target, args.checkpoint,
-                variant=args.variant, trigger=args.trigger,
+                spark, lines, args.target, args.checkpoint,
+                variant=args.variant, trigger=args.trigger, filter_folder=by_folder,
             )
         elif args.command == "stream-dates":
             from quayside.streaming.transactions import stream_normalize_dates

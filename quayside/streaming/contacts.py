@@ -55,8 +55,10 @@ def stream_load_contacts(
 ) -> list[StreamingQuery]:
     """Start the streams that append accepted lines to ``target``.
 
-    ``lines`` is a streaming DataFrame of line records (see
-    ``quayside.sources.lines.stream_line_records``). The target and the
+    ``lines`` is a streaming DataFrame of captured line records (see
+    ``quayside.sources.lines.stream_line_records``, filtered to the
+    variant's landing folder unless ``filter_folder`` is false) or of the
+    lines of landed files (``quayside.sources.landed_stream``). The target and the
     quarantine (default ``<target>_quarantine``) are created from their
     declared schemas when missing and must be written only by these
     streams: their file-sink logs decide which files readers see.

@@ -147,3 +147,26 @@ def test_contact_stream_stopped_mid_run_resumes_exactly(spark, scratch):
     assert len(rows) == 12 * 20 and partial <= len(rows)
     assert len({tuple(r) for r in rows}) == len(rows)
     assert spark.table(target + "_quarantine").count() == 12
+
+
+def test_contact_stream_from_landed_csv_files(spark, scratch):
+    import os
+
+    from quayside.sources.landed_stream import stream_landed_lines
+
+    landing, target, ckpt = f"{scratch}/inbox", unique_name("t_files_stream"), f"{scratch}/ckpt"
+    os.makedirs(landing)
+    # Contact files made up for the test, one with a hidden name.
+    files = {
+        "a1.csv": b"FirstName,LastName,PhoneNo,City,State,Country\r\nAna,Roy,1,Pune,MH,IN\r\n",
+        "_a2.csv": b"Bo,Li,x\nCy,Do,3\n",
+    }
+    for name, data in files.items():
+        with open(os.path.join(landing, name), "wb") as f:
+            f.write(data)
+        await_all(stream_load_contacts(spark, stream_landed_lines(spark, landing), target, ckpt, filter_folder=False))
+    assert sorted(map(tuple, spark.table(target).collect())) == [
+        ("Ana", "Roy", 1, "Pune", "MH", "IN"),
+        ("Cy", "Do", 3, None, None, None),
+    ]
+    assert [r.reason for r in spark.table(target + "_quarantine").collect()] == ["bad_integer"]
