@@ -34,8 +34,7 @@ def _split_name(name: str) -> tuple[str | None, str]:
 
 
 def _quote(name: str) -> str:
-    db, table = _split_name(name)
-    return f"`{db}`.`{table}`" if db else f"`{table}`"
+    return ".".join(f"`{part}`" for part in name.replace("`", "").split("."))
 
 
 def _sibling(name: str, tag: str) -> str:

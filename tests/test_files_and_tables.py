@@ -249,3 +249,11 @@ def test_named_shards_with_a_requested_count(spark, scratch):
     names = write_named_shards(df, f"{scratch}/n", "part", ".txt", num_shards=4)
     assert names == [f"part-{i:05d}-of-00004.txt" for i in range(4)]
     assert spark.read.text(f"{scratch}/n").count() == 50
+
+
+def test_replace_with_a_database_qualified_name(spark):
+    name = "default." + unique_name("t_qualified")
+    df = spark.createDataFrame(ODD_CONTACTS, CONTACT_BOOK_SCHEMA)
+    replace_table(spark, df, name, CONTACT_BOOK_SCHEMA)
+    replace_table(spark, df, name, CONTACT_BOOK_SCHEMA)
+    assert spark.table(name).count() == len(ODD_CONTACTS)
