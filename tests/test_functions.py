@@ -262,3 +262,15 @@ def test_command_line_hash_and_encrypt(spark, rsa_key, scratch):
     plain = sorted(((None if r.name_enc is None else _decrypt(bytes(r.name_enc), n, d),
                     None if r.phone_enc is None else _decrypt(bytes(r.phone_enc), n, d)) for r in rows if r.key_id == 7), key=repr)
     assert plain == sorted([(b"Ana", b"98765"), (None, None)], key=repr)
+
+
+def test_current_key_respects_as_of(spark):
+    keys = spark.createDataFrame(
+        [
+            (2, "11", 3, dt.datetime(2026, 1, 1), None),
+            (3, "13", 5, dt.datetime(2026, 6, 1), None),
+        ],
+        "key_id long, modulus_hex string, public_exponent long, created_at timestamp, retired_at timestamp",
+    )
+    assert current_public_key(keys, as_of=dt.datetime(2026, 3, 1)).key_id == 2
+    assert current_public_key(keys).key_id == 3

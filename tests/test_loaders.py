@@ -207,3 +207,26 @@ def test_late_transaction_lines(spark):
     df = spark.createDataFrame(rows, "file_path string, value string, landed_at timestamp_ntz")
     got = {r.file_path: tuple(r)[1:] for r in late_transaction_lines_of(df, "2027-01-01").collect()}
     assert got == {"f": (2, 1, 30), "g": (1, 0, 0)}
+
+
+def test_apply_schema_types_and_flags(spark):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from quayside.operators.delimited import apply_schema
+
+    schema = T.StructType(
+        [T.StructField("n", T.LongType()), T.StructField("d", T.DateType()), T.StructField("s", T.StringType())]
+    )
+    df = spark.createDataFrame(
+        [("1", "2021-02-03", " x "), ("+7", None, ""), ("1.5", "2021-02-30", None), (None, "nope", "y")],
+        "n string, d string, s string",
+    )
+    got = [tuple(r) for r in apply_schema(df, schema).collect()]
+    assert got == [
+        (1, dt.date(2021, 2, 3), " x ", True),
+        (7, None, "", True),
+        (None, None, None, False),
+        (None, None, "y", False),
+    ]
