@@ -68,6 +68,8 @@ class LandedLinesReader(DataSourceStreamReader):
         self.root = pyarrow_uri(root)
         self.files_per_partition = int(options.get("filesPerPartition", "8"))
         self.split_bytes = int(options.get("splitBytes", str(128 << 20)))
+        # The listing behind the last offset handed out, reused to plan that batch.
+        self._listing: tuple[dict, list] | None = None
 
     def initialOffset(self) -> dict:
         return {"mtime": -1, "names": []}
@@ -77,10 +79,14 @@ class LandedLinesReader(DataSourceStreamReader):
         if not files:
             return self.initialOffset()
         newest = max(f[0] for f in files)
-        return {"mtime": newest, "names": sorted(f[1] for f in files if f[0] == newest)}
+        offset = {"mtime": newest, "names": sorted(f[1] for f in files if f[0] == newest)}
+        self._listing = (offset, files)
+        return offset
 
     def partitions(self, start: dict, end: dict) -> list[FileGroup]:
-        chosen = sorted((f for f in _list(self.root) if _after(f, start) and not _after(f, end)), key=lambda f: f[1])
+        # A restarted query replans old batches from a fresh listing.
+        files = self._listing[1] if self._listing and self._listing[0] == end else _list(self.root)
+        chosen = sorted((f for f in files if _after(f, start) and not _after(f, end)), key=lambda f: f[1])
         groups, small = [], []
         for _, rel, uri, size in chosen:
             ranges = byte_ranges(FileEntry(uri, rel, size, 0), self.split_bytes)
