@@ -69,8 +69,11 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over all cores when it has fewer partitions than cores.
 
     For CPU-heavy per-row work on small inputs. Large inputs already have at
-    least one partition per core and are left alone, so they pay no shuffle.
+    least one partition per core and are left alone, so they pay no shuffle;
+    streams are left alone too.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

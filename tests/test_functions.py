@@ -274,3 +274,17 @@ def test_current_key_respects_as_of(spark):
     )
     assert current_public_key(keys, as_of=dt.datetime(2026, 3, 1)).key_id == 2
     assert current_public_key(keys).key_id == 3
+
+
+def test_encrypt_columns_in_a_stream(spark, rsa_key, scratch):
+    from quayside.plans.protect import encrypt_columns
+
+    n, e, d = rsa_key
+    src = f"{scratch}/src"
+    spark.createDataFrame([("x",), ("y",)], "v string").write.parquet(src)
+    stream = spark.readStream.schema("v string").parquet(src)
+    out = encrypt_columns(stream, ["v"], PublicKey(9, n, e))
+    q = out.writeStream.format("memory").queryName("enc_stream").trigger(availableNow=True).start()
+    q.awaitTermination()
+    rows = spark.table("enc_stream").collect()
+    assert sorted(_decrypt(bytes(r.v_enc), n, d) for r in rows) == [b"x", b"y"]
