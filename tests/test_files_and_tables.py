@@ -257,3 +257,23 @@ def test_replace_with_a_database_qualified_name(spark):
     replace_table(spark, df, name, CONTACT_BOOK_SCHEMA)
     replace_table(spark, df, name, CONTACT_BOOK_SCHEMA)
     assert spark.table(name).count() == len(ODD_CONTACTS)
+
+
+def test_command_line_transactions_and_contact_stream(spark, scratch):
+    from quayside.__main__ import run
+
+    txn = os.path.join(scratch, "txn")
+    os.makedirs(txn)
+    # Transaction and contact lines made up for the test.
+    with open(os.path.join(txn, "t.csv"), "wb") as f:
+        f.write(b"txn_id,cust_id,amount,txn_date,status\n1,7,9.50,25/12/21,PAID\n2,8,1.00\n")
+    target = unique_name("cli_txn")
+    out = run(["load-transactions", "--source", txn, "--target", target, "--as-of", "2027-01-01"], spark)
+    assert (out["lines"], out["headers"], out["accepted"], out["too_few_fields"]) == (3, 1, 1, 1)
+    contacts = os.path.join(scratch, "contacts")
+    os.makedirs(contacts)
+    with open(os.path.join(contacts, "_c.csv"), "wb") as f:
+        f.write(b"Ana,Roy,1,Pune,MH,IN\n")
+    streamed = unique_name("cli_stream")
+    run(["stream-contacts", "--source", contacts, "--target", streamed, "--checkpoint", f"{scratch}/ck"], spark)
+    assert [tuple(r) for r in spark.table(streamed).collect()] == [("Ana", "Roy", 1, "Pune", "MH", "IN")]
