@@ -184,7 +184,7 @@ def load_lines(
     report = LoadReport(target=target, quarantine=None, counts=counts)
     if on_error == "reject":
         quarantine = quarantine or f"{target}_quarantine"
-        counted, _ = count_by(classified, f"quarantine-{target}", "status", REJECT_REASONS)
+        counted, quarantine_obs = count_by(classified, f"quarantine-{target}", "status", REJECT_REASONS)
         rejects = counted.filter(F.col("status").isin(*REJECT_REASONS)).select(
             "file_path", "line_no", "value", F.col("status").alias("reason")
         )
@@ -193,6 +193,7 @@ def load_lines(
             rejects = rejects.withColumn("value", hex_digest(F.col("value"), 64))
         _write(spark, rejects, quarantine, QUARANTINE_SCHEMA, "replace" if mode == "replace" else "append", fmt)
         report.quarantine = quarantine
+        report.counts["quarantined"] = sum(quarantine_obs.get[r] for r in REJECT_REASONS)
     return report
 
 

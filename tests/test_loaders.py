@@ -74,6 +74,7 @@ def test_load_replaces_and_quarantines(spark):
     assert spark.table(report.quarantine).count() == 2 * len(rejected)
     assert report.counts["lines"] == 2 * len(CONTACT_CASES)
     assert report.counts["headers"] + report.counts["accepted"] + report.counts["too_many_fields"] + report.counts["bad_integer"] == report.counts["lines"]
+    assert report.counts["quarantined"] == 2 * len(rejected)
     # A rerun replaces rather than adds.
     load_lines(spark, lines, CONTACTS_A, target)
     assert spark.table(target).count() == 2 * len(accepted)
