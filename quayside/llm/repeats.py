@@ -195,16 +195,22 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return alike.unionByName(partly).groupBy("document").agg(F.collect_list("span").alias("spans"))
 
 
-def cut(data: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[bytes, int]:
-    """``data`` without the spans, and how many runs of bytes went."""
+def cut(data: np.ndarray, low: np.ndarray, high: np.ndarray, whole_characters: bool = False) -> tuple[bytes, int]:
+    """``data`` without the spans, and how many runs of bytes went.
+
+    With ``whole_characters``, UTF-8 characters that a span cuts go as well.
+    """
     edges = np.zeros(len(data) + 1, np.int32)
     np.add.at(edges, low, 1)
     np.add.at(edges, high, -1)
     gone = np.cumsum(edges[:-1]) > 0
+    if whole_characters and len(data):
+        begins = np.flatnonzero((data & 0xC0) != 0x80)
+        gone = np.repeat(np.logical_or.reduceat(gone, begins), np.diff(np.r_[begins, len(data)]))
     return data[~gone].tobytes(), int(np.count_nonzero(gone & ~np.r_[False, gone[:-1]]))
 
 
-def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def without_repeats(docs: DataFrame, width: int = WIDTH, whole_characters: bool = False) -> DataFrame:
     """The columns of ``docs`` with ``text`` as the kept bytes, and ``n_bytes`` and ``n_spans`` under ``removed``."""
     document = F.xxhash64("doc_id", "text")
     spans = repeated_spans(docs.select(document.alias("document"), "text"), width)
@@ -224,7 +230,7 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                     text = data.as_py()
                     n_bytes.append(len(text or b""))
                     if low.is_valid and text:
-                        text, n = cut(np.frombuffer(text, np.uint8), low.values.to_numpy(), high.values.to_numpy())
+                        text, n = cut(np.frombuffer(text, np.uint8), low.values.to_numpy(), high.values.to_numpy(), whole_characters)
                     kept.append(text)
                     n_spans.append(n if low.is_valid and n_bytes[-1] else 0)
                 yield pa.RecordBatch.from_arrays([*[part.column(i) for i in range(k)], pa.array(kept, pa.binary()), pa.array(n_bytes), pa.array(n_spans)], names=names)
