@@ -89,22 +89,13 @@ class WordBpe:
         ids = [self.inner[b] for b in data]
         ids[-1] = self.last[data[-1]]
         n = len(ids)
-        if n == 1:
-            return ids
+        if n <= FAN:
+            return self._merged_at_root(ids)
         find, none = self.merges.get, (NO_PAIR, -1)
         tree = RankTree([find(p, none)[0] for p in zip(ids, ids[1:])])
-        lowest, change = tree.lowest, tree.change
-        if len(tree.levels) == 1:  # the root's own children: no levels to walk
-            ranks = tree.levels[0]
-            change = ranks.__setitem__
-
-            def lowest() -> tuple[int, int]:
-                rank = min(ranks)
-                return rank, ranks.index(rank)
-
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while True:
-            rank, at = lowest()
+            rank, at = tree.lowest()
             if rank == NO_PAIR:
                 return [i for i in ids if i >= 0]
             gone = after[at]
@@ -112,14 +103,31 @@ class WordBpe:
             ids[gone] = -1
             after[at] = follows = after[gone]
             if gone < n - 1:
-                change(gone, NO_PAIR)
+                tree.change(gone, NO_PAIR)
             if follows < n:
                 before[follows] = at
-                change(at, find((ids[at], ids[follows]), none)[0])
+                tree.change(at, find((ids[at], ids[follows]), none)[0])
             else:
-                change(at, NO_PAIR)
+                tree.change(at, NO_PAIR)
             if before[at] >= 0:
-                change(before[at], find((ids[before[at]], ids[at]), none)[0])
+                tree.change(before[at], find((ids[before[at]], ids[at]), none)[0])
+
+    def _merged_at_root(self, ids: list[int]) -> list[int]:
+        """The same for a piece whose ranks all fit in the tree's root; merged ids leave the lists."""
+        find, none = self.merges.get, (NO_PAIR, -1)
+        pairs = [find(p, none) for p in zip(ids, ids[1:])]
+        while pairs:
+            best = min(pairs)
+            if best[0] == NO_PAIR:
+                break
+            at = pairs.index(best)
+            ids[at] = best[1]
+            del ids[at + 1], pairs[at]
+            if at:
+                pairs[at - 1] = find((ids[at - 1], ids[at]), none)
+            if at < len(pairs):
+                pairs[at] = find((ids[at], ids[at + 1]), none)
+        return ids
 
     def word(self, word: str) -> bytes:
         """The ids of a word between white space, as little-endian 32-bit integers."""
