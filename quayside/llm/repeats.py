@@ -96,10 +96,12 @@ def _found_anchors(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for a in anchors(batch.column(1), width):
-                columns = [a["anchor"], a["around"], keys[a["row"]], a["at"], a["left"].astype(np.int32), a["right"].astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "around", "document", "at", "left", "right"])
+                # One number for place and surroundings keeps the rows short.
+                place = (a["at"] << 16) + (a["left"] << 8) + a["right"]
+                columns = [a["anchor"], a["around"], keys[a["row"]], place]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "around", "document", "place"])
 
-    return docs.mapInArrow(run, "anchor long, around long, document long, at long, left int, right int")
+    return docs.mapInArrow(run, "anchor long, around long, document long, place long")
 
 
 def column_sorted_matches(columns: Iterator[np.ndarray], n: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,11 +174,17 @@ def _matched(kinds: DataFrame, width: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``document`` and ``spans`` (low, high) of the repeated bytes; spans may overlap.
 
+    ``width`` lies between 64 and 255.
     ``docs`` has ``document`` (a long that tells texts apart) and ``text``.
     """
-    found = staged(_found_anchors(docs, width), "anchors")
+    # Finding the anchors again costs less than a table of them all, of which most occur once.
+    found = _found_anchors(docs, width)
     twice = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("alike")).where("n > 1")
-    repeated = staged(found.join(twice.select("anchor", "alike"), "anchor"), "repeated-anchors")
+    # As a table of its own the one side lets Spark split anchors that are very frequent on the other.
+    twice = staged(twice.select("anchor", "alike"), "anchors-found-twice")
+    repeated = staged(found.join(twice, "anchor"), "repeated-anchors").withColumns(
+        {"at": F.shiftright("place", 16), "left": F.shiftright("place", 8).bitwiseAND(255).cast("int"), "right": F.col("place").bitwiseAND(255).cast("int")}
+    )
 
     one = F.min(F.struct("document", "at", "left", "right")).alias("one")
     kinds = repeated.where(~F.col("alike")).groupBy("anchor", "around").agg(F.count("*").alias("n"), one)
