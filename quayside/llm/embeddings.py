@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.components import components
-from quayside.llm.stages import staged, table
+from quayside.llm.stages import sampled, staged, table
 
 #: Vectors that the codebooks are fitted on, at most.
 SAMPLE = 20_000
@@ -187,7 +187,7 @@ def linked_embeddings(vectors: DataFrame, cosine: float = 0.93, recall: float =
 
 def _neighbours(kinds: DataFrame, n: int, cosine: float, recall: float) -> DataFrame:
     """``rep``, ``n`` (other vectors linked) and ``component`` of the vectors that have links."""
-    chosen = kinds.orderBy(F.xxhash64("rep")).limit(SAMPLE).select("embedding").toArrow().column(0).combine_chunks()
+    chosen = sampled(kinds, "rep", SAMPLE).select("embedding").toArrow().column(0).combine_chunks()
     groups = [unit for _, unit in _matrix(chosen)]
     sample = max(groups, key=len)  # the usual length
     width = sample.shape[1]

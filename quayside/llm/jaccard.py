@@ -184,6 +184,17 @@ class Leaders:
             self.group.append(len(self.group) if own is None else self.root(own))
 
 
+def _packed(hashes: np.ndarray) -> np.ndarray:
+    """The upper six bytes of each hash: enough to tell the shingles of two texts apart."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, 2:].copy()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view(np.uint64).ravel()
+
+
 def _links(members: DataFrame, similarity: int) -> DataFrame:
     """Links within lists; ``members`` (list, part, n_shingles, rep, shingles) comes sorted by list and part."""
 
@@ -194,7 +205,7 @@ def _links(members: DataFrame, similarity: int) -> DataFrame:
             for place, part, rep, shingles in zip(*(batch.column(c).to_pylist() for c in ("list", "part", "rep", "shingles"))):
                 if (place, part) != now:
                     now, seen = (place, part), Leaders(similarity)
-                found += seen.add(rep, np.frombuffer(shingles, np.uint64))
+                found += seen.add(rep, _unpacked(shingles))
             yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64())], names=["a", "b"])
 
     return members.mapInArrow(run, "a long, b long")
@@ -207,8 +218,8 @@ def _with_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for block in blocks(batch.column(2)):
                 text, hashes = shingle_sets(block, width)
-                offsets = np.r_[0, np.cumsum(np.bincount(text, minlength=len(block.ends)))] * 8
-                sets = pa.Array.from_buffers(pa.binary(), len(block.ends), [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(hashes.tobytes())])
+                offsets = np.r_[0, np.cumsum(np.bincount(text, minlength=len(block.ends)))] * 6
+                sets = pa.Array.from_buffers(pa.binary(), len(block.ends), [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(_packed(hashes).tobytes())])
                 part = batch.slice(block.first, len(block.ends))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), sets], names=["rep", "lists", "shingles"])
 

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.stages import staged, table
+from quayside.llm.stages import sampled, staged, table
 from quayside.llm.textarrays import blocks, words
 
 STATES = 8
@@ -90,7 +90,11 @@ class Classes(NamedTuple):
 
 def token_classes(counts: DataFrame, total: int, distinct: int) -> Classes:
     """The classes, from at most FREQUENT counts and ENDINGS sums."""
-    top = counts.orderBy(F.desc("c"), "token").limit(FREQUENT).toPandas().sort_values("token")
+    # How many tokens have about which count tells from where on they are few enough.
+    level = F.floor(F.log2("c") * 16).cast("int")
+    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("n")).toPandas().sort_values("level", ascending=False)
+    lowest = levels["level"][levels["n"].cumsum() <= FREQUENT].min() if len(levels) else 0
+    top = counts.where(level >= int(np.nan_to_num(lowest, nan=1 << 20))).toPandas().sort_values("token")
     scale = total + distinct + 1
     endings = np.ones(ENDINGS)  # one unseen word in each class
     sums = counts.groupBy("ending").agg((F.sum("c") + F.count("*")).alias("n")).toPandas()
@@ -328,7 +332,7 @@ def score_documents(docs: DataFrame, training: Column, states: int = STATES, rou
     prior = np.zeros(FREQUENT + ENDINGS)
     prior[: len(classes.base)] = 10.0**classes.base
     prior[FREQUENT:] = 10.0**classes.mass
-    chosen = texts.where("learnt").where(F.col("n_tokens") <= 4096).orderBy(F.xxhash64("doc_id")).limit(sample)
+    chosen = sampled(texts.where("learnt").where(F.col("n_tokens") <= 4096), "doc_id", sample)
     model = first_model([bytes(r.ids) for r in chosen.select("ids").collect()], prior, states)
     for _ in range(rounds):
         model = baum_welch_step(texts.where("learnt"), model, prior)

@@ -35,3 +35,15 @@ def bind(value: Column, body) -> Column:
 def words_of(text: Column) -> Column:
     """The words of a text as an array; a null text has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+
+
+def sampled(df: DataFrame, key: str, n: int) -> DataFrame:
+    """At most ``n`` rows of ``df``, those whose ``key`` has the lowest hashes.
+
+    Rows that can't be among them are left out first, so what the tasks hand
+    on to pick from doesn't grow with their number.
+    """
+    share = 1.2 * n / max(df.count(), 1) + 1e-9
+    place = F.xxhash64(key)
+    likely = df if share >= 0.9 else df.where(place < F.lit(int(share * 2**64) - 2**63))
+    return likely.orderBy(place).limit(n)

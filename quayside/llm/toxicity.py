@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.stages import staged, table
+from quayside.llm.stages import sampled, staged, table
 
 #: Characters fall into this many kinds; the first stands for a word's start.
 KINDS = 64
@@ -159,8 +159,7 @@ def fitted_curve(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def trained(docs: DataFrame, labels: DataFrame) -> Detector:
     """Learn from ``labels`` (doc_id, toxic) and the texts they belong to."""
     marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = F.xxhash64("doc_id")
-    picked = marked.where("toxic = 1").orderBy(order).limit(TEXTS).unionByName(marked.where("toxic = 0").orderBy(order).limit(TEXTS))
+    picked = sampled(marked.where("toxic = 1"), "doc_id", TEXTS).unionByName(sampled(marked.where("toxic = 0"), "doc_id", TEXTS))
     # At most twice TEXTS rows of two numbers.
     texts = staged(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "labelled-texts")
     n = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -175,7 +174,7 @@ def trained(docs: DataFrame, labels: DataFrame) -> Detector:
     # So many toxic texts that hardly any word would be in them, and in no clean one, by chance.
     least = np.log(max(used.count(), 2)) / np.log(1 + n[0] / n[1])
     bad = used.where(telling & (F.col("bad") >= float(least))).orderBy(F.desc("bad"), "word").limit(WORDS).toPandas()
-    good = used.where(~telling & (F.col("good") > 0)).orderBy(F.xxhash64("word")).limit(WORDS).toPandas()
+    good = sampled(used.where(~telling & (F.col("good") > 0)), "word", WORDS).toPandas()
     if not len(bad) or not len(good):
         share = n[1] / (n[0] + n[1])
         return Detector(np.zeros(KINDS**3), 0.0, np.array([0.0, 0.0, 0.0, np.log(share / (1 - share))]))
