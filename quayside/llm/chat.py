@@ -40,7 +40,7 @@ def _escape_role(role: Column) -> Column:
 
 def _unescape_role(role: Column) -> Column:
     # Doubled backslashes are set aside first, so that "\\g" isn't read as an escaped ">".
-    parts = F.transform(F.split(role, r"\\\\\\\\", -1), lambda x: F.replace(x, F.lit("\\g"), F.lit(">")))
+    parts = F.transform(F.split(role, r"\\\\", -1), lambda x: F.replace(x, F.lit("\\g"), F.lit(">")))
     return F.array_join(parts, "\\")
 
 
