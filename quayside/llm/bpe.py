@@ -71,7 +71,7 @@ def byte_characters() -> list[str]:
 class WordBpe:
     """Encoder and decoder for the text of one vocabulary file."""
 
-    def __init__(self, definition: str, cached_words: int = 400_000):
+    def __init__(self, definition: str, cached_words: int = 120_000):
         spec = json.loads(definition)
         vocabulary, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
