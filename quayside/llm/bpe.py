@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -68,6 +69,23 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+class Recent(dict):
+    """Results of ``make`` by argument, of which the latest ``size`` to twice as many are kept."""
+
+    def __init__(self, make, size: int):
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.make(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
 class WordBpe:
     """Encoder and decoder for the text of one vocabulary file."""
 
@@ -79,9 +97,10 @@ class WordBpe:
         characters = byte_characters()
         self.inner = [vocabulary[c] for c in characters]
         self.last = [vocabulary[c + end] for c in characters]
-        self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(spec["model"]["merges"])}
+        # A merge is its rank with the new token in the low half, so that one comparison orders merges.
+        self.merges = {(vocabulary[a], vocabulary[b]): rank << 32 | vocabulary[a + b] for rank, (a, b) in enumerate(spec["model"]["merges"])}
         self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.cached_words, self.recent, self.older = cached_words, {}, {}
+        self.known = Recent(self.word, cached_words)
 
     def merged(self, piece: str) -> list[int]:
         """The ids of one piece: merges from the lowest rank up, leftmost first."""
@@ -91,69 +110,61 @@ class WordBpe:
         n = len(ids)
         if n <= FAN:
             return self._merged_at_root(ids)
-        find, none = self.merges.get, (NO_PAIR, -1)
-        tree = RankTree([find(p, none)[0] for p in zip(ids, ids[1:])])
+        find = self.merges.get
+        tree = RankTree([find(p, NO_PAIR) for p in zip(ids, ids[1:])])
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while True:
-            rank, at = tree.lowest()
-            if rank == NO_PAIR:
+            merge, at = tree.lowest()
+            if merge == NO_PAIR:
                 return [i for i in ids if i >= 0]
             gone = after[at]
-            ids[at] = self.merges[ids[at], ids[gone]][1]
+            ids[at] = merge & 0xFFFFFFFF
             ids[gone] = -1
             after[at] = follows = after[gone]
             if gone < n - 1:
                 tree.change(gone, NO_PAIR)
             if follows < n:
                 before[follows] = at
-                tree.change(at, find((ids[at], ids[follows]), none)[0])
+                tree.change(at, find((ids[at], ids[follows]), NO_PAIR))
             else:
                 tree.change(at, NO_PAIR)
             if before[at] >= 0:
-                tree.change(before[at], find((ids[before[at]], ids[at]), none)[0])
+                tree.change(before[at], find((ids[before[at]], ids[at]), NO_PAIR))
 
     def _merged_at_root(self, ids: list[int]) -> list[int]:
         """The same for a piece whose ranks all fit in the tree's root; merged ids leave the lists."""
-        find, none = self.merges.get, (NO_PAIR, -1)
-        pairs = [find(p, none) for p in zip(ids, ids[1:])]
+        find = self.merges.get
+        pairs = [find(p, NO_PAIR) for p in zip(ids, ids[1:])]
         while pairs:
             best = min(pairs)
-            if best[0] == NO_PAIR:
+            if best == NO_PAIR:
                 break
             at = pairs.index(best)
-            ids[at] = best[1]
+            ids[at] = best & 0xFFFFFFFF
             del ids[at + 1], pairs[at]
             if at:
-                pairs[at - 1] = find((ids[at - 1], ids[at]), none)
+                pairs[at - 1] = find((ids[at - 1], ids[at]), NO_PAIR)
             if at < len(pairs):
-                pairs[at] = find((ids[at], ids[at + 1]), none)
+                pairs[at] = find((ids[at], ids[at + 1]), NO_PAIR)
         return ids
 
     def word(self, word: str) -> bytes:
         """The ids of a word between white space, as little-endian 32-bit integers."""
-        # Every character is lowered by itself, so a final capital sigma gives the plain small one.
-        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        pieces = PIECE.findall(plain)
+        if word.isascii() and word.isalpha():
+            pieces = [word.lower()]
+        else:
+            # Every character is lowered by itself, so a final capital sigma gives the plain small one.
+            pieces = PIECE.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
         if pieces == [word]:
-            return np.array(self.merged(word), "<u4").tobytes()
-        return b"".join(map(self._cached, pieces))
-
-    def _cached(self, word: str) -> bytes:
-        found = self.recent.get(word)
-        if found is None:
-            found = self.older.get(word)
-            if found is None:
-                found = self.word(word)
-            if len(self.recent) >= self.cached_words:
-                self.recent, self.older = {}, self.recent
-            self.recent[word] = found
-        return found
+            ids = self.merged(word)
+            return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(self.known.__getitem__, pieces))
 
     def encode(self, text: str) -> bytes:
         parts = self.find_special.split(text) if self.find_special else [text]
         special = self.special
         return b"".join(
-            special[part].to_bytes(4, "little") if i % 2 else b"".join(map(self._cached, SPACE.split(part)))
+            special[part].to_bytes(4, "little") if i % 2 else b"".join(map(self.known.__getitem__, SPACE.split(part)))
             for i, part in enumerate(parts)
         )
 
