@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--dest", required=True)
     e.add_argument("--format", default="csv", choices=["csv", "json"])
     e.add_argument("--stem", help="name the files <stem>-SSSSS-of-NNNNN<suffix>")
-    e.add_argument("--suffix", default=".csv")
+    e.add_argument("--suffix", help="by default the format's own")
     e.add_argument("--num-shards", type=int, help="write exactly this many shard files")
 
     h = sub.add_parser("hash", help="replace columns of a table by hex SHA-256 digests")
@@ -145,14 +145,14 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
 
         df = spark.table(args.table)
         if args.stem:
-            return {"files": export_table_shards(df, args.dest, args.stem, args.suffix, args.num_shards)}
+            return {"files": export_table_shards(df, args.dest, args.stem, args.suffix, args.num_shards, args.format)}
         export_table(df, args.dest, args.format)
         return {"destination": args.dest}
     if args.command == "hash":
         from quayside.plans.protect import hash_columns
         from quayside.sinks.tables import replace_table
 
-        df = hash_columns(spark.table(args.table), args.columns.split(","), args.min_width)
+        df = hash_columns(spark.table(args.table), [c.strip() for c in args.columns.split(",")], args.min_width)
         replace_table(spark, df, args.target, df.schema)
         return {"target": args.target}
     if args.command in ("stream-contacts", "stream-dates", "stream-copy"):
@@ -165,7 +165,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
             if args.source_format == "files":
                 from quayside.sources.landed_stream import stream_landed_lines
 
-                lines, by_folder = stream_landed_lines(spark, args.source), False
+                lines, by_folder = stream_landed_lines(spark, args.source, f"{args.checkpoint.rstrip('/')}/landed-files"), False
             else:
                 lines, by_folder = stream_line_records(spark, args.source), True
             queries = stream_load_contacts(
@@ -191,7 +191,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
         from quayside.sinks.tables import replace_table
 
         key = current_public_key(_table_or_path(spark, args.keys))
-        df = encrypt_columns(spark.table(args.table), args.columns.split(","), key)
+        df = encrypt_columns(spark.table(args.table), [c.strip() for c in args.columns.split(",")], key)
         replace_table(spark, df, args.target, df.schema)
         return {"target": args.target, "key_id": key.key_id}
     raise ValueError(args.command)

@@ -8,6 +8,7 @@ folders that the same run created. File contents never pass through here.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -74,12 +75,12 @@ class HadoopFS:
 _PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def pyarrow_uri(uri: str) -> str:
-    """The URI under which pyarrow's file systems open a Hadoop path."""
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        return "file://" + uri[len("file:"):]
-    if "://" not in uri:
-        return "file://" + uri
-    scheme, rest = uri.split("://", 1)
-    return f"{_PYARROW_SCHEMES.get(scheme, scheme)}://{rest}"
+def pyarrow_uri(path: str) -> str:
+    """The URI under which pyarrow's file systems open a Hadoop path.
+
+    Hadoop gives paths as they are named, so blanks, ``%``, ``#``, ``?`` and
+    accented letters are escaped here.
+    """
+    scheme, rest = path.split("://", 1) if "://" in path else ("file", path.removeprefix("file:"))
+    return f"{_PYARROW_SCHEMES.get(scheme, scheme)}://{quote(rest, safe='/:@')}"
 

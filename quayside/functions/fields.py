@@ -20,6 +20,14 @@ def split_fields(line: Column, delimiter: str = ",") -> Column:
     """array<string> of the fields of ``line``; NULL for a NULL line."""
     if len(delimiter) != 1:
         raise ValueError("delimiter must be a single character")
+    # Splitting goes through characters, which would replace bytes that aren't
+    # UTF-8; such lines are split as Latin-1, where every byte is a character.
+    as_bytes = F.decode(line.cast("binary"), "ISO-8859-1")
+    exact = F.transform(_split(as_bytes, delimiter), lambda x: F.encode(x, "ISO-8859-1").cast("string"))
+    return F.when(F.coalesce(F.is_valid_utf8(line), F.lit(True)), _split(line, delimiter)).otherwise(exact)
+
+
+def _split(line: Column, delimiter: str) -> Column:
     stripped = F.rtrim(line, F.lit(delimiter))
     return F.when(
         (stripped == F.lit("")) & (line != F.lit("")),

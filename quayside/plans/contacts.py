@@ -178,10 +178,8 @@ def load_lines(
     if transform_accepted is not None:
         accepted = transform_accepted(accepted)
         schema = out_schema or accepted.schema
-    _write(spark, accepted, target, schema, mode, fmt)
-    counts = dict(observation.get)
-    LOG.info("loaded %s: %s", target, counts)
-    report = LoadReport(target=target, quarantine=None, counts=counts)
+    report = LoadReport(target=target, quarantine=None, counts={})
+    # The target is published last, so a failure before leaves its rows alone.
     if on_error == "reject":
         quarantine = quarantine or f"{target}_quarantine"
         counted, quarantine_obs = count_by(classified, f"quarantine-{target}", "status", REJECT_REASONS)
@@ -194,6 +192,10 @@ def load_lines(
         _write(spark, rejects, quarantine, QUARANTINE_SCHEMA, "replace" if mode == "replace" else "append", fmt)
         report.quarantine = quarantine
         report.counts["quarantined"] = sum(quarantine_obs.get[r] for r in REJECT_REASONS)
+    _write(spark, accepted, target, schema, mode, fmt)
+    counts = dict(observation.get)
+    LOG.info("loaded %s: %s", target, counts)
+    report.counts = counts | report.counts
     return report
 
 

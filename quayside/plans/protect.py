@@ -55,33 +55,45 @@ def _as_text(df: DataFrame, name: str):
     return col if isinstance(df.schema[name].dataType, T.StringType) else col.cast("string")
 
 
+def _named(df: DataFrame, columns: list[str]) -> set[str]:
+    """The columns of ``df`` that ``columns`` name, by the session's rule on letter case.
+
+    An unknown name is an error: ignoring it would leave a column in clear text.
+    """
+    exact = df.sparkSession.conf.get("spark.sql.caseSensitive", "false") == "true"
+    plain = (lambda c: c) if exact else str.lower
+    own = {plain(c): c for c in df.columns}
+    unknown = [c for c in columns if plain(c) not in own]
+    if unknown:
+        raise ValueError(f"no such columns: {unknown}; the table has {df.columns}")
+    return {own[plain(c)] for c in columns}
+
+
 def hash_columns(df: DataFrame, columns: list[str], min_width: int = 32) -> DataFrame:
     """``df`` with each of ``columns`` replaced by its hex digest (NULL stays NULL)."""
+    columns = _named(df, columns)
     return df.select(*[hex_digest(_as_text(df, c), min_width).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
 def sha256_columns(df: DataFrame, columns: list[str], suffix: str = "_sha") -> DataFrame:
     """``df`` with 32-byte digests of ``columns`` as ``<column><suffix>`` in their place."""
+    columns = _named(df, columns)
     return df.select(*[sha256_bytes(_as_text(df, c)).alias(c + suffix) if c in columns else F.col(c) for c in df.columns])
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when it has fewer partitions than cores.
+    """Round-robin the rows of a batch over the shuffle partitions, for CPU-heavy work per row.
 
-    For CPU-heavy per-row work on small inputs. Large inputs already have at
-    least one partition per core and are left alone, so they pay no shuffle;
-    streams are left alone too.
+    The shuffle costs little beside the work. Streams are left as they are.
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def encrypt_columns(df: DataFrame, columns: list[str], key: PublicKey, suffix: str = "_enc", key_col: str | None = "key_id") -> DataFrame:
     """``df`` with RSA ciphertexts of ``columns`` as ``<column><suffix>`` in their place."""
+    columns = _named(df, columns)
     df = spread_for_cpu(df)
     cols = [rsa_encrypt(_as_text(df, c), key).alias(c + suffix) if c in columns else F.col(c) for c in df.columns]
     if key_col:

@@ -121,14 +121,13 @@ def normalize_dates(
         kept = observed.filter(F.when(F.col("n_fields") < MIN_FIELDS, F.raise_error(message)).otherwise(F.lit(True)))
     else:
         kept = observed.filter(F.col("n_fields") >= MIN_FIELDS)
-    write_lines(kept, dest, value_col="new_value", mode=mode)
-    report = RewriteReport(destination=dest, quarantine=None, counts=dict(observation.get))
-    LOG.info("normalised dates into %s: %s", dest, report.counts)
     if on_error == "reject":
         quarantine = quarantine or f"{dest.rstrip('/')}_quarantine"
         counted, _ = count_by(rewritten, f"quarantine-{dest}", "outcome", (TOO_FEW_FIELDS,))
         quarantined_lines(counted).write.mode(mode).parquet(quarantine)
-        report.quarantine = quarantine
+    write_lines(kept, dest, value_col="new_value", mode=mode)
+    report = RewriteReport(destination=dest, quarantine=quarantine if on_error == "reject" else None, counts=dict(observation.get))
+    LOG.info("normalised dates into %s: %s", dest, report.counts)
     return report
 
 
@@ -186,15 +185,15 @@ def load_transactions(spark: SparkSession, lines: DataFrame, target: str, *, as_
         F.count(F.when(F.col("line_status") == TOO_FEW_FIELDS, 1)).alias(TOO_FEW_FIELDS),
         F.count(F.when(F.col("line_status") == TOO_MANY_FIELDS, 1)).alias(TOO_MANY_FIELDS),
     )
-    replace_table(spark, observed.filter(F.col("line_status") == "ok").select(*TXN_COLUMNS), target, TXN_SCHEMA)
-    counts = dict(observation.get)
-    LOG.info("loaded %s: %s", target, counts)
     quarantine = quarantine or f"{target}_quarantine"
     counted, _ = count_by(classified, f"quarantine-{target}", "line_status", (TOO_FEW_FIELDS, TOO_MANY_FIELDS))
     rejects = counted.filter(F.col("line_status").isin(TOO_FEW_FIELDS, TOO_MANY_FIELDS)).select(
         "file_path", "line_no", "value", F.col("line_status").alias("reason")
     )
     replace_table(spark, rejects, quarantine, QUARANTINE_SCHEMA)
+    replace_table(spark, observed.filter(F.col("line_status") == "ok").select(*TXN_COLUMNS), target, TXN_SCHEMA)
+    counts = dict(observation.get)
+    LOG.info("loaded %s: %s", target, counts)
     return {"target": target, "quarantine": quarantine, "counts": counts}
 
 

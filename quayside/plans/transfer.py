@@ -53,9 +53,12 @@ def export_table(df: DataFrame, dest: str, fmt: str = "csv", mode: str = "append
         raise ValueError("fmt must be 'csv' or 'json'")
 
 
-def export_table_shards(df: DataFrame, dest: str, stem: str, suffix: str = ".csv", num_shards: int | None = None) -> list[str]:
-    """Write a table's rows as CSV shards named ``stem-SSSSS-of-NNNNN suffix``."""
-    return write_named_shards(df, dest, stem, suffix, fmt="csv", options=CSV_DIALECT, num_shards=num_shards)
+def export_table_shards(df: DataFrame, dest: str, stem: str, suffix: str | None = None, num_shards: int | None = None, fmt: str = "csv") -> list[str]:
+    """Write a table's rows as CSV or JSON-lines shards named ``stem-SSSSS-of-NNNNN suffix``."""
+    if fmt not in ("csv", "json"):
+        raise ValueError("fmt must be 'csv' or 'json'")
+    options = CSV_DIALECT if fmt == "csv" else {"ignoreNullFields": "false"}
+    return write_named_shards(df, dest, stem, f".{fmt}" if suffix is None else suffix, fmt=fmt, options=options, num_shards=num_shards)
 
 
 # Entry points over a landing-zone table folder ---------------------------------------

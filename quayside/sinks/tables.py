@@ -63,7 +63,11 @@ def create_table_if_needed(spark: SparkSession, df: DataFrame, name: str, schema
     """Append ``df`` to ``name``, creating the table from ``schema`` when missing."""
     if not table_exists(spark, name):
         create_table(spark, name, schema, fmt)
-    conform(df, schema).write.insertInto(_quote(name))
+    rows, held = conform(df, schema), spark.table(name).columns
+    if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, held)):
+        raise ValueError(f"the rows have columns {rows.columns}, table {name} has {held}")
+    # insertInto goes by position, so the rows take the table's column order.
+    rows.select(*held).write.insertInto(_quote(name))
 
 
 def append_table(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType | None = None, fmt: str | None = None) -> None:

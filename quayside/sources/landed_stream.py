@@ -6,21 +6,21 @@ PySpark's Python data source API, lists every file below the folder and
 emits ``file_path, line`` rows with the line rules of
 ``quayside.sources.lines``.
 
-Offsets are ``(mtime, names)``: every file modified before ``mtime`` plus
-the listed names modified exactly at ``mtime``. A micro-batch re-lists the
-folder and reads the files between its two offsets, so a restarted query
-rereads exactly the files of an unfinished batch. Files must land whole
-(written elsewhere, then renamed in) and must not be changed afterwards;
-like Spark's own file source with ``maxFileAge``, a file that appears with
-a modification time older than the newest file already seen is not picked
-up. Each micro-batch is split into partitions of a few small files each,
+Whenever the folder holds files that no manifest names yet, a new numbered
+manifest lists them; offsets are manifest numbers. A file is therefore read
+once however old its modification time is, and a restarted query rereads
+exactly the files of an unfinished batch. Manifests lie in a shared folder that
+belongs to the query, by its checkpoint. Files must land whole (written
+elsewhere, then renamed in) and must not be changed afterwards. Each micro-batch is split into partitions of a few small files each,
 and a large uncompressed file into byte ranges, so large arrivals are read
 in parallel; a gzip file is read by one task, as in Spark's text source.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -39,25 +39,44 @@ class FileGroup(InputPartition):
         self.ranges = ranges
 
 
-def _list(root: str) -> list[tuple[int, str, str, int]]:
+def _list(root: str) -> dict[str, int]:
+    """Size of every file below ``root`` by relative path."""
     import pyarrow.fs as pafs
 
     fs, base = pafs.FileSystem.from_uri(root)
     base = base.rstrip("/")
-    out = []
+    out = {}
     for info in fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True)):
         if info.type != pafs.FileType.File:
             continue
-        rel = info.path[len(base) + 1 :]
-        scheme = root.split("://", 1)[0] if "://" in root else "file"
-        uri = f"{scheme}://{info.path}" if scheme == "file" else root.rstrip("/") + "/" + rel
-        out.append((info.mtime_ns or 0, rel, uri, info.size or 0))
+        out[info.path[len(base) + 1 :]] = info.size or 0
     return out
 
 
-def _after(f: tuple[int, str, str, int], offset: dict) -> bool:
-    mtime, rel = f[0], f[1]
-    return mtime > offset["mtime"] or (mtime == offset["mtime"] and rel not in offset["names"])
+class Manifests:
+    """Numbered lists of landed files, kept as JSON in a folder of their own."""
+
+    def __init__(self, uri: str):
+        import pyarrow.fs as pafs
+
+        self.fs, self.folder = pafs.FileSystem.from_uri(uri)
+        self.fs.create_dir(self.folder, recursive=True)
+        infos = self.fs.get_file_info(pafs.FileSelector(self.folder))
+        self.last = max((int(i.base_name[:-5]) for i in infos if i.base_name.endswith(".json")), default=0)
+        self.named = {rel for n in range(1, self.last + 1) for rel in self.read(n)}
+
+    def read(self, number: int) -> dict[str, int]:
+        with self.fs.open_input_stream(f"{self.folder}/{number}.json") as f:
+            return json.loads(f.read())
+
+    def add(self, files: dict[str, int]) -> None:
+        number = self.last + 1
+        part = f"{self.folder}/{number}.part"
+        with self.fs.open_output_stream(part) as f:
+            f.write(json.dumps(files).encode())
+        self.fs.move(part, f"{self.folder}/{number}.json")
+        self.last = number
+        self.named.update(files)
 
 
 class LandedLinesReader(DataSourceStreamReader):
@@ -65,30 +84,27 @@ class LandedLinesReader(DataSourceStreamReader):
         root = options.get("path")
         if not root:
             raise ValueError("the landed_lines source needs a path option")
+        if not options.get("manifests"):
+            raise ValueError("the landed_lines source needs a manifests option: a shared folder of this query")
         self.root = pyarrow_uri(root)
+        self.manifests = Manifests(pyarrow_uri(options["manifests"]))
         self.files_per_partition = int(options.get("filesPerPartition", "8"))
         self.split_bytes = int(options.get("splitBytes", str(128 << 20)))
-        # The listing behind the last offset handed out, reused to plan that batch.
-        self._listing: tuple[dict, list] | None = None
 
     def initialOffset(self) -> dict:
-        return {"mtime": -1, "names": []}
+        return {"manifest": 0}
 
     def latestOffset(self) -> dict:
-        files = _list(self.root)
-        if not files:
-            return self.initialOffset()
-        newest = max(f[0] for f in files)
-        offset = {"mtime": newest, "names": sorted(f[1] for f in files if f[0] == newest)}
-        self._listing = (offset, files)
-        return offset
+        new = {rel: size for rel, size in _list(self.root).items() if rel not in self.manifests.named}
+        if new:
+            self.manifests.add(new)
+        return {"manifest": self.manifests.last}
 
     def partitions(self, start: dict, end: dict) -> list[FileGroup]:
-        # A restarted query replans old batches from a fresh listing.
-        files = self._listing[1] if self._listing and self._listing[0] == end else _list(self.root)
-        chosen = sorted((f for f in files if _after(f, start) and not _after(f, end)), key=lambda f: f[1])
+        chosen = {rel: size for n in range(start["manifest"] + 1, end["manifest"] + 1) for rel, size in self.manifests.read(n).items()}
         groups, small = [], []
-        for _, rel, uri, size in chosen:
+        for rel, size in sorted(chosen.items()):
+            uri = f"{self.root.rstrip('/')}/{quote(rel)}"
             ranges = byte_ranges(FileEntry(uri, rel, size, 0), self.split_bytes)
             if len(ranges) == 1:
                 small.append((uri, rel, *ranges[0]))
@@ -124,9 +140,12 @@ class LandedLinesSource(DataSource):
         return LandedLinesReader(self.options)
 
 
-def stream_landed_lines(spark: SparkSession, folder: str, files_per_partition: int = 8, split_bytes: int = 128 << 20):
+def stream_landed_lines(spark: SparkSession, folder: str, manifests: str, files_per_partition: int = 8, split_bytes: int = 128 << 20):
     """Streaming DataFrame of ``file_path, line`` for files landing in ``folder``.
 
+    ``manifests`` is a shared folder outside ``folder`` that this query alone
+    uses; it must live as long as the query's checkpoint.
+
     Files larger than ``split_bytes`` (and not gzip) are read as several
     byte ranges in parallel; smaller ones are grouped a few per task.
     """
@@ -134,6 +153,7 @@ def stream_landed_lines(spark: SparkSession, folder: str, files_per_partition: i
     return (
         spark.readStream.format(SOURCE_NAME)
         .option("path", folder)
+        .option("manifests", manifests)
         .option("filesPerPartition", str(files_per_partition))
         .option("splitBytes", str(split_bytes))
         .load()

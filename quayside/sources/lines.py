@@ -69,7 +69,8 @@ def as_line_records(lines: DataFrame) -> DataFrame:
 
 def stream_line_records(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Line records arriving as Parquet files in ``folder``, as a stream."""
-    reader = spark.readStream.schema(LINE_RECORD_SCHEMA)
+    # By default files a week older than the newest one would be left out.
+    reader = spark.readStream.schema(LINE_RECORD_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

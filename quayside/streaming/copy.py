@@ -24,7 +24,7 @@ def stream_copy_lines(
     sink's log; ``checkpoint`` records progress so a restart copies no file
     twice. Sources are only read.
     """
-    lines = stream_landed_lines(spark, source, split_bytes=split_bytes)
+    lines = stream_landed_lines(spark, source, f"{checkpoint.rstrip('/')}/landed-files", split_bytes=split_bytes)
     out = lines.select(F.col("line").cast("string").alias("value"))
     writer = out.writeStream.format("text").option("path", dest).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

@@ -164,7 +164,7 @@ def test_contact_stream_from_landed_csv_files(spark, scratch):
     for name, data in files.items():
         with open(os.path.join(landing, name), "wb") as f:
             f.write(data)
-        await_all(stream_load_contacts(spark, stream_landed_lines(spark, landing), target, ckpt, filter_folder=False))
+        await_all(stream_load_contacts(spark, stream_landed_lines(spark, landing, f"{ckpt}-files"), target, ckpt, filter_folder=False))
     assert sorted(map(tuple, spark.table(target).collect())) == [
         ("Ana", "Roy", 1, "Pune", "MH", "IN"),
         ("Cy", "Do", 3, None, None, None),
