@@ -24,6 +24,10 @@ from quayside.llm.stages import WORD, staged, table
 
 
 
+#: Plans of up to so many sources (some MB) go to every task as a whole.
+FEW_SOURCES = 50_000
+
+
 def _order(key: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key)
 
@@ -85,12 +89,14 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (3.0, 1.0, 2.0), sh
     near = near.withColumn("upto", F.sum("words").over(last))
     near = near.where((F.col("upto") >= F.col("rest")) & (F.col("upto") - F.col("words") < F.col("rest")))
     cut = near.select("s", F.col("place").alias("cut_place"), ((F.col("rest") - F.col("upto") + F.col("words")) / F.col("words")).alias("cut_share"))
-    return plan.join(cut, F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "part")
+    return staged(plan.join(cut, F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "part"), "mix-plan")
 
 
 def planned(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """``docs`` (with source, size and place) joined to the plan, with ``taken`` words."""
     p = plan.withColumnRenamed("source", "plan_source")
+    if plan.count() <= FEW_SOURCES:
+        p = F.broadcast(p)  # else the documents would be dealt out by source, a frequent one to a single task
     partial = F.when(F.col("place") < F.col("cut_place"), F.col("size")).when(
         F.col("place") == F.col("cut_place"), F.round(F.col("size") * F.col("cut_share")).cast("long")
     )
