@@ -15,6 +15,12 @@ first; what is known of the leader's similar sets then decides for most of them
 without a look at their shingles, as Jaccard distance obeys the triangle
 inequality. Only links that join groups are returned.
 
+A list of any length is dealt over tasks in blocks. A few of its sets, the
+guides, go to every block, so near copies of one text form one group in all of
+them. Sets that are still outside the list's main group then visit every block,
+which leaves no pair of sets uncompared but those already known to be in one
+group.
+
 Cases: a null text, and one without words, has no shingles and links with
 nothing. With fewer words than a shingle has, the whole text is one. Repeated
 rows are copies, also with equal keys. An empty table gives an empty result.
@@ -27,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.components import components
@@ -39,6 +45,8 @@ ENTRIES = 16
 COMMON = 0.001
 #: Lists with more members are cut by set size.
 LONG_LIST = 1000
+#: Sets of a list that one task holds, and those that every block of a list gets, about.
+BLOCK, GUIDES = 4096, 16
 _SHORT = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -145,8 +153,8 @@ class Leaders:
         union = sizes + len(new) - both
         return 1 - both / union, 100 * both >= self.percent * union
 
-    def add(self, key: int, new: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Enter a set; yields its links to groups it was not yet part of."""
+    def add(self, key: int, new: np.ndarray, enter: bool = True) -> Iterator[tuple[int, int]]:
+        """Enter a set, or only look it up; yields its links to groups it was not yet part of."""
         own, nearest = None, None
         near = [i for i, (_, s) in enumerate(self.leaders) if 100 * min(len(s), len(new)) >= (2 * self.percent - 100) * max(len(s), len(new))]
         if near:
@@ -174,6 +182,8 @@ class Leaders:
                         self.group[self.root(i)] = self.root(own)
                     if links[j] and nearest is None:
                         nearest = i, d
+        if not enter:
+            return
         if nearest:
             self.followers[nearest[0]].append((key, new))
             self.distances[nearest[0]].append(nearest[1])
@@ -196,16 +206,16 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _links(members: DataFrame, similarity: int) -> DataFrame:
-    """Links within lists; ``members`` (list, part, n_shingles, rep, shingles) comes sorted by list and part."""
+    """Links within blocks of lists; ``members`` comes sorted by list, part and block, visitors last."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, seen = None, None
         for batch in batches:
             found = []
-            for place, part, rep, shingles in zip(*(batch.column(c).to_pylist() for c in ("list", "part", "rep", "shingles"))):
-                if (place, part) != now:
-                    now, seen = (place, part), Leaders(similarity)
-                found += seen.add(rep, _unpacked(shingles))
+            for *place, visits, rep, shingles in zip(*(batch.column(c).to_pylist() for c in ("list", "part", "block", "visits", "rep", "shingles"))):
+                if place != now:
+                    now, seen = place, Leaders(similarity)
+                found += seen.add(rep, _unpacked(shingles), enter=not visits)
             yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64())], names=["a", "b"])
 
     return members.mapInArrow(run, "a long, b long")
@@ -227,11 +237,47 @@ def _with_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return joined.mapInArrow(run, f"rep long, lists {wanted.schema['lists'].dataType.simpleString()}, shingles binary")
 
 
-def similar_groups(docs: DataFrame, width: int = 4, similarity: int = 85) -> DataFrame:
+def _in_blocks(held: DataFrame, similarity: int) -> DataFrame:
+    """Links between the sets of ``held`` (list, part, block, visits, n_shingles, rep, shingles) that share a block."""
+    place = ["list", "part", "block"]
+    return _links(held.repartition(*place).sortWithinPartitions(*place, "visits", "n_shingles", "rep"), similarity)
+
+
+def _parts(similarity: int) -> Column:
+    """The parts of its list that a set belongs to, by its size."""
+    # Sets within the wanted similarity are at most one step of this scale apart.
+    step = F.floor(F.log(F.col("n_shingles")) / float(np.log(100 / similarity)) + 1e-9).cast("int")
+    return F.when(F.col("n") > LONG_LIST, F.array(step, step + 1)).otherwise(F.array(F.lit(0)))
+
+
+def _own_block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("rep"), blocks).cast("int")
+
+
+def _across_blocks(docs: DataFrame, members: DataFrame, groups: DataFrame, width: int, similarity: int, block: int) -> DataFrame:
+    """Links that ``groups`` lacks between sets in different blocks of the long lists ``members`` (rep, list, n_shingles, n)."""
+    part = ["list", "part"]
+    owned = members.withColumn("part", F.explode(_parts(similarity))).join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+    owned = staged(owned.select("rep", *part, "n_shingles", F.coalesce("component", "rep").alias("component")), "long-lists")
+    tally = owned.groupBy(*part, "component").agg(F.count("*").alias("n"))
+    tally = tally.groupBy(*part).agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"), F.ceil(F.sum("n") / block).cast("int").alias("blocks"))
+    # As a table of its own the short side lets Spark split lists that are very long on the other.
+    split = staged(tally.where("groups > 1").select(*part, "main", "blocks"), "lists-of-many-groups")
+    place = F.struct(*part, "n_shingles", "blocks", (F.col("component") != F.col("main")).alias("visits"))
+    wanted = owned.join(split, part).groupBy(F.col("rep").alias("doc_id")).agg(F.collect_list(place).alias("lists"))
+    held = _with_sets(docs, wanted, width).select("rep", "shingles", F.explode("lists").alias("l")).select("rep", "shingles", "l.*")
+    own = F.array(F.struct(_own_block(F.col("blocks")).alias("block"), F.lit(False).alias("visits")))
+    visited = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(b.alias("block"), F.lit(True).alias("visits")))
+    stops = F.explode(F.when(F.col("visits"), F.concat(own, visited)).otherwise(own)).alias("stop")
+    return _in_blocks(held.select("rep", "shingles", *part, "n_shingles", stops).select("*", "stop.*"), similarity)
+
+
+def similar_groups(docs: DataFrame, width: int = 4, similarity: int = 85, block: int = BLOCK) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links, for every text.
 
     Two texts link if their sets of ``width``-word shingles have a Jaccard
-    similarity of ``similarity`` percent or more.
+    similarity of ``similarity`` percent or more. A task compares about
+    ``block`` sets of one list at a time; the result doesn't depend on it.
     """
     sets = staged(described(docs, width, common_shingles(docs, width, COMMON)), "shingle-sets")
     mark = ["n_shingles", "mark", "mark2"]
@@ -239,17 +285,21 @@ def similar_groups(docs: DataFrame, width: int = 4, similarity: int = 85) -> Dat
 
     entered = kinds.select("rep", "n_shingles", F.explode("entries").alias("entry"))
     lists = entered.groupBy("entry").agg(F.count("*").alias("n"), F.sum(F.xxhash64("rep") % (1 << 40)).alias("h"), F.bit_xor(F.xxhash64("rep")).alias("x")).where("n > 1")
-    lists = lists.groupBy("n", "h", "x").agg(F.min("entry").alias("list"))
-    # Sets within the wanted similarity are at most one step of this scale apart.
-    step = F.floor(F.log(F.col("n_shingles")) / float(np.log(100 / similarity)) + 1e-9).cast("int")
-    parts = F.when(F.col("n") > LONG_LIST, F.array(step, step + 1)).otherwise(F.array(F.lit(0)))
-    members = entered.join(lists.select(F.col("list").alias("entry"), "n"), "entry").select("rep", F.struct(F.col("entry").alias("list"), "n_shingles", parts.alias("parts")).alias("l"))
-    wanted = members.groupBy(F.col("rep").alias("doc_id")).agg(F.collect_list("l").alias("lists"))
+    lists = staged(lists.groupBy("n", "h", "x").agg(F.min("entry").alias("entry")).select("entry", "n"), "shingle-lists")
+    members = entered.join(lists, "entry").withColumnRenamed("entry", "list")
+    wanted = members.groupBy(F.col("rep").alias("doc_id")).agg(F.collect_list(F.struct("list", "n_shingles", "n")).alias("lists"))
     # Repeated keys may bring other texts; they only add sets to a list.
-    held = _with_sets(docs, wanted, width).select("rep", "shingles", F.explode("lists").alias("l"))
-    held = held.select("l.list", F.explode("l.parts").alias("part"), "l.n_shingles", "rep", "shingles")
-    held = held.repartition("list", "part").sortWithinPartitions("list", "part", "n_shingles", "rep")
-    grouped = components(_links(held, similarity))
+    held = _with_sets(docs, wanted, width).select("rep", "shingles", F.explode("lists").alias("l")).select("rep", "shingles", "l.*")
+    blocks = F.ceil(F.col("n") / block).cast("int")
+    guides = F.pmod(F.xxhash64("rep", "list"), F.col("n")) < GUIDES
+    every = F.when(guides, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_own_block(blocks)))
+    held = held.withColumns({"part": F.explode(_parts(similarity)), "visits": F.lit(False)}).withColumn("block", F.explode(every))
+    grouped = components(_in_blocks(held.drop("n"), similarity))
+    long = lists.where(F.col("n") > block)
+    if not long.isEmpty():
+        long = entered.join(long, "entry").withColumnRenamed("entry", "list")
+        more = _across_blocks(docs, long, grouped, width, similarity, block)
+        grouped = components(more.unionByName(grouped.toDF("a", "b")))
 
     named = kinds.join(grouped.withColumnRenamed("node", "rep"), "rep", "left").select(*mark, F.coalesce("component", "rep").alias("component_id"))
     return sets.join(named, mark, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

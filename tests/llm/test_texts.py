@@ -112,7 +112,7 @@ def test_repeats_against_every_window(docs, rows, none):
     assert repeats.without_repeats(none).count() == 0
 
 
-def test_similar_groups_against_all_pairs(docs, rows, none):
+def test_similar_groups_against_all_pairs(docs, rows, none, monkeypatch):
     sets = {}
     for r in rows:
         w = lowered_words(r[1])
@@ -123,8 +123,13 @@ def test_similar_groups_against_all_pairs(docs, rows, none):
             for b, y in sets.items():
                 if x and y and 100 * len(x & y) >= 85 * len(x | y):
                     group[a] = group[b] = min(group[a], group[b])
-    got = jaccard.similar_groups(docs).collect()
-    assert Counter(map(tuple, got)) == Counter((r[0], len(sets[r[0]]), group[r[0]]) for r in rows)
+    expected = Counter((r[0], len(sets[r[0]]), group[r[0]]) for r in rows)
+    assert Counter(map(tuple, jaccard.similar_groups(docs).collect())) == expected
+    # Lists that are dealt over several blocks give the same groups, with and without guides.
+    monkeypatch.setattr(jaccard, "LONG_LIST", 3)
+    for guides in (1, 0):
+        monkeypatch.setattr(jaccard, "GUIDES", guides)
+        assert Counter(map(tuple, jaccard.similar_groups(docs, block=2).collect())) == expected
     assert jaccard.similar_groups(none).count() == 0
 
 
