@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--log-lines", action="store_true", help="log every raw line at info level")
 
     d = sub.add_parser("normalize-dates", help="rewrite the date field of transaction lines")
+    d.add_argument("--date-field", type=int, default=4, help="which field holds the date, counted from 1")
     d.add_argument("--source", required=True)
     d.add_argument("--source-format", default="files", choices=["files", "line_records"])
     d.add_argument("--dest", required=True)
@@ -127,7 +128,8 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
         from quayside.plans.transactions import normalize_dates
 
         report = normalize_dates(
-            spark, _lines(spark, args.source, args.source_format), args.dest, as_of=args.as_of, on_error=args.on_error
+            spark, _lines(spark, args.source, args.source_format), args.dest, as_of=args.as_of, on_error=args.on_error,
+            position=args.date_field - 1,
         )
         return {"destination": report.destination, "quarantine": report.quarantine, **report.counts}
     if args.command == "load-transactions":

@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Iterator
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
@@ -78,8 +79,12 @@ def filter_derived(df: DataFrame, condition, name: str = "filter") -> DataFrame:
 
 
 def log_each_line(df: DataFrame, value_col: str = "value", level: int = logging.INFO) -> DataFrame:
-    """Log the text of every row's ``value_col`` on the executors; rows pass unchanged."""
+    """Log the text of every row's ``value_col`` on the executors; rows pass unchanged.
+
+    A line's file and number lead, where ``df`` has ``file_path`` and ``line_no``.
+    """
     schema = df.schema
+    places = [c for c in ("file_path", "line_no") if c in df.columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logger = logging.getLogger("quayside.lines")
@@ -87,8 +92,10 @@ def log_each_line(df: DataFrame, value_col: str = "value", level: int = logging.
             logging.basicConfig(level=level)
         logger.setLevel(level)
         for batch in batches:
-            for v in batch.column(value_col).to_pylist():
-                logger.log(level, "Processing row: %s", v)
+            # Lines may hold bytes that are not UTF-8.
+            lines = batch.column(value_col).cast(pa.binary()).to_pylist()
+            for place, line in zip(zip(*(batch.column(c).to_pylist() for c in places)) if places else repeat(()), lines):
+                logger.log(level, "%s %s", ":".join(map(str, place)) or "line", None if line is None else line.decode("utf-8", "replace"))
             yield batch
 
     return df.mapInArrow(run, schema)

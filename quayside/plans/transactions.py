@@ -92,17 +92,18 @@ def normalize_dates(
     quarantine: str | None = None,
     mode: str = "append",
     on_error: str = "reject",
+    position: int = DATE_POSITION,
 ) -> RewriteReport:
     """Write the date-normalised lines to the text folder ``dest``.
 
-    Lines with fewer than four fields are written to ``quarantine`` (a Parquet
+    The date is field ``position``, counted from 0. Lines without it are written to ``quarantine`` (a Parquet
     folder, default ``<dest>_quarantine``) with reason ``too_few_fields``, or
     fail the job before anything is committed when ``on_error="fail"``.
     Other content of ``dest`` is kept unless ``mode="overwrite"``.
     """
     if on_error not in ("reject", "fail"):
         raise ValueError("on_error must be 'reject' or 'fail'")
-    rewritten = rewrite_dates(as_line_records(lines), as_of)
+    rewritten = rewrite_dates(as_line_records(lines), as_of, position)
     observation = Observation(f"normalize-dates-{dest}")
     observed = rewritten.observe(
         observation,
@@ -118,21 +119,22 @@ def normalize_dates(
             F.lit(":"),
             F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
         )
-        kept = observed.filter(F.when(F.col("n_fields") < MIN_FIELDS, F.raise_error(message)).otherwise(F.lit(True)))
+        kept = observed.filter(F.when(F.col("n_fields") <= position, F.raise_error(message)).otherwise(F.lit(True)))
     else:
-        kept = observed.filter(F.col("n_fields") >= MIN_FIELDS)
+        kept = observed.filter(F.col("n_fields") > position)
     if on_error == "reject":
         quarantine = quarantine or f"{dest.rstrip('/')}_quarantine"
         counted, _ = count_by(rewritten, f"quarantine-{dest}", "outcome", (TOO_FEW_FIELDS,))
-        quarantined_lines(counted).write.mode(mode).parquet(quarantine)
+        quarantined_lines(counted, position).write.mode(mode).parquet(quarantine)
     write_lines(kept, dest, value_col="new_value", mode=mode)
     report = RewriteReport(destination=dest, quarantine=quarantine if on_error == "reject" else None, counts=dict(observation.get))
     LOG.info("normalised dates into %s: %s", dest, report.counts)
     return report
 
 
-def quarantined_lines(rewritten: DataFrame) -> DataFrame:
-    return rewritten.filter(F.col("n_fields") < MIN_FIELDS).select(
+def quarantined_lines(rewritten: DataFrame, position: int = DATE_POSITION) -> DataFrame:
+    """The lines that have no field ``position``, with the reason."""
+    return rewritten.filter(F.col("n_fields") <= position).select(
         "file_path", "line_no", "value", F.col("outcome").alias("reason")
     )
 

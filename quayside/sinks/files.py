@@ -68,7 +68,15 @@ def write_lines(
 
 
 def write_csv(df: DataFrame, dest: str, mode: str = "append", max_records_per_file: int | None = None) -> None:
-    """Write ``df`` as CSV files in ``CSV_DIALECT``."""
+    """Write ``df`` as CSV files in ``CSV_DIALECT``.
+
+    A NULL in a table of one column would be a blank line, which readers skip,
+    so it fails the write.
+    """
+    if len(df.columns) == 1:
+        only = df.schema[0]
+        refused = F.raise_error(F.lit(f"CSV can't hold a NULL of the only column, {only.name}")).cast(only.dataType)
+        df = df.select(F.coalesce(F.col(f"`{only.name}`"), refused).alias(only.name))
     writer = df.write.mode(mode).options(**CSV_DIALECT)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
@@ -136,16 +144,21 @@ def write_named_shards(
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     try:
         writer.save(staging)
-        parts = sorted(n for n in hfs.list_names(staging) if n.startswith("part-"))
+        sizes = {f.relative: f.size for f in hfs.list_files(staging) if f.relative.startswith("part-")}
+        # A first task without rows leaves an empty file.
+        parts = sorted(n for n in sizes if sizes[n]) or sorted(sizes)[:1]
         names = [shard_name(stem, i, len(parts), suffix) for i in range(len(parts))]
         # Renames are metadata calls (copies on object stores); run them side by side.
+        moves = [(f"{staging}/{part}", f"{dest.rstrip('/')}/{name}") for part, name in zip(parts, names)]
         with ThreadPoolExecutor(max_workers=min(16, max(1, len(parts)))) as pool:
-            list(
-                pool.map(
-                    lambda pn: hfs.rename(f"{staging}/{pn[0]}", f"{dest.rstrip('/')}/{pn[1]}"),
-                    zip(parts, names),
-                )
-            )
+            moved = [(pool.submit(hfs.rename, *move), move[1]) for move in moves]
+        failed = [m.exception() for m, _ in moved if m.exception()]
+        if failed:
+            # A set is whole or absent, so that the job can run again.
+            for done, shard in moved:
+                if not done.exception():
+                    hfs.delete_own(shard)
+            raise failed[0]
     finally:
         if hfs.exists(staging):
             hfs.delete_own(staging)

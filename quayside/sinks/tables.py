@@ -4,45 +4,35 @@
   (never inferred from the data) when missing, then rows are appended.
 * ``append_table``: rows are added; nothing is deduplicated.
 * ``replace_table``: all rows are replaced so that a rerun gives the same
-  table, and a failed run keeps the old rows. On the session catalog a
-  plain ``mode("overwrite")`` drops the table before writing and leaves no
-  table when the write fails, so the new rows are written to a staging
-  table first; only when that succeeded is the target renamed to a backup,
-  the staging table renamed to the target and the backup dropped. The two
-  renames are metadata operations; readers see the old rows until the new
-  ones are in place (between the renames the name briefly does not
-  resolve), and a single writer per table is assumed. Dropping the backup
-  lets the catalog delete the replaced rows, as any overwrite would.
+  table, and a failed run keeps the old rows. The new rows go to a folder of
+  their own in the table's format; then the table is pointed at it, which is
+  one change in the catalog. So the name always resolves, and format, comment
+  and properties stay. The replaced rows' folder is left for readers that
+  still use it; its path is returned, to be removed when nobody does. One
+  writer per table is assumed.
 
 Rows are cast to the declared schema by name before writing.
 """
 
 from __future__ import annotations
 
+import json
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.fs import HadoopFS
 
-def _split_name(name: str) -> tuple[str | None, str]:
-    parts = name.replace("`", "").split(".")
-    if len(parts) == 1:
-        return None, parts[0]
-    return ".".join(parts[:-1]), parts[-1]
+LOG = logging.getLogger("quayside.tables")
 
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.replace("`", "").split("."))
 
 
-def _sibling(name: str, tag: str) -> str:
-    db, table = _split_name(name)
-    sib = f"{table}__{tag}_{uuid.uuid4().hex[:10]}"
-    return f"{db}.{sib}" if db else sib
-
-
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name.replace("`", ""))
 
@@ -54,6 +44,13 @@ def conform(df: DataFrame, schema: T.StructType | None) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _in_order_of(held: T.StructType, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as table ``name`` holds them; its columns must be the same."""
+    if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, held.fieldNames())):
+        raise ValueError(f"the rows have columns {rows.columns}, table {name} has {held.fieldNames()}")
+    return conform(rows, held)
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType, fmt: str | None = None) -> None:
     """Create an empty managed table ``name`` with exactly ``schema``."""
     spark.catalog.createTable(name.replace("`", ""), source=fmt or spark.conf.get("spark.sql.sources.default"), schema=schema)
@@ -63,11 +60,8 @@ def create_table_if_needed(spark: SparkSession, df: DataFrame, name: str, schema
     """Append ``df`` to ``name``, creating the table from ``schema`` when missing."""
     if not table_exists(spark, name):
         create_table(spark, name, schema, fmt)
-    rows, held = conform(df, schema), spark.table(name).columns
-    if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, held)):
-        raise ValueError(f"the rows have columns {rows.columns}, table {name} has {held}")
     # insertInto goes by position, so the rows take the table's column order.
-    rows.select(*held).write.insertInto(_quote(name))
+    _in_order_of(spark.table(name).schema, conform(df, schema), name).write.insertInto(_quote(name))
 
 
 def append_table(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType | None = None, fmt: str | None = None) -> None:
@@ -79,26 +73,38 @@ def append_table(spark: SparkSession, df: DataFrame, name: str, schema: T.Struct
     create_table_if_needed(spark, df, name, schema, fmt)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType | None = None, fmt: str | None = None) -> None:
-    """Replace every row of ``name`` with the rows of ``df``, keeping the old rows on failure."""
-    if schema is None:
-        schema = spark.table(name).schema if table_exists(spark, name) else df.schema
-    staging = _sibling(name, "staging")
-    create_table(spark, staging, schema, fmt)
+def replace_table(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType | None = None, fmt: str | None = None) -> str | None:
+    """Replace every row of ``name`` with the rows of ``df``, keeping the old rows on failure.
+
+    A missing table is created from ``schema`` (else from ``df``) in format
+    ``fmt``. Returns the folder of the replaced rows, if there were any.
+    Partitioned tables are refused: Spark's dynamic partition overwrite
+    replaces their partitions safely.
+    """
+    is_new = not table_exists(spark, name)
+    if is_new:
+        create_table(spark, name, schema or df.schema, fmt)
+    about = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)} AS JSON").first()[0])
+    before = about["location"].rstrip("/")
+    # Folders of earlier replacements are siblings, not nested names.
+    folder = f"{before.split('__rows_')[0]}__rows_{uuid.uuid4().hex[:12]}"
+    files = HadoopFS(spark, folder)
     try:
-        conform(df, schema).write.insertInto(_quote(staging))
+        if about.get("partition_columns"):
+            raise ValueError(f"table {name} is partitioned; replace its partitions with dynamic partition overwrite")
+        rows = _in_order_of(spark.table(name).schema, conform(df, schema), name)
+        options = {k: v for k, v in about.get("storage_properties", {}).items() if k != "path"}
+        rows.write.format(about["provider"]).options(**options).save(folder)
     except BaseException:
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
+        files.delete_own(folder)
+        if is_new:
+            spark.sql(f"DROP TABLE {_quote(name)}")
         raise
-    if table_exists(spark, name):
-        backup = _sibling(name, "backup")
-        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(backup)}")
-        try:
-            spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
-        except BaseException:
-            spark.sql(f"ALTER TABLE {_quote(backup)} RENAME TO {_quote(name)}")
-            raise
-        spark.sql(f"DROP TABLE {_quote(backup)}")
-    else:
-        spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
     spark.catalog.refreshTable(name.replace("`", ""))
+    if is_new:
+        files.delete_own(before)  # the empty folder that came with the new table
+        return None
+    LOG.info("replaced the rows of %s; the old ones are in %s", name, before)
+    return before

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -14,11 +16,17 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
 
 
 def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> None:
-    """Wait for every query to stop (``available_now`` queries stop by themselves)."""
-    for q in queries:
-        if timeout:
-            q.awaitTermination(timeout)
-        else:
-            q.awaitTermination()
-        if q.exception():
-            raise q.exception()
+    """Wait for every query to stop (``available_now`` queries stop by themselves).
+
+    When one fails, the others are stopped and its error is raised at once.
+    """
+    end = time.monotonic() + timeout if timeout else float("inf")
+    running = list(queries)
+    while running and time.monotonic() < end:
+        running[0].awaitTermination(1)
+        for q in queries:
+            if q.exception():
+                for other in running:
+                    other.stop()
+                raise q.exception()
+        running = [q for q in running if q.isActive]

@@ -132,6 +132,51 @@ def test_replace_is_idempotent_and_failure_keeps_old_rows(spark):
     assert leftovers == []
 
 
+def test_replace_keeps_definition_and_refuses_what_it_cannot_keep(spark):
+    name = unique_name("t_defined")
+    spark.sql(f"CREATE TABLE {name} (state string, city string) USING csv OPTIONS (sep '|') COMMENT 'towns' TBLPROPERTIES ('team' = 'maps')")
+    spark.sql(f"INSERT INTO {name} VALUES ('MH', 'Pune')")
+    old = replace_table(spark, spark.createDataFrame([("Agra", "UP"), ("Kochi", "KL")], "city string, state string"), name)
+    assert sorted(map(tuple, spark.table(name).collect())) == [("KL", "Kochi"), ("UP", "Agra")]
+    assert [r[0] for r in spark.read.text(old).collect()] == ["MH|Pune"]
+    made = spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+    assert all(part in made for part in ("USING csv", "COMMENT 'towns'", "'team' = 'maps'", "'sep' = '|'"))
+    with pytest.raises(ValueError, match="columns"):
+        replace_table(spark, spark.range(1), name)
+    parted = unique_name("t_parted")
+    spark.sql(f"CREATE TABLE {parted} (a int, b int) USING parquet PARTITIONED BY (b)")
+    with pytest.raises(ValueError, match="partitioned"):
+        replace_table(spark, spark.createDataFrame([(1, 2)], "a int, b int"), parted)
+
+
+def test_null_in_a_one_column_csv_fails(spark, scratch):
+    df = spark.createDataFrame([("a",), ("",), (None,)], "name string")
+    with pytest.raises(Exception, match="only column, name"):
+        write_csv(df, f"{scratch}/one")
+    whole = df.where("name is not null")
+    write_csv(whole, f"{scratch}/one-whole")
+    assert sorted(r.name for r in read_csv_export(spark, f"{scratch}/one-whole", df.schema).collect()) == ["", "a"]
+
+
+def test_shards_skip_tasks_without_rows_and_come_whole(spark, scratch, monkeypatch):
+    from quayside.fs import HadoopFS
+
+    df = spark.range(0, 40, 1, 4).where("id >= 20").selectExpr("cast(id as string) value")
+    rename = HadoopFS.rename
+
+    def failing(self, src, dst):
+        if "-00001-of-" in dst:
+            raise OSError("no rename")
+        rename(self, src, dst)
+
+    with monkeypatch.context() as m, pytest.raises(OSError, match="no rename"):
+        m.setattr(HadoopFS, "rename", failing)
+        write_named_shards(df, f"{scratch}/shards", "n", ".txt")
+    names = write_named_shards(df, f"{scratch}/shards", "n", ".txt")
+    assert names == ["n-00000-of-00002.txt", "n-00001-of-00002.txt"]
+    assert all(spark.read.text(f"{scratch}/shards/{n}").count() == 10 for n in names)
+
+
 def test_append_twice_triples(spark):
     name = unique_name("t_append")
     df = spark.createDataFrame(ODD_CONTACTS, CONTACT_BOOK_SCHEMA)
@@ -144,9 +189,9 @@ def test_append_twice_triples(spark):
 def test_values_to_named_text_files(spark, scratch):
     from quayside.plans.transfer import values_to_files
 
-    names = values_to_files(spark, ["", "is", "Third", "Last"], f"{scratch}/v", "example", ".txt")
+    names = values_to_files(spark, ["", "é", "twice", "twice"], f"{scratch}/v", "example", ".txt")
     assert all(re.fullmatch(r"example-\d{5}-of-\d{5}\.txt", n) for n in names)
-    assert sorted(r.value for r in spark.read.text(f"{scratch}/v").collect()) == ["", "Last", "Third", "is"]
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/v").collect()) == ["", "twice", "twice", "é"]
 
 
 def test_byte_ranges_return_every_line_once(scratch):

@@ -52,6 +52,9 @@ def test_log_rows_counts_once_and_passes_rows(spark):
     assert out.count() == 1000
     assert obs.get["rows"] == 1000
     assert log_each_line(df).count() == 1000
+    # A made-up line with a byte that is not UTF-8.
+    odd = spark.sql("select 'a.csv' file_path, 1L line_no, cast(X'4A6FEB' as string) value")
+    assert log_each_line(odd).selectExpr("hex(value) h").first().h == "4A6FEB"
 
 
 def test_sample_is_within_bounds_and_a_sub_multiset(spark):
