@@ -24,7 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of similar ones; rows of one key are one document."""
-    groups = staged(jaccard.similar_groups(docs), "groups")
+    groups = staged(jaccard.similar_groups(docs, width=5, similarity=80), "groups")
     others = groups.where("component_id != doc_id").select("doc_id")
     kept = docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti")
     repeated_keys = groups.count() > groups.select("doc_id").distinct().count()
