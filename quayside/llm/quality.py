@@ -1,20 +1,21 @@
 """Document quality rules whose cutoffs carry a statistical guarantee.
 
 Each rule compares one measure of a document (say, the share of symbols)
-with a cutoff. Cutoffs are chosen per stratum from labelled documents: a
-cutoff may be used only if an exact binomial test shows, over all the tests
-made together, that it rejects at most a stated share of good documents.
+with a cutoff. Cutoffs are chosen per stratum from labelled documents: the
+rules are tightened together in a fixed order for as long as an exact binomial
+test shows that all of them reject at most a stated share of good documents.
 
 Cases: a null or empty text has no words and fails the base rules. A null
 stratum is a stratum of its own. A stratum with too few labelled documents
-for any cutoff to pass its test gets none, so its documents are judged by
-the base rules alone. Repeated documents are judged alike. An empty table
+for the loosest cutoffs to pass their test gets none, so its documents are
+judged by the base rules alone. Repeated documents are judged alike. An empty table
 gives an empty result. Columns of the input whose names clash with the
 measures are left out of the measures' computation and of the result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +29,9 @@ WINDOW = 5
 
 #: Shares (of a document's word characters, words or lines) tried as cutoffs.
 CUTOFFS = (0.02, 0.04, 0.06, 0.08, 0.1, 0.125, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
-#: Every rule is a measure that good documents keep low.
-RULES = ("symbol_share", "punctuation_share", "capital_share", "repeat_share", "dup_line_share")
+#: Every rule is a measure that good documents keep low, with a share that is usual in prose.
+USUAL = {"symbol_share": 0.005, "punctuation_share": 0.04, "capital_share": 0.04, "repeat_share": 0.05, "dup_line_share": 0.1}
+RULES = tuple(USUAL)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -118,6 +120,11 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.aggregate(steps, start, add, lambda acc: acc["total"])
 
 
+def tightenings(rules: Sequence[str], cutoffs: Sequence[float]) -> list[tuple[str, float]]:
+    """Every rule and cutoff, those farthest above what is usual in prose first."""
+    return sorted(((r, float(c)) for r in rules for c in cutoffs), key=lambda t: -t[1] / USUAL[t[0]])
+
+
 def select_cutoffs(
     labelled: DataFrame,
     rules: Sequence[str] = RULES,
@@ -125,34 +132,37 @@ def select_cutoffs(
     max_false_rejections: float = 0.02,
     error: float = 0.05,
 ) -> DataFrame:
-    """One row per stratum with the chosen cutoff of each rule (null: none is safe).
+    """One row per stratum with the chosen cutoff of each rule (null: the rule is not used).
 
     ``labelled`` has ``stratum``, the measures and ``good`` (boolean). Each
-    rule may reject its share of ``max_false_rejections`` of the good
-    documents of a stratum. With probability 1 - ``error`` no chosen cutoff
-    exceeds that, over all strata, rules and cutoffs: ``error`` is divided by
-    their number (Bonferroni). Of the safe cutoffs the one that rejects most
-    bad documents is taken, each good one it rejects counting against ten bad.
+    step of ``tightenings`` adds or lowers one cutoff, and all cutoffs so far
+    are tested together. Testing ends at the first failure. As the order is
+    fixed beforehand, no correction for the number of steps is needed: with
+    probability 1 - ``error`` the rules of no stratum reject more than
+    ``max_false_rejections`` of its good documents. Only strata with enough
+    good documents to pass any test share ``error``. Of the steps that passed,
+    the one that rejects most bad documents is taken, each good one it rejects
+    counting against ten bad.
     """
-    tests = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(float(c)).alias("cutoff"), (F.col(r) > c).alias("hit")) for r in rules for c in cutoffs])
-    counted = (
-        labelled.select("stratum", "good", F.explode(tests).alias("t"))
-        .groupBy("stratum", "t.rule", "t.cutoff")
-        .agg(
-            F.count_if(F.col("good")).alias("n"),
-            F.count_if(F.col("good") & F.col("t.hit")).alias("k"),
-            F.count_if(~F.col("good") & F.col("t.hit")).alias("bad"),
-        )
-    )
-    share = max_false_rejections / len(rules)
-    strata = Window.partitionBy()
-    n_strata = F.size(F.collect_set(F.coalesce(F.col("stratum"), F.lit("\0"))).over(strata))
+    steps = tightenings(rules, cutoffs)
+    # Cutoffs only get tighter, so a document is rejected from one step on.
+    step = F.coalesce(*[F.when(F.col(r) > c, F.lit(i)) for i, (r, c) in enumerate(steps)], F.lit(len(steps)))
+    counted = labelled.select("stratum", "good", step.alias("step")).groupBy("stratum", "step").agg(F.count_if(F.col("good")).alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    stratum = Window.partitionBy("stratum")
+    so_far = stratum.orderBy("step")
+    known = counted.select("stratum", "step", F.sum("good").over(stratum).alias("n"), F.sum("good").over(so_far).alias("k"), F.sum("bad").over(so_far).alias("bad"))
+    enough = F.col("n") * math.log(1 - max_false_rejections) <= math.log(error)
+    n_strata = F.size(F.collect_set(F.when(enough, F.coalesce("stratum", F.lit("\0")))).over(Window.partitionBy()))
     # A count above the expected one can't pass; leaving it out keeps the sums short.
-    possible = counted.withColumn("n_tests", n_strata * len(rules) * len(cutoffs)).where((F.col("k") <= share * F.col("n")) & (F.col("bad") > 0))
-    safe = possible.where(binomial_tail(F.col("k"), F.col("n"), share) <= F.log(F.lit(error) / F.col("n_tests")))
-    best = F.max_by(F.col("cutoff"), F.struct(F.col("bad") - 10 * F.col("k"), F.col("cutoff")))
-    picked = safe.where(F.col("bad") > 10 * F.col("k")).groupBy("stratum", "rule").agg(best.alias("cutoff"))
-    return picked.groupBy("stratum").agg(*[F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"{r}_cutoff") for r in rules])
+    unsafe = F.when(~enough | (F.col("k") > max_false_rejections * F.col("n")), True).otherwise(
+        binomial_tail(F.col("k"), F.col("n"), max_false_rejections) > F.log(error / F.greatest("n_strata", F.lit(1)))
+    )
+    # Steps that reject no further document have the result of the one before.
+    tested = known.withColumn("n_strata", n_strata).withColumn("unsafe", unsafe).withColumn("stopped", F.max("unsafe").over(so_far))
+    gain = F.col("bad") - 10 * F.col("k")
+    picked = tested.where(~F.col("stopped") & (gain > 0)).groupBy("stratum").agg(F.max_by("step", F.struct(gain, -F.col("step"))).alias("step"))
+    lowest = lambda rule: F.coalesce(*[F.when(F.col("step") >= i, c) for i, (r, c) in reversed([*enumerate(steps)]) if r == rule])
+    return picked.select("stratum", *[lowest(r).alias(f"{r}_cutoff") for r in rules])
 
 
 def judged(measures_: DataFrame, cutoffs: DataFrame, rules: Sequence[str] = RULES) -> DataFrame:
@@ -172,7 +182,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, **options: Mapping) -> D
     """
     m = staged(measured(docs), "quality-measures")
     marks = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    return judged(m, select_cutoffs(m.join(marks, "doc_id"), **options))
+    # What the base rules reject says nothing about the cutoffs.
+    return judged(m, select_cutoffs(m.where(~F.col("base_failed")).join(marks, "doc_id"), **options))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,18 @@ def test_quality_cutoffs_hold_their_guarantee(spark):
     assert math.exp(tail) == pytest.approx(sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1)))
 
 
+def test_quality_cutoffs_need_few_labels(spark):
+    # Made up: 230 good texts in each of four languages; in "de" every tenth has many capitals.
+    good = [(s, True, 0.0, 0.03, 0.5 if s == "de" and i % 10 == 0 else 0.03, 0.0, 0.0) for s in ("de", "en", "es", None) for i in range(230)]
+    bad = [(s, False, 0.3, 0.3, 0.02, 0.0, 0.0) for s in ("de", "en", "es", None) for _ in range(30)]
+    few = [("few", i < 100, 0.0 if i < 100 else 0.3, 0.0, 0.0, 0.0, 0.0) for i in range(130)]
+    df = spark.createDataFrame(good + bad + few, "stratum string, good boolean, " + ", ".join(f"{r} double" for r in quality.RULES))
+    found = quality.select_cutoffs(df)
+    assert {r.stratum for r in found.collect()} == {"de", "en", "es", None}
+    kept = quality.judged(df.withColumn("base_failed", F.lit(False)), found).groupBy("stratum", "good").agg(F.count_if("kept").alias("n")).collect()
+    assert {(r.stratum, r.good): r.n for r in kept} == {(s, g): 230 * g for s in ("de", "en", "es", None) for g in (True, False)} | {("few", True): 100, ("few", False): 30}
+
+
 def test_quality_of_all_and_of_nothing(spark, docs, none, rows):
     labels = spark.createDataFrame([(0, 1), (1, 0), (2, None)], "doc_id long, quality int")
     assert quality.judge_documents(docs, labels).count() == len(rows)
