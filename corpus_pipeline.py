@@ -12,23 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import bpe, jaccard, mixing, quality, repeats
-from quayside.llm.stages import staged, table
+from quayside.llm.stages import WORD, staged, table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
     verdicts = quality.judge_documents(docs, table(spark, sf_dir, "labels"))
-    rejected = verdicts.where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected.hint("shuffle_hash"), "doc_id", "left_anti")
+    rejected = verdicts.where(~F.col("kept")).select(F.col("document").alias("rejected"))
+    return docs.join(rejected.hint("shuffle_hash"), F.xxhash64("doc_id", "text") == F.col("rejected"), "left_anti")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of similar ones; rows of one key are one document."""
-    groups = staged(jaccard.similar_groups(docs, width=5, similarity=80), "groups")
-    others = groups.where("component_id != doc_id").select("doc_id")
-    kept = docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti")
-    repeated_keys = groups.count() > groups.select("doc_id").distinct().count()
-    return kept.dropDuplicates(["doc_id"]) if repeated_keys else kept
+    """One document of every group of similar ones, the first if all have a ``doc_id`` of their own."""
+    n, n_keys = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    key = F.col("doc_id") if n == n_keys else F.xxhash64("doc_id", "text")
+    groups = staged(jaccard.similar_groups(docs.select(key.alias("doc_id"), "text"), width=5, similarity=80), "groups")
+    others = groups.where("component_id != doc_id").select(F.col("doc_id").alias("other"))
+    kept = docs.join(others.hint("shuffle_hash"), key == F.col("other"), "left_anti")
+    if n == n_keys:
+        return kept
+    # Rows that agree in key and text are similar too, unless they have no words.
+    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    return kept.where(has_words).dropDuplicates(["doc_id", "text"]).unionByName(kept.where(~has_words))
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -83,11 +83,12 @@ def measures(text: Column) -> Column:
 
 
 def measured(docs: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
-    """``key``, ``stratum``, the counts and the measure of every rule for each document."""
-    m = docs.select(F.col(key).alias("doc_id"), F.col(stratum).cast("string").alias("stratum"), measures(F.col(text)).alias("m"))
+    """``key``, ``document`` (tells texts of one key apart), ``stratum``, the counts and the measure of every rule for each document."""
+    document = F.xxhash64(F.col(key), F.col(text)).alias("document")
+    m = docs.select(F.col(key).alias("doc_id"), document, F.col(stratum).cast("string").alias("stratum"), measures(F.col(text)).alias("m"))
     # An explicit array element keeps the counts from being computed once per column that reads them.
-    m = m.select("doc_id", "stratum", F.explode(F.array("m")).alias("m")).select(
-        "doc_id", "stratum", "m.n_words", "m.word_chars", "m.n_symbols", F.col("m.lines.dup").alias("n_dup_lines"),
+    m = m.select("doc_id", "document", "stratum", F.explode(F.array("m")).alias("m")).select(
+        "doc_id", "document", "stratum", "m.n_words", "m.word_chars", "m.n_symbols", F.col("m.lines.dup").alias("n_dup_lines"),
         "m.n_repeat_words", F.col("m.lines.n").alias("n_lines"), "m.n_punctuation", "m.n_capitals",
     )
     share = lambda part, of: F.col(part) / F.greatest(F.col(of), F.lit(1))

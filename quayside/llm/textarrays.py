@@ -67,7 +67,7 @@ class Words(NamedTuple):
 
 
 def _powers(n: int, step: np.uint64, kept: dict = {}) -> np.ndarray:
-    if len(kept.get(step, ())) < n:
+    if step not in kept or len(kept[step]) < n:
         steps = np.full(max(n, BLOCK_BYTES + 1), step)
         steps[0] = 1
         kept[step] = np.multiply.accumulate(steps)

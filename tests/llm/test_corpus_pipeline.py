@@ -17,3 +17,17 @@ def test_copies_just_within_the_limit_go(spark):
     farther = [*near[:12], "another", *near[13:]]
     docs = spark.createDataFrame([row(1, " ".join(words)), row(2, " ".join(near)), row(3, " ".join(reversed(farther)))], SCHEMA)
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()} == {1, 3}
+
+
+def test_different_texts_under_one_key_stay(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [row(None, text("a")), row(None, text("b")), row(7, text("c")), row(7, text("d")), row(7, text("d")), row(8, text("d")), row(None, None), row(None, None), row(9, "")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(r.text or "" for r in kept) == ["", "", "", text("a"), text("b"), text("c"), text("d")]
+
+
+def test_a_rejected_text_leaves_others_of_its_key(spark, scratch):
+    good = " ".join(f"word{i}" for i in range(30))
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame([row(1, good), row(1, "too short"), row(None, "short"), row(None, good)], SCHEMA)
+    assert [r.text for r in corpus_pipeline.keep_good(spark, docs, scratch).collect()] == [good, good]
