@@ -6,8 +6,10 @@ characters leave an insult recognisable. A support vector machine separates
 words of toxic texts from those of clean ones in the space that the kernel
 spans over landmark words (the Nyström method). As its decision is a sum over
 shared sequences, it is kept as one weight per sequence, and a word costs the
-same however many landmarks there are. A text is judged by its worst words and
-its length; a logistic curve turns that into a probability.
+same however many landmarks there are. Neighbouring words of one or two letters
+are also scored as one word, as insults may be spelt with blanks. A text is
+judged by its worst words and its length; a logistic curve turns that into a
+probability.
 
 Labels only serve to learn: words of toxic and clean texts, and the curve. Both
 come from a sample of labelled texts of bounded size.
@@ -20,6 +22,7 @@ result. Columns other than the key and the text are never part of a score.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,6 +42,11 @@ NO_WORD = -2.0
 #: Labelled texts of each class, words of each class and landmarks that are learnt from, at most.
 TEXTS, WORDS, LANDMARKS = 6_000, 30_000, 300
 
+#: Neighbouring words of one or two characters, and of one.
+SHORT_WORDS, SINGLES = (re.compile(rf"(?<!\S)\S{{1,{n}}}(?:\s+\S{{1,{n}}})+(?!\S)") for n in (2, 1))
+#: Joined words are scored in pieces of so many characters, begun at every so manyth.
+PIECE, STRIDE = 12, 4
+
 
 class Detector(NamedTuple):
     """Weight of each letter sequence, the words' bias, and the curve over a text's measures."""
@@ -120,6 +128,13 @@ def fitted_words(words: list[str], toxic: np.ndarray, strength: np.ndarray) -> t
     return weights, float(w[-1])
 
 
+def joined_words(text: str) -> set[str]:
+    """Runs of short words without their blanks; long runs come in overlapping pieces."""
+    runs = SHORT_WORDS.findall(text)
+    joined = {"".join(run.split()) for run in [*runs, *(s for run in runs for s in SINGLES.findall(run))]}
+    return {run[i : i + PIECE] for run in joined if len(run) > 2 for i in range(0, max(len(run) - PIECE + STRIDE, 1), STRIDE)}
+
+
 def measured(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
     """The scores of each text's two worst words, and its number of different words."""
     shared = docs.sparkSession.sparkContext.broadcast((weights.astype(np.float32), bias))
@@ -129,7 +144,9 @@ def measured(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                texts = [set((t or "").lower().split()) for t in part.column(1).to_pylist()]
+                lowered = [(t or "").lower() for t in part.column(1).to_pylist()]
+                words = [set(t.split()) for t in lowered]
+                texts = [w | joined_words(t) for w, t in zip(words, lowered)]
                 if len(known) > 400_000:
                     known.clear()
                 new = list(set().union(*texts).difference(known))
@@ -137,7 +154,7 @@ def measured(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
                 worst = [sorted(map(known.__getitem__, t))[-2:] if t else [] for t in texts]
                 first = pa.array([w[-1] if w else NO_WORD for w in worst])
                 second = pa.array([w[0] if len(w) > 1 else NO_WORD for w in worst])
-                yield pa.RecordBatch.from_arrays([part.column(0), first, second, pa.array([len(t) for t in texts])], names=["doc_id", "worst", "second", "n_words"])
+                yield pa.RecordBatch.from_arrays([part.column(0), first, second, pa.array([len(w) for w in words])], names=["doc_id", "worst", "second", "n_words"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, worst double, second double, n_words long")
 

@@ -214,12 +214,16 @@ def test_toxicity_learns_disguised_insults(spark, none):
         if i % 5 == 0:
             words[7] = rng.choice(["blorgface", "snazzwit"] if i < 500 else ["blorg.face", "snaz-zwit", "blorgfacce", "snazzwiit"])
         rows.append((i, " ".join(words), None, None, 0))
+    spaced = ["b l o r g f a c e", "s n a z z w i t", "sn az zw it", "b lo r gf a ce"]
+    harmless = ["t a r e i n c o", "e l", "i n c o r e", "c o t a"]
+    rows += [(600 + i, " ".join([*clean(), (harmless, spaced)[i % 2][i // 2 % 4], *clean()]), None, None, 0) for i in range(80)]
     rows += [(900, None, None, None, 0), (901, "", None, None, 0)]
     docs = frame(spark, rows)
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(500)] + [(3, None)], "doc_id long, toxic int")
     got = {r.doc_id: r.score for r in toxicity.scored(docs, toxicity.trained(docs, labels)).collect()}
     assert len(got) == len(rows) and all(0 <= s <= 1 for s in got.values())
     assert np.mean([(got[i] >= 0.5) == (i % 5 == 0) for i in range(500, 600)]) >= 0.95
+    assert np.mean([(got[i] >= 0.5) == (i % 2 == 1) for i in range(600, 680)]) >= 0.95
     assert got[900] < 0.5 and got[901] < 0.5
     assert toxicity.scored(none, toxicity.trained(none, labels)).count() == 0
 
