@@ -5,6 +5,10 @@ by the Dice coefficient of their word pairs. A notice whose number of pairs is
 too far from the text's can't reach the wanted similarity, so the sizes rule
 out nearly all comparisons before any pair is looked up.
 
+A notice may also be wrapped over lines or share its line with other words. So
+stretches of a notice's length are compared as well, wherever one of its anchors
+occurs: pairs of long words, so many that a similar stretch can't lack them all.
+
 Cases: a null, empty or one-word text has no word pairs and matches nothing.
 A document may match several notices; the best match leads, ties go to the
 first name. Repeated documents match alike. An empty table gives an empty
@@ -64,40 +68,63 @@ def _words(text: Column) -> Column:
 
 
 def _pairs(words: Column) -> Column:
-    """The distinct pairs of adjacent words, hashed."""
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1))))
+    """The pairs of adjacent words in order, hashed."""
+    return F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1)))
 
 
-def notice_pairs(spark: SparkSession, notices: Mapping[str, str]) -> list[tuple[str, list[int]]]:
-    """The hashed word pairs of each notice. Notices are few and fixed, so they may pass through the driver."""
+def notice_pairs(spark: SparkSession, notices: Mapping[str, str]) -> list[tuple[str, list[int], list[int]]]:
+    """The hashed word pairs of each notice in order, and their letters. Notices are few and fixed, so they may pass through the driver."""
     one = spark.range(1)
-    return [(name, one.select(bind(_words(normalised(F.lit(text))), _pairs)).first()[0]) for name, text in sorted(notices.items())]
+    letters = lambda words: F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.length(F.get(words, i)) + F.length(F.get(words, i + 1)))
+    both = lambda words: F.struct(_pairs(words), letters(words))
+    return [(name, *one.select(bind(_words(normalised(F.lit(text))), both)).first()[0]) for name, text in sorted(notices.items())]
+
+
+def anchors(pairs: list[int], letters: list[int], similarity: float) -> list[tuple[int, int]]:
+    """Pairs of a notice and their places; a stretch of the wanted similarity has one of them."""
+    place = {p: i for i, p in reversed([*enumerate(pairs)])}
+    longest = sorted(place.items(), key=lambda x: (-letters[x[1]], x[1]))
+    return longest[: int((1 - similarity) * len(place)) + 1]
 
 
 def scan_licences(docs: DataFrame, notices: Mapping[str, str] = NOTICES, similarity: float = 0.85) -> DataFrame:
     """One row per document with its best notice, similarity and all matches."""
     known = notice_pairs(docs.sparkSession, notices)
-    smallest = min(len(p) for _, p in known)
-    catalogue = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(pairs).alias("pairs")) for name, pairs in known])
+    smallest = min(len(set(p)) for _, p, _ in known)
+    catalogue = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(list(dict.fromkeys(p))).alias("pairs"), F.lit(len(p)).alias("length")) for name, p, _ in known])
+    found_by = [(pair, n, place) for n, (_, p, letters) in enumerate(known) for pair, place in anchors(p, letters, similarity)]
+    anchored = F.array(*[F.struct(F.lit(pair).cast("long").alias("pair"), F.lit(n).alias("notice"), F.lit(place).alias("place")) for pair, n, place in found_by])
+    is_anchor = lambda pair: pair.isin(sorted({a[0] for a in found_by}))
     reach = similarity / (2 - similarity)
+    none = F.array().cast("array<struct<similarity:double,licence:string>>")
+
+    def scored(pairs: Column, c: Column) -> Column:
+        return F.struct((2.0 * F.size(F.array_intersect(pairs, c["pairs"])) / (F.size(pairs) + F.size(c["pairs"]))).alias("similarity"), c["licence"].alias("licence"))
 
     def matches(pairs: Column) -> Column:
         n = F.size(pairs)
         near = F.filter(catalogue, lambda c: (F.size(c["pairs"]) >= reach * n) & (F.size(c["pairs"]) <= n / reach))
-        scored = F.transform(near, lambda c: F.struct((2.0 * F.size(F.array_intersect(pairs, c["pairs"])) / (n + F.size(c["pairs"]))).alias("similarity"), c["licence"].alias("licence")))
-        return F.filter(scored, lambda m: m["similarity"] >= similarity)
+        return F.filter(F.transform(near, lambda c: scored(pairs, c)), lambda m: m["similarity"] >= similarity)
 
-    none = F.array().cast("array<struct<similarity:double,licence:string>>")
+    def stretches(pairs: Column) -> Column:
+        spots = F.filter(F.transform(pairs, lambda p, i: F.struct(p.alias("pair"), i.alias("at"))), lambda s: is_anchor(s["pair"]))
+        begins = lambda s: F.transform(F.filter(anchored, lambda a: a["pair"] == s["pair"]), lambda a: F.struct(a["notice"].alias("notice"), F.greatest(s["at"] - a["place"], F.lit(0)).alias("at")))
+        starts = F.array_distinct(F.flatten(F.transform(spots, begins)))
+        compared = lambda w: bind(F.get(catalogue, w["notice"]), lambda c: scored(F.array_distinct(F.slice(pairs, w["at"] + 1, c["length"])), c))
+        return F.when(F.exists(pairs, is_anchor), F.filter(F.transform(starts, compared), lambda m: m["similarity"] >= similarity)).otherwise(none)
 
-    def of_part(part: Column) -> Column:
+    def of_part(part: Column, found) -> Column:
         # Pairs are at most one fewer than words: shorter parts can't match.
-        enough = lambda words: F.when(F.size(words) - 1 >= max(1, reach * smallest), bind(_pairs(words), matches)).otherwise(none)
-        return bind(_words(part), enough)
+        return bind(_words(part), lambda words: F.when(F.size(words) - 1 >= max(1, reach * smallest), bind(_pairs(words), found)).otherwise(none))
 
-    parts = lambda text: F.array_distinct(F.concat(F.array(text), F.split(text, "\n", -1)))
-    found = bind(normalised(F.col("text")), lambda text: F.array_distinct(F.flatten(F.transform(parts(text), of_part))))
+    of_line = lambda pairs: bind(F.array_distinct(pairs), matches)
+    of_text = lambda pairs: F.concat(of_line(pairs), stretches(pairs))
+    lines = lambda text: F.when(F.contains(text, F.lit("\n")), F.array_distinct(F.split(text, "\n", -1))).otherwise(F.array().cast("array<string>"))
+    found = bind(normalised(F.col("text")), lambda text: F.concat(of_part(text, of_text), F.flatten(F.transform(lines(text), lambda line: of_part(line, of_line)))))
     ranked = F.array_sort(found, lambda a, b: F.when(a["similarity"] != b["similarity"], F.when(a["similarity"] > b["similarity"], -1).otherwise(1)).when(a["licence"] < b["licence"], -1).when(a["licence"] > b["licence"], 1).otherwise(0))
-    rows = docs.select("doc_id", F.explode(F.array(ranked)).alias("matches"))
+    # The best match of each notice.
+    best = bind(ranked, lambda r: F.filter(r, lambda m, i: F.array_position(r["licence"], m["licence"]) == i + 1))
+    rows = docs.select("doc_id", F.explode(F.array(best)).alias("matches"))
     return rows.select("doc_id", F.get("matches", F.lit(0))["licence"].alias("licence"), F.get("matches", F.lit(0))["similarity"].alias("similarity"), "matches")
 
 

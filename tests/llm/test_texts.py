@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -234,3 +235,14 @@ def test_licence_notices(spark, docs, rows, none):
     assert [r.licence for r in got] == ["Apache-2.0", "MIT", "CC-BY-NC-4.0 (short)", None, None, None]
     assert [m.licence for m in got[2].matches] == ["CC-BY-NC-4.0 (short)", "MIT"]
     assert licences.scan_licences(docs).count() == len(rows) and licences.scan_licences(none).count() == 0
+
+
+def test_licence_notices_within_other_text(spark):
+    code = "\n".join(f"value_{i} = compute({i})" for i in range(60))
+    texts = {name: "\n".join(f" * {line}" for line in textwrap.wrap(notice, 60)) + "\n" + code for name, notice in licences.NOTICES.items()}
+    texts["MIT"] = "Copyright (c) 2021 Example Inc. Released under the MIT License. " + code
+    got = licences.scan_licences(spark.createDataFrame([*texts.items(), (None, code)], "doc_id string, text string")).collect()
+    # The long Apache notice begins with the short one, so both are there in full.
+    assert {r.doc_id for r in got if r.doc_id in [m.licence for m in r.matches if m.similarity == 1]} == set(texts)
+    assert {r.licence for r in got if not r.doc_id} == {None}
+    assert all(len({m.licence for m in r.matches}) == len(r.matches) for r in got)
