@@ -37,7 +37,7 @@ from quayside.session import new_work_dir
 
 #: Rows that a block is meant to hold, and blocks at most: beyond that, blocks grow with the table.
 BLOCK, MOST_BLOCKS = 1024, 4096
-#: Anchors that are searched for at a time.
+#: Anchors that are searched for at a time, about.
 PAGE = 8192
 #: Dimensions that the curve runs through, and its bits for each; further components are folded onto them.
 CURVE_DIMENSIONS, CURVE_BITS = 16, 3
@@ -273,8 +273,8 @@ def hard_negatives(
     blocks = in_blocks(vectors, scale)
     anchors = blocks.where(is_anchor)
     pages = max(1, math.ceil(anchors.count() / PAGE))
-    dealt = anchors.repartitionByRange(pages, "size", "block", "vec_id").withColumn("page", F.spark_partition_id())
-    paged = staged(dealt.select("page", "size", "vec_id", "label", "vector"), "anchor-pages")
+    page = F.pmod(F.xxhash64("vec_id"), F.lit(pages)).cast("int").alias("page")
+    paged = staged(anchors.select(page, "size", "vec_id", "label", "vector"), "anchor-pages")
     zones = zone_maps(blocks)
     names = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
     out = new_work_dir(spark, "hard-negatives")
