@@ -7,30 +7,31 @@
   table, and a failed run keeps the old rows. The new rows go to a folder of
   their own in the table's format; then the table is pointed at it, which is
   one change in the catalog. So the name always resolves, and format, comment
-  and properties stay. The replaced rows' folder is left for readers that
-  still use it; its path is returned, to be removed when nobody does. One
-  writer per table is assumed.
+  and properties stay. The replaced rows stay as an earlier version, see
+  ``quayside.sinks.versions``. One writer per table is assumed.
+
+A table can be partitioned. Its partitions are then found by listing its folder,
+not kept in the catalog, so that one change of the folder replaces them all.
 
 Rows are cast to the declared schema by name before writing.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.fs import HadoopFS
+from quayside.sinks import versions
+from quayside.sinks.versions import describe, quoted
 
 LOG = logging.getLogger("quayside.tables")
 
-
-def _quote(name: str) -> str:
-    return ".".join(f"`{part}`" for part in name.replace("`", "").split("."))
+#: Characters of a text that can name a folder as they are.
+PARTITION_TEXT = 50
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -51,9 +52,43 @@ def _in_order_of(held: T.StructType, rows: DataFrame, name: str) -> DataFrame:
     return conform(rows, held)
 
 
-def create_table(spark: SparkSession, name: str, schema: T.StructType, fmt: str | None = None) -> None:
-    """Create an empty managed table ``name`` with exactly ``schema``."""
-    spark.catalog.createTable(name.replace("`", ""), source=fmt or spark.conf.get("spark.sql.sources.default"), schema=schema)
+def partition_text(value: Column) -> Column:
+    """A text that names the partition of ``value``, different for every text, the empty one and NULL.
+
+    Spark files the empty string under NULL, so such a text goes to the
+    partition column and the value itself stays a column of the rows. Long
+    values are named by their digest.
+    """
+    text = F.when(F.length(value) <= PARTITION_TEXT, F.concat(F.lit("="), value)).otherwise(F.sha2(value, 256))
+    return F.when(value.isNull(), F.lit("null")).otherwise(text)
+
+
+def create_table(
+    spark: SparkSession, name: str, schema: T.StructType, fmt: str | None = None, partition_by: list[str] | None = None
+) -> None:
+    """Create an empty managed table ``name`` with exactly ``schema``, partitioned by the columns ``partition_by``.
+
+    Its rows go to a folder with a number, so nothing stands in the way of the
+    name when the table is dropped.
+    """
+    plain = name.replace("`", "")
+    fmt = fmt or spark.conf.get("spark.sql.sources.default")
+    if partition_by:
+        setting = "spark.sql.hive.manageFilesourcePartitions"
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, "false")
+        try:
+            spark.createDataFrame([], schema).write.format(fmt).partitionBy(*partition_by).saveAsTable(plain)
+        finally:
+            spark.conf.set(setting, before)
+    else:
+        spark.catalog.createTable(plain, source=fmt, schema=schema)
+    made = describe(spark, name)["location"]
+    folder = versions.new_folder(spark, name, made, has_rows=False)
+    files = HadoopFS(spark, folder)
+    files.mkdirs(folder)
+    versions.point(spark, name, folder)
+    files.delete_own(made)
 
 
 def create_table_if_needed(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType, fmt: str | None = None) -> None:
@@ -61,7 +96,8 @@ def create_table_if_needed(spark: SparkSession, df: DataFrame, name: str, schema
     if not table_exists(spark, name):
         create_table(spark, name, schema, fmt)
     # insertInto goes by position, so the rows take the table's column order.
-    _in_order_of(spark.table(name).schema, conform(df, schema), name).write.insertInto(_quote(name))
+    rows = _in_order_of(spark.table(name).schema, conform(df, schema), name)
+    _by_partition(rows, describe(spark, name).get("partition_columns")).write.insertInto(quoted(name))
 
 
 def append_table(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType | None = None, fmt: str | None = None) -> None:
@@ -73,38 +109,54 @@ def append_table(spark: SparkSession, df: DataFrame, name: str, schema: T.Struct
     create_table_if_needed(spark, df, name, schema, fmt)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType | None = None, fmt: str | None = None) -> str | None:
+def _by_partition(rows: DataFrame, columns: list[str] | None) -> DataFrame:
+    """``rows`` dealt so that each partition gets few files; a partition with many rows is split.
+
+    An empty text in a partition column fails, as it would come back as NULL.
+    """
+    if not columns:
+        return rows
+    refused = {c: F.raise_error(F.lit(f"an empty {c} can't name a partition; see partition_text")).cast("string") for c in columns if isinstance(rows.schema[c].dataType, T.StringType)}
+    checked = rows.select(*[F.when(F.col(c) == "", refused[c]).otherwise(F.col(c)).alias(c) if c in refused else F.col(c) for c in rows.columns])
+    return checked.hint("rebalance", *columns)
+
+
+def replace_table(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    schema: T.StructType | None = None,
+    fmt: str | None = None,
+    partition_by: list[str] | None = None,
+) -> str | None:
     """Replace every row of ``name`` with the rows of ``df``, keeping the old rows on failure.
 
     A missing table is created from ``schema`` (else from ``df``) in format
-    ``fmt``. Returns the folder of the replaced rows, if there were any.
-    Partitioned tables are refused: Spark's dynamic partition overwrite
-    replaces their partitions safely.
+    ``fmt``, partitioned by ``partition_by``. Returns the folder of the replaced
+    rows, if there were any; they are the table's newest earlier version.
+    Tables whose partitions the catalog keeps are refused.
     """
-    is_new = not table_exists(spark, name)
-    if is_new:
-        create_table(spark, name, schema or df.schema, fmt)
-    about = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)} AS JSON").first()[0])
-    before = about["location"].rstrip("/")
-    # Folders of earlier replacements are siblings, not nested names.
-    folder = f"{before.split('__rows_')[0]}__rows_{uuid.uuid4().hex[:12]}"
-    files = HadoopFS(spark, folder)
+    if not table_exists(spark, name):
+        create_table(spark, name, schema or df.schema, fmt, partition_by)
+        try:
+            create_table_if_needed(spark, df, name, schema or df.schema)
+        except BaseException:
+            spark.sql(f"DROP TABLE {quoted(name)}")
+            raise
+        return None
+    about = describe(spark, name)
+    before, columns = about["location"].rstrip("/"), about.get("partition_columns") or []
+    if columns and versions.catalog_keeps_partitions(spark, name):
+        raise ValueError(f"the catalog keeps the partitions of partitioned table {name}; create it with create_table to replace its rows")
+    rows = _by_partition(_in_order_of(spark.table(name).schema, conform(df, schema), name), columns)
+    options = {k: v for k, v in about.get("storage_properties", {}).items() if k != "path"}
+    folder = versions.new_folder(spark, name, before)
     try:
-        if about.get("partition_columns"):
-            raise ValueError(f"table {name} is partitioned; replace its partitions with dynamic partition overwrite")
-        rows = _in_order_of(spark.table(name).schema, conform(df, schema), name)
-        options = {k: v for k, v in about.get("storage_properties", {}).items() if k != "path"}
-        rows.write.format(about["provider"]).options(**options).save(folder)
+        rows.write.format(about["provider"]).options(**options).partitionBy(*columns).save(folder)
+        versions.keep(spark, name, before)
     except BaseException:
-        files.delete_own(folder)
-        if is_new:
-            spark.sql(f"DROP TABLE {_quote(name)}")
+        HadoopFS(spark, folder).delete_own(folder)
         raise
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(name.replace("`", ""))
-    if is_new:
-        files.delete_own(before)  # the empty folder that came with the new table
-        return None
+    versions.point(spark, name, folder)
     LOG.info("replaced the rows of %s; the old ones are in %s", name, before)
     return before

@@ -1,56 +1,51 @@
 """A streaming source of the lines of files landing in a folder.
 
-Spark's file stream source skips names starting with ``_`` or ``.``, but in
-a landing folder such names still hold data. This source, built on
-PySpark's Python data source API, lists every file below the folder and
-emits ``file_path, line`` rows with the line rules of
-``quayside.sources.lines``.
+Ordinary files come through Spark's own text stream. It skips names starting
+with ``_`` or ``.``, which in a landing folder still hold data. A second source,
+built on PySpark's Python data source API, reads those alone. Both emit
+``file_path, line`` rows with the line rules of ``quayside.sources.lines``.
 
-Whenever the folder holds files that no manifest names yet, a new numbered
+Whenever the folder holds hidden files that no manifest names yet, a new numbered
 manifest lists them; offsets are manifest numbers. A file is therefore read
 once however old its modification time is, and a restarted query rereads
 exactly the files of an unfinished batch. Manifests lie in a shared folder that
 belongs to the query, by its checkpoint. Files must land whole (written
-elsewhere, then renamed in) and must not be changed afterwards. Each micro-batch is split into partitions of a few small files each,
-and a large uncompressed file into byte ranges, so large arrivals are read
-in parallel; a gzip file is read by one task, as in Spark's text source.
+elsewhere, then renamed in) and must not be changed afterwards. Small files are
+read a few per task, large ones in byte ranges.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from quayside.fs import FileEntry, pyarrow_uri
-from quayside.sources.lines import byte_ranges, iter_file_lines
+from quayside.fs import FileEntry, HadoopFS, pyarrow_uri
+from quayside.sources.lines import in_plain_sight, relative_path, byte_ranges, is_hidden, line_batches
 
-SOURCE_NAME = "landed_lines"
-_BATCH_ROWS = 8192
+SOURCE_NAME = "hidden_lines"
 
 
 class FileGroup(InputPartition):
-    """Byte ranges ``(uri, relative path, start, end)`` read by one task."""
+    """Byte ranges ``(relative path, start, end)`` read by one task."""
 
-    def __init__(self, ranges: list[tuple[str, str, int, int]]):
+    def __init__(self, ranges: list[tuple[str, int, int]]):
         self.ranges = ranges
 
 
-def _list(root: str) -> dict[str, int]:
-    """Size of every file below ``root`` by relative path."""
+def _hidden_files(root: str) -> dict[str, int]:
+    """Size of every hidden file below ``root`` by relative path."""
     import pyarrow.fs as pafs
 
     fs, base = pafs.FileSystem.from_uri(root)
     base = base.rstrip("/")
-    out = {}
-    for info in fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True)):
-        if info.type != pafs.FileType.File:
-            continue
-        out[info.path[len(base) + 1 :]] = info.size or 0
-    return out
+    infos = fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
+    files = {i.path[len(base) + 1 :]: i.size or 0 for i in infos if i.type == pafs.FileType.File}
+    return {path: size for path, size in files.items() if is_hidden(path)}
 
 
 class Manifests:
@@ -63,7 +58,6 @@ class Manifests:
         self.fs.create_dir(self.folder, recursive=True)
         infos = self.fs.get_file_info(pafs.FileSelector(self.folder))
         self.last = max((int(i.base_name[:-5]) for i in infos if i.base_name.endswith(".json")), default=0)
-        self.named = {rel for n in range(1, self.last + 1) for rel in self.read(n)}
 
     def read(self, number: int) -> dict[str, int]:
         with self.fs.open_input_stream(f"{self.folder}/{number}.json") as f:
@@ -76,18 +70,17 @@ class Manifests:
             f.write(json.dumps(files).encode())
         self.fs.move(part, f"{self.folder}/{number}.json")
         self.last = number
-        self.named.update(files)
 
 
-class LandedLinesReader(DataSourceStreamReader):
+class HiddenLinesReader(DataSourceStreamReader):
+    """Reads by manifest. Spark ships this object to every task, so it holds no list of files."""
+
     def __init__(self, options: dict):
-        root = options.get("path")
-        if not root:
-            raise ValueError("the landed_lines source needs a path option")
-        if not options.get("manifests"):
-            raise ValueError("the landed_lines source needs a manifests option: a shared folder of this query")
-        self.root = pyarrow_uri(root)
-        self.manifests = Manifests(pyarrow_uri(options["manifests"]))
+        for name in ("path", "manifests"):
+            if not options.get(name):
+                raise ValueError(f"the {SOURCE_NAME} source needs a {name} option")
+        self.root = pyarrow_uri(options["path"])
+        self.manifests = pyarrow_uri(options["manifests"])
         self.files_per_partition = int(options.get("filesPerPartition", "8"))
         self.split_bytes = int(options.get("splitBytes", str(128 << 20)))
 
@@ -95,40 +88,41 @@ class LandedLinesReader(DataSourceStreamReader):
         return {"manifest": 0}
 
     def latestOffset(self) -> dict:
-        new = {rel: size for rel, size in _list(self.root).items() if rel not in self.manifests.named}
+        manifests = Manifests(self.manifests)
+        new = _hidden_files(self.root)
+        for number in range(1, manifests.last + 1):
+            for path in manifests.read(number):
+                new.pop(path, None)
         if new:
-            self.manifests.add(new)
-        return {"manifest": self.manifests.last}
+            manifests.add(new)
+        return {"manifest": manifests.last}
 
     def partitions(self, start: dict, end: dict) -> list[FileGroup]:
-        chosen = {rel: size for n in range(start["manifest"] + 1, end["manifest"] + 1) for rel, size in self.manifests.read(n).items()}
+        manifests = Manifests(self.manifests)
+        chosen = {rel: size for n in range(start["manifest"] + 1, end["manifest"] + 1) for rel, size in manifests.read(n).items()}
         groups, small = [], []
         for rel, size in sorted(chosen.items()):
-            uri = f"{self.root.rstrip('/')}/{quote(rel)}"
-            ranges = byte_ranges(FileEntry(uri, rel, size, 0), self.split_bytes)
+            ranges = byte_ranges(FileEntry(rel, rel, size, 0), self.split_bytes)
             if len(ranges) == 1:
-                small.append((uri, rel, *ranges[0]))
+                small.append((rel, *ranges[0]))
             else:
-                groups.extend(FileGroup([(uri, rel, a, b)]) for a, b in ranges)
+                groups.extend(FileGroup([(rel, a, b)]) for a, b in ranges)
         step = self.files_per_partition
         groups.extend(FileGroup(small[i : i + step]) for i in range(0, len(small), step))
         return groups
 
-    def read(self, partition: FileGroup) -> Iterator[tuple]:
+    def read(self, partition: FileGroup) -> Iterator[pa.RecordBatch]:
         import pyarrow.fs as pafs
 
-        for uri, rel, start, end in partition.ranges:
-            fs, path = pafs.FileSystem.from_uri(uri)
-            gzipped = uri.endswith(".gz")
-            with (fs.open_input_stream(path, compression=None) if gzipped else fs.open_input_file(path)) as f:
-                for line in iter_file_lines(f, gzipped, start, None if gzipped else end):
-                    yield (rel, line)
+        store, base = pafs.FileSystem.from_uri(self.root)
+        for rel, start, end in partition.ranges:
+            yield from line_batches(store, f"{base.rstrip('/')}/{rel}", rel, start, end)
 
     def commit(self, end: dict) -> None:
         pass
 
 
-class LandedLinesSource(DataSource):
+class HiddenLinesSource(DataSource):
     @classmethod
     def name(cls) -> str:
         return SOURCE_NAME
@@ -136,25 +130,24 @@ class LandedLinesSource(DataSource):
     def schema(self) -> str:
         return "file_path string, line binary"
 
-    def streamReader(self, schema) -> LandedLinesReader:
-        return LandedLinesReader(self.options)
+    def streamReader(self, schema) -> HiddenLinesReader:
+        return HiddenLinesReader(self.options)
 
 
-def stream_landed_lines(spark: SparkSession, folder: str, manifests: str, files_per_partition: int = 8, split_bytes: int = 128 << 20):
+def stream_landed_lines(spark: SparkSession, folder: str, manifests: str, files_per_partition: int = 8, split_bytes: int = 128 << 20) -> DataFrame:
     """Streaming DataFrame of ``file_path, line`` for files landing in ``folder``.
 
     ``manifests`` is a shared folder outside ``folder`` that this query alone
-    uses; it must live as long as the query's checkpoint.
-
-    Files larger than ``split_bytes`` (and not gzip) are read as several
-    byte ranges in parallel; smaller ones are grouped a few per task.
+    uses; it must live as long as the query's checkpoint. ``files_per_partition``
+    and ``split_bytes`` set how hidden files are dealt to tasks; for others,
+    Spark's own settings count.
     """
-    spark.dataSource.register(LandedLinesSource)
-    return (
-        spark.readStream.format(SOURCE_NAME)
-        .option("path", folder)
-        .option("manifests", manifests)
-        .option("filesPerPartition", str(files_per_partition))
-        .option("splitBytes", str(split_bytes))
-        .load()
-    )
+    spark.dataSource.register(HiddenLinesSource)
+    files = HadoopFS(spark, folder)
+    files.mkdirs(folder)
+    root_q = files.qualify(folder).rstrip("/")
+    # By default files a week older than the newest one would be left out.
+    seen = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "36500d").text(root_q).where(in_plain_sight(spark, root_q))
+    ordinary = seen.select(relative_path(root_q).alias("file_path"), F.col("value").cast("binary").alias("line"))
+    options = {"path": root_q, "manifests": manifests, "filesPerPartition": str(files_per_partition), "splitBytes": str(split_bytes)}
+    return ordinary.unionByName(spark.readStream.format(SOURCE_NAME).options(**options).load())

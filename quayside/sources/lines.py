@@ -24,6 +24,7 @@ from __future__ import annotations
 import gzip
 import io
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,32 +77,23 @@ def stream_line_records(spark: SparkSession, folder: str, max_files_per_trigger:
     return reader.parquet(folder)
 
 
-def _reader_for(relative: str) -> str:
-    """Which reader takes a file: ``spark``, ``python`` or ``python-exclusive``.
+def is_hidden(relative: str) -> bool:
+    """Whether a file is left to Python tasks, by its path below the landing folder.
 
-    Spark's file index skips names starting with ``.`` or ending in
-    ``._COPYING_``, and names starting with ``_`` unless they hold ``=``
-    (partition folders) or, for folders, start with ``_metadata`` or
-    ``_common_metadata``. Files under such names go to Python. Names where
-    Spark's choice depends on those exceptions go to Python too, and are
-    then excluded from the Spark scan so no line is read twice.
+    Spark's file index skips names that start with ``.`` or end in
+    ``._COPYING_``, and most names that start with ``_``. It takes some of the
+    latter, so the Spark scan leaves out all of them (``in_plain_sight``).
     """
-    parts = relative.split("/")
-    unsure = False
-    for i, name in enumerate(parts):
-        leaf = i == len(parts) - 1
-        if name.startswith(".") or name.endswith("._COPYING_"):
-            return "python"
-        if name.startswith("_"):
-            kept_folder = not leaf and (name.startswith("_metadata") or name.startswith("_common_metadata"))
-            if "=" in name or kept_folder:
-                unsure = True
-            else:
-                return "python"
-    return "python-exclusive" if unsure else "spark"
-
-
-def _relative_path(root_q: str) -> Column:
+    return any(name.startswith(("_", ".")) or name.endswith("._COPYING_") for name in relative.split("/"))
+
+
+def in_plain_sight(spark: SparkSession, root_q: str) -> Column:
+    """Whether no name below the landing folder on a row's path starts with ``_``."""
+    root_uri = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root_q).toUri().toString().rstrip("/")
+    return ~F.substring(F.col("_metadata.file_path"), len(root_uri) + 1, 1 << 30).contains("/_")
+
+
+def relative_path(root_q: str) -> Column:
     # _metadata.file_path is a URI: percent-decode it ('+' is literal there,
     # so protect it from url_decode) and cut the root folder off. Most paths
     # hold no escapes, so the decoding is skipped for them.
@@ -150,28 +142,25 @@ def iter_file_lines(stream, gzipped: bool, start: int = 0, end: int | None = Non
         yield data
 
 
-def _read_files_with_python(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    import pyarrow.fs as pafs
+def line_batches(store, path: str, relative: str, start: int, end: int) -> Iterator[pa.RecordBatch]:
+    """``file_path`` and ``line`` of the lines in one byte range of a file."""
+    gzipped = relative.endswith(".gz")
+    with (store.open_input_stream(path, compression=None) if gzipped else store.open_input_file(path)) as f:
+        lines = iter_file_lines(f, gzipped, start, None if gzipped else end)
+        while some := list(islice(lines, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array([relative] * len(some), pa.string()), pa.array(some, pa.binary())], names=["file_path", "line"])
 
-    def flush(paths, lines):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(lines, pa.binary())], names=["file_path", "line"]
-        )
 
-    for batch in batches:
-        for uri, rel, start, end in zip(*(batch.column(c).to_pylist() for c in ("uri", "file_path", "start", "end"))):
-            fs, path = pafs.FileSystem.from_uri(uri)
-            gzipped = uri.endswith(".gz")
-            paths, lines = [], []
-            with (fs.open_input_stream(path, compression=None) if gzipped else fs.open_input_file(path)) as f:
-                for line in iter_file_lines(f, gzipped, start, None if gzipped else end):
-                    paths.append(rel)
-                    lines.append(line)
-                    if len(lines) >= _BATCH_ROWS:
-                        yield flush(paths, lines)
-                        paths, lines = [], []
-            if lines:
-                yield flush(paths, lines)
+def _read_files_with_python(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.fs as pafs
+
+        store, base = pafs.FileSystem.from_uri(root)
+        for batch in batches:
+            for path, start, end in zip(*(batch.column(c).to_pylist() for c in ("path", "start", "end"))):
+                yield from line_batches(store, f"{base.rstrip('/')}/{path}", path, start, end)
+
+    return run
 
 
 def byte_ranges(entry: FileEntry, split_bytes: int) -> list[tuple[int, int]]:
@@ -191,8 +180,39 @@ def _split_bytes(spark: SparkSession) -> int:
     return int(value)
 
 
-def _file_uri(entry: FileEntry) -> str:
-    return pyarrow_uri(entry.path)
+def _listing(root: str, recursive: bool, split_bytes: int = 0):
+    """A task that lists folders: their folders and hidden files, or all hidden files below as byte ranges."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.fs as pafs
+
+        store, base = pafs.FileSystem.from_uri(root)
+        base = base.rstrip("/")
+        for batch in batches:
+            for path, size in zip(batch.column("path").to_pylist(), batch.column("size").to_pylist()):
+                if size is not None:
+                    found = [(path, size)]
+                else:
+                    infos = store.get_file_info(pafs.FileSelector(f"{base}/{path}".rstrip("/"), recursive=recursive))
+                    found = [(i.path[len(base) + 1 :], i.size if i.type == pafs.FileType.File else None) for i in infos]
+                    found = [(p, n) for p, n in found if (not recursive if n is None else is_hidden(p))]
+                ranges = [(p, n, a, b) for p, n in found for a, b in (byte_ranges(FileEntry(p, p, n, 0), split_bytes) if recursive else [(None, None)])]
+                columns = list(zip(*ranges)) or [[]] * 4
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), *[pa.int64()] * 3))], names=["path", "size", "start", "end"])
+
+    return run
+
+
+def hidden_ranges(spark: SparkSession, root_q: str) -> DataFrame:
+    """``path``, ``size``, ``start`` and ``end`` of the byte ranges of all hidden files below a folder.
+
+    One task lists the folder, others the folders in it with all that lies
+    below, so the driver holds no list of files.
+    """
+    uri, schema = pyarrow_uri(root_q), "path string, size long, start long, end long"
+    tasks = spark.sparkContext.defaultParallelism
+    top = spark.createDataFrame([("", None)], "path string, size long").coalesce(1).mapInArrow(_listing(uri, False), schema)
+    return top.select("path", "size").repartition(tasks).mapInArrow(_listing(uri, True, _split_bytes(spark)), schema)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,32 +220,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file_path`` is relative to ``folder``; ``line`` holds the line's bytes
     without its ending. Ordinary files go through Spark's splittable text
-    source, which lists the folder in parallel. The files its index skips
-    are found from one listing on the driver (metadata only) and are read
-    by Python tasks.
+    source, which lists the folder in parallel. The files its index skips are
+    found and read by Python tasks.
     """
     hfs = HadoopFS(spark, folder)
-    root_q = hfs.qualify(folder).rstrip("/")
-    entries = hfs.list_files(folder)
-    readers = {e.relative: _reader_for(e.relative) for e in entries}
-    hidden = [e for e in entries if readers[e.relative] != "spark"]
-    exclusive = [e.relative for e in entries if readers[e.relative] == "python-exclusive"]
-    parts = []
-    if len(hidden) < len(entries):
-        scan = spark.read.option("recursiveFileLookup", "true").text(root_q)
-        lines = scan.select(_relative_path(root_q).alias("file_path"), F.col("value").cast("binary").alias("line"))
-        if exclusive:
-            lines = lines.filter(~F.col("file_path").isin(exclusive))
-        parts.append(lines)
-    if hidden:
-        split_bytes = _split_bytes(spark)
-        ranges = [(_file_uri(e), e.relative, a, b) for e in hidden for a, b in byte_ranges(e, split_bytes)]
-        listing = spark.createDataFrame(ranges, "uri string, file_path string, start long, end long")
-        n = min(len(ranges), spark.sparkContext.defaultParallelism)
-        parts.append(listing.repartition(n).mapInArrow(_read_files_with_python, LINES_SCHEMA))
-    if not parts:
+    if not hfs.exists(folder):
         return spark.createDataFrame([], LINES_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    root_q = hfs.qualify(folder).rstrip("/")
+    scan = spark.read.option("recursiveFileLookup", "true").text(root_q).where(in_plain_sight(spark, root_q))
+    lines = scan.select(relative_path(root_q).alias("file_path"), F.col("value").cast("binary").alias("line"))
+    # As many tasks as the shuffle gives; Spark joins small ones.
+    hidden = hidden_ranges(spark, root_q).repartition("path", "start")
+    return lines.unionByName(hidden.mapInArrow(_read_files_with_python(pyarrow_uri(root_q)), LINES_SCHEMA))
