@@ -24,12 +24,13 @@ input a second time rather than caching it.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.fs import HadoopFS
 from quayside.functions.digests import hex_digest
 from quayside.operators.delimited import (
     BAD_INTEGER,
@@ -42,7 +43,7 @@ from quayside.operators.delimited import (
 )
 from quayside.operators.observe import count_by, log_each_line
 from quayside.session import unique_name
-from quayside.sinks.tables import append_table, replace_table
+from quayside.sinks.tables import append_table, replace_table, written_aside
 from quayside.sources.landing import landing_table
 from quayside.sources.lines import as_line_records, read_lines
 
@@ -166,20 +167,25 @@ def load_lines(
     records = as_line_records(lines)
     if log_lines:
         records = log_each_line(records)
-    classified = classify_lines(records, layout)
+    # The layout may have any column names, also those of the line and its status.
+    fields = T.StructType([T.StructField(f"__field{i}", f.dataType) for i, f in enumerate(layout.schema)])
+    classified = classify_lines(records, replace(layout, schema=fields))
     observation = Observation(f"load-{target}")
     observed = classified.observe(observation, *_metrics())
     if on_error == "fail":
         kept = fail_on_rejects(observed.filter(F.col("status") != HEADER))
     else:
         kept = observed.filter(F.col("status") == OK)
-    accepted = kept.select(*layout.names)
+    accepted = kept.select(*fields.names).toDF(*layout.names)
     schema = layout.schema
     if transform_accepted is not None:
         accepted = transform_accepted(accepted)
         schema = out_schema or accepted.schema
     report = LoadReport(target=target, quarantine=None, counts={})
-    # The target is published last, so a failure before leaves its rows alone.
+    # A failure leaves the rows of both tables alone. So a replaced target comes
+    # last. Appended rejects wait until the target has its rows, or a retry would
+    # repeat them.
+    aside = None
     if on_error == "reject":
         quarantine = quarantine or f"{target}_quarantine"
         counted, quarantine_obs = count_by(classified, f"quarantine-{target}", "status", REJECT_REASONS)
@@ -189,10 +195,16 @@ def load_lines(
         if transform_accepted is not None:
             # Rejected lines may hold the very values the transform protects.
             rejects = rejects.withColumn("value", hex_digest(F.col("value"), 64))
-        _write(spark, rejects, quarantine, QUARANTINE_SCHEMA, "replace" if mode == "replace" else "append", fmt)
+        if mode == "append":
+            rejects, aside = written_aside(rejects, "rejects")
+        else:
+            _write(spark, rejects, quarantine, QUARANTINE_SCHEMA, mode, fmt)
         report.quarantine = quarantine
         report.counts["quarantined"] = sum(quarantine_obs.get[r] for r in REJECT_REASONS)
     _write(spark, accepted, target, schema, mode, fmt)
+    if aside:
+        _write(spark, rejects, quarantine, QUARANTINE_SCHEMA, mode, fmt)
+        HadoopFS(spark, aside).delete_own(aside)
     counts = dict(observation.get)
     LOG.info("loaded %s: %s", target, counts)
     report.counts = counts | report.counts
@@ -243,7 +255,7 @@ def classify_contact_file_lines(lines: DataFrame) -> DataFrame:
     Lines outside both variant folders are classified without a header rule
     under variant A's columns.
     """
-    records = lines.select("file_path", "line_no", "value")
+    records = lines.select(*[c for c in ("file_path", "line_no", "value", "landed_at") if c in lines.columns])
     a = CONTACTS_A
     b = CONTACTS_B
     in_b = F.col("file_path").startswith(CONTACT_FOLDERS["b"])
@@ -253,14 +265,14 @@ def classify_contact_file_lines(lines: DataFrame) -> DataFrame:
     return classified.withColumn("status", F.when(header_hit, F.lit(HEADER)).otherwise(F.col("status")))
 
 
-def contact_load_audit_of(lines: DataFrame) -> DataFrame:
-    """Per file: lines read, header lines, accepted and rejected by reason.
+def contact_load_audit_of(lines: DataFrame, by: tuple[str, ...] = ("file_path",)) -> DataFrame:
+    """Per file (or other ``by`` columns): lines read, header lines, accepted and rejected by reason.
 
     Aggregated with partial (map-side) aggregation, so a file holding a
     large share of all lines adds no skew: each task ships one row per file.
     """
     s = F.col("status")
-    return classify_contact_file_lines(lines).groupBy("file_path").agg(
+    return classify_contact_file_lines(lines).groupBy(*by).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(s == HEADER, 1)).alias("headers"),
         F.count(F.when(s == OK, 1)).alias("accepted"),
@@ -305,6 +317,11 @@ def contact_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contact_load_audit_of(landing_table(spark, tables_dir, "contact_lines"))
 
 
+def contact_load_audit_by_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same for each landing of a file, so files that land twice are counted per landing."""
+    return contact_load_audit_of(landing_table(spark, tables_dir, "contact_lines"), ("file_path", "landed_at"))
+
+
 def drop_contact_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All captured contact lines except those containing the variant A header."""
     from quayside.operators.delimited import drop_header_lines
@@ -472,7 +489,7 @@ FROM (SELECT file_path, line_no, ({split})[3] AS phone_text FROM contact_lines
 CONTACT_PHONE_TYPES_SQL = _phone_types_sql()
 
 
-def _audit_sql() -> str:
+def _audit_sql(by: str = "file_path") -> str:
     from quayside.functions.fields import SPLIT_FIELDS_DUCKDB
     from quayside.functions.integers import PARSE_LONG_DUCKDB
 
@@ -480,24 +497,25 @@ def _audit_sql() -> str:
     phone = PARSE_LONG_DUCKDB.format(t="f[3]")
     return f"""
 WITH c AS (
-    SELECT file_path,
+    SELECT {by},
            CASE WHEN starts_with(file_path, 'landing/contacts/a/') AND contains(value, '{CONTACTS_A.header}') THEN 'header'
                 WHEN starts_with(file_path, 'landing/contacts/b/') AND contains(value, '{CONTACTS_B.header}') THEN 'header'
                 WHEN len(f) > 6 THEN 'too_many_fields'
                 WHEN f[3] IS NOT NULL AND {phone} IS NULL THEN 'bad_integer'
                 ELSE 'ok' END AS status
-    FROM (SELECT file_path, value, {split} AS f FROM contact_lines)
+    FROM (SELECT *, {split} AS f FROM contact_lines)
 )
-SELECT file_path, count(*) AS lines,
+SELECT {by}, count(*) AS lines,
        count(*) FILTER (WHERE status = 'header') AS headers,
        count(*) FILTER (WHERE status = 'ok') AS accepted,
        count(*) FILTER (WHERE status = 'too_many_fields') AS too_many_fields,
        count(*) FILTER (WHERE status = 'bad_integer') AS bad_integer
-FROM c GROUP BY file_path
+FROM c GROUP BY {by}
 """
 
 
 CONTACT_LOAD_AUDIT_SQL = _audit_sql()
+CONTACT_AUDIT_BY_LANDING_SQL = _audit_sql("file_path, landed_at")
 
 CONTACT_LINE_DIGESTS_SQL = """
 SELECT file_path, line_no, regexp_replace(sha256(value), '^0{1,32}', '') AS digest FROM contact_lines

@@ -158,6 +158,15 @@ def export_encrypted_contacts(spark: SparkSession, tables_dir: str, dest: str |
     return read_json_export(spark, dest, ENCRYPTED_CONTACT_SCHEMA)
 
 
+def export_encrypted_contacts_csv(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Encrypted contacts exported as CSV files with base64 ciphertext, for readers without JSON; read back."""
+    dest = dest or new_work_dir(spark, "contacts-encrypted-csv")
+    encrypted = encrypt_columns(contact_book(spark, tables_dir), ["second_name", "number"], _current_key(spark, tables_dir))
+    as_text = encrypted.withColumns({c: F.base64(c) for c in ("second_name_enc", "number_enc")})
+    write_csv(as_text, dest)
+    return read_csv_export(spark, dest, as_text.schema)
+
+
 # DuckDB statements of what the digest queries return.
 NAME_DIGESTS_SQL = """
 SELECT unhex(sha256(first_name)) AS first_name_sha, unhex(sha256(second_name)) AS second_name_sha, number

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.fs import HadoopFS
 from quayside.functions.dates import with_lenient_date
 from quayside.functions.digests import hex_digest
 from quayside.functions.fields import field as field_at
@@ -29,7 +30,7 @@ from quayside.operators.delimited import TOO_FEW_FIELDS, TOO_MANY_FIELDS
 from quayside.operators.observe import count_by, filter_derived
 from quayside.session import new_work_dir, unique_name
 from quayside.sinks.files import write_lines
-from quayside.sinks.tables import replace_table
+from quayside.sinks.tables import replace_table, written_aside
 from quayside.sources.landing import landing_table
 from quayside.sources.lines import as_line_records, read_lines
 
@@ -83,6 +84,57 @@ def rewrite_dates(lines: DataFrame, as_of=None, position: int = DATE_POSITION, v
     )
 
 
+def rewrite_date_fields(lines: DataFrame, positions: list[int], as_of=None) -> DataFrame:
+    """Input columns plus ``n_fields``, ``n_rewritten`` and ``new_value``, with the date at each of ``positions`` in ISO form.
+
+    A field that isn't a date stays as it is, and a position beyond the line's
+    end is passed over; a line with none of them has a NULL ``new_value``.
+    """
+    chosen = sorted(set(positions))
+    if not chosen or chosen[0] < 0:
+        raise ValueError("name one field position or more, counted from 0")
+    staged = lines.withColumn("__fields", split_fields(F.col("value"))).withColumn("n_fields", F.size("__fields"))
+    for p in chosen:
+        staged = with_lenient_date(staged.withColumn("__text", field_at(F.col("__fields"), p)), "__text", f"__date{p}", as_of).drop("__text")
+    fields = F.col("__fields")
+    parts, after = [], 0
+    for p in chosen:  # the fields between the chosen ones stay in one piece
+        iso = F.coalesce(F.date_format(f"__date{p}", "yyyy-MM-dd"), field_at(fields, p))
+        parts += [F.slice(fields, after + 1, p - after), F.when(F.col("n_fields") > p, F.array(iso)).otherwise(F.array().cast("array<string>"))]
+        after = p + 1
+    whole = F.concat(*parts, F.slice(fields, after + 1, F.greatest(F.col("n_fields"), F.lit(1))))
+    rewritten = sum((F.col(f"__date{p}").isNotNull().cast("int") for p in chosen), F.lit(0))
+    new_value = F.when(F.col("n_fields") > chosen[0], join_fields(whole))
+    return staged.select(*lines.columns, "n_fields", rewritten.alias("n_rewritten"), new_value.alias("new_value"))
+
+
+def normalize_date_fields(
+    spark: SparkSession, lines: DataFrame, dest: str, positions: list[int], *, as_of=None, quarantine: str | None = None, mode: str = "append"
+) -> RewriteReport:
+    """Write the lines with the dates at all ``positions`` in ISO form to the text folder ``dest``.
+
+    For lines whose date may stand in one field or another, as when a quoted
+    amount holds a comma. Lines with none of the fields go to ``quarantine`` (a
+    Parquet folder, default ``<dest>_quarantine``).
+    """
+    rewritten = rewrite_date_fields(as_line_records(lines), positions, as_of)
+    first = min(positions)
+    quarantine = quarantine or f"{dest.rstrip('/')}_quarantine"
+    short = filter_derived(rewritten, F.col("n_fields") <= first, "short-lines")
+    short, aside = written_aside(short.select("file_path", "line_no", "value", F.lit(TOO_FEW_FIELDS).alias("reason")), "rejects")
+    observation = Observation(f"normalize-date-fields-{dest}")
+    observed = rewritten.observe(
+        observation,
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("n_rewritten") > 0, 1)).alias(REWRITTEN),
+        F.count(F.when(F.col("n_fields") <= first, 1)).alias(TOO_FEW_FIELDS),
+    )
+    write_lines(observed.filter(F.col("n_fields") > first), dest, value_col="new_value", mode=mode)
+    short.write.mode(mode).parquet(quarantine)
+    HadoopFS(spark, aside).delete_own(aside)
+    return RewriteReport(destination=dest, quarantine=quarantine, counts=dict(observation.get))
+
+
 def normalize_dates(
     spark: SparkSession,
     lines: DataFrame,
@@ -125,8 +177,11 @@ def normalize_dates(
     if on_error == "reject":
         quarantine = quarantine or f"{dest.rstrip('/')}_quarantine"
         counted, _ = count_by(rewritten, f"quarantine-{dest}", "outcome", (TOO_FEW_FIELDS,))
-        quarantined_lines(counted, position).write.mode(mode).parquet(quarantine)
+        short, aside = written_aside(quarantined_lines(counted, position), "rejects")
     write_lines(kept, dest, value_col="new_value", mode=mode)
+    if on_error == "reject":  # last, so that the retry of a failed run doesn't repeat them
+        short.write.mode(mode).parquet(quarantine)
+        HadoopFS(spark, aside).delete_own(aside)
     report = RewriteReport(destination=dest, quarantine=quarantine if on_error == "reject" else None, counts=dict(observation.get))
     LOG.info("normalised dates into %s: %s", dest, report.counts)
     return report
@@ -268,6 +323,15 @@ def normalize_transaction_dates(spark: SparkSession, tables_dir: str, dest: str
     return spark.read.text(dest)
 
 
+def normalize_chosen_date_fields(
+    spark: SparkSession, tables_dir: str, dest: str | None = None, positions: tuple[int, ...] = (DATE_POSITION, DATE_POSITION + 1), as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Writes the lines with dates rewritten at either place a transaction's date can stand; returns them read back."""
+    dest = dest or new_work_dir(spark, "txn-date-fields")
+    normalize_date_fields(spark, txn_lines(spark, tables_dir), dest, list(positions), as_of=as_of)
+    return spark.read.text(dest)
+
+
 def normalize_transaction_quarantine(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Lines the date rewrite rejects (fewer than four fields), with the reason."""
     return quarantined_lines(rewrite_dates(txn_lines(spark, tables_dir).select("file_path", "line_no", "value"), as_of))
@@ -440,3 +504,16 @@ FROM l GROUP BY file_path"""
 
 LATE_TRANSACTION_LINES_SQL = _late_sql()
 
+
+
+def _chosen_fields_sql() -> str:
+    from quayside.functions.dates import lenient_dmy_date_duckdb
+    from quayside.functions.fields import SPLIT_FIELDS_DUCKDB
+
+    iso = [f"coalesce(strftime({lenient_dmy_date_duckdb(f'f[{i}]', DEFAULT_AS_OF)}, '%Y-%m-%d'), f[{i}])" for i in (4, 5)]
+    return f"""
+SELECT array_to_string(list_concat(f[1:3], [{iso[0]}], CASE WHEN len(f) > 4 THEN [{iso[1]}] ELSE [] END, f[6:]), ',') AS value
+FROM (SELECT {SPLIT_FIELDS_DUCKDB.format(v="value")} AS f FROM txn_lines) WHERE len(f) >= 4"""
+
+
+CHOSEN_DATE_FIELDS_SQL = _chosen_fields_sql()

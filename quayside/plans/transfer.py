@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quayside.session import new_work_dir
 from quayside.sinks.files import (
     CSV_DIALECT,
+    csv_values,
     read_csv_export,
     read_json_export,
     write_csv,
@@ -58,6 +59,7 @@ def export_table_shards(df: DataFrame, dest: str, stem: str, suffix: str | None
     if fmt not in ("csv", "json"):
         raise ValueError("fmt must be 'csv' or 'json'")
     options = CSV_DIALECT if fmt == "csv" else {"ignoreNullFields": "false"}
+    df = csv_values(df) if fmt == "csv" else df
     return write_named_shards(df, dest, stem, f".{fmt}" if suffix is None else suffix, fmt=fmt, options=options, num_shards=num_shards)
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,11 +41,25 @@ CSV_DIALECT = {
 # Spark's reader would turn both an unquoted empty field and a quoted one
 # into NULL when nullValue is empty. Quoted empty fields are therefore read
 # as U+FFFF, a Unicode noncharacter reserved for such internal use, and
-# mapped back to the empty string.
+# mapped back to the empty string. Values that consist of that character alone
+# are written with one more of it.
 _EMPTY_SENTINEL = "\uffff"
 _CSV_READ_OPTIONS = {**CSV_DIALECT, "emptyValue": _EMPTY_SENTINEL, "multiLine": "true", "mode": "FAILFAST"}
 
 
+_BOM = "\ufeff"
+
+
+def _keep_first_mark(value: Column, max_records_per_file: int | None = None) -> Column:
+    """``value`` with a leading byte-order mark doubled where the row comes first in its file.
+
+    Readers drop such a mark at the start of a file, so one of the two stays.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    first = row % max_records_per_file == 0 if max_records_per_file else row == 0
+    return F.when(first & value.startswith(_BOM), F.concat(F.lit(_BOM), value)).otherwise(value)
+
+
 def write_lines(
     df: DataFrame,
     dest: str,
@@ -59,7 +73,8 @@ def write_lines(
     NULL values become blank lines. Bytes are written as they are. One file
     is written per task (input split), capped at ``max_records_per_file``.
     """
-    writer = df.select(F.coalesce(F.col(value_col).cast("string"), F.lit("")).alias("value")).write.mode(mode)
+    lines = df.select(F.coalesce(F.col(value_col).cast("string"), F.lit("")).alias("value"))
+    writer = lines.select(_keep_first_mark(F.col("value"), max_records_per_file).alias("value")).write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)
     if max_records_per_file:
@@ -67,6 +82,16 @@ def write_lines(
     writer.text(dest)
 
 
+def _only_sentinels(value: Column) -> Column:
+    return value.startswith(_EMPTY_SENTINEL) & (F.rtrim(value, F.lit(_EMPTY_SENTINEL)) == "")
+
+
+def csv_values(df: DataFrame) -> DataFrame:
+    """``df`` as ``write_csv`` writes it, so that ``read_csv_export`` gives every text back."""
+    longer = lambda c: F.when(_only_sentinels(F.col(f"`{c}`")), F.concat(F.col(f"`{c}`"), F.lit(_EMPTY_SENTINEL))).otherwise(F.col(f"`{c}`")).alias(c)
+    return df.select(*[longer(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema])
+
+
 def write_csv(df: DataFrame, dest: str, mode: str = "append", max_records_per_file: int | None = None) -> None:
     """Write ``df`` as CSV files in ``CSV_DIALECT``.
 
@@ -77,7 +102,7 @@ def write_csv(df: DataFrame, dest: str, mode: str = "append", max_records_per_fi
         only = df.schema[0]
         refused = F.raise_error(F.lit(f"CSV can't hold a NULL of the only column, {only.name}")).cast(only.dataType)
         df = df.select(F.coalesce(F.col(f"`{only.name}`"), refused).alias(only.name))
-    writer = df.write.mode(mode).options(**CSV_DIALECT)
+    writer = csv_values(df).write.mode(mode).options(**CSV_DIALECT)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.csv(dest)
@@ -92,7 +117,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, with_f
     return raw.select(
         *([F.col("_metadata.file_name").alias("file_name")] if with_file_name else []),
         *[
-            F.when(F.col(f.name) == F.lit(_EMPTY_SENTINEL), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            F.when(_only_sentinels(F.col(f.name)), F.substring(F.col(f.name), 2, 1 << 30)).otherwise(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, T.StringType)
             else F.col(f.name)
             for f in schema.fields
@@ -141,6 +166,8 @@ def write_named_shards(
     staging = f"{dest.rstrip('/')}/_shards-{uuid.uuid4().hex[:12]}"
     if num_shards:
         df = df.repartition(num_shards)
+    if fmt == "text":
+        df = df.select(_keep_first_mark(F.col(df.columns[0])).alias(df.columns[0]))
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     try:
         writer.save(staging)

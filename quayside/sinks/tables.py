@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.fs import HadoopFS
+from quayside.session import new_work_dir
 from quayside.sinks import versions
 from quayside.sinks.versions import describe, quoted
 
@@ -160,3 +161,14 @@ def replace_table(
     versions.point(spark, name, folder)
     LOG.info("replaced the rows of %s; the old ones are in %s", name, before)
     return before
+
+
+def written_aside(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``df`` after writing it to a fresh shared folder, and that folder.
+
+    For rows that are published after others: if those fail, nothing of these is
+    seen, and publishing them is a mere copy.
+    """
+    folder = new_work_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), folder

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.plans import contacts, landing, protect, tables, transactions, transfer
+from quayside.plans import contact_book, contacts, delimited, landing, monthly, protect, tables, transactions, transfer
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -45,6 +45,13 @@ CASES = [
     (tables.log_contact_lines, tables.CONTACT_LINES_ROWS_SQL),
     (landing.repeated_landings, landing.REPEATED_LANDINGS_SQL),
     (transactions.late_transaction_lines, transactions.LATE_TRANSACTION_LINES_SQL),
+    (transactions.normalize_chosen_date_fields, transactions.CHOSEN_DATE_FIELDS_SQL),
+    (contacts.contact_load_audit_by_landing, contacts.CONTACT_AUDIT_BY_LANDING_SQL),
+    (contact_book.reconcile_contact_table, contact_book.CONTACT_DIFFERENCES_SQL),
+    (contact_book.contact_history, contact_book.CONTACT_HISTORY_SQL),
+    (delimited.load_delimited_table, delimited.LOADED_LINES_SQL),
+    (monthly.publish_transactions_by_month, monthly.TRANSACTIONS_BY_MONTH_SQL),
+    (monthly.summarize_customer_spend, monthly.CUSTOMER_SPEND_SQL),
 ]
 
 
