@@ -43,7 +43,7 @@ from quayside.operators.delimited import (
 )
 from quayside.operators.observe import count_by, log_each_line
 from quayside.session import unique_name
-from quayside.sinks.tables import append_table, replace_table, written_aside
+from quayside.sinks.tables import append_table, ready_to_append, replace_table, written_aside
 from quayside.sources.landing import landing_table
 from quayside.sources.lines import as_line_records, read_lines
 
@@ -183,8 +183,8 @@ def load_lines(
         schema = out_schema or accepted.schema
     report = LoadReport(target=target, quarantine=None, counts={})
     # A failure leaves the rows of both tables alone. So a replaced target comes
-    # last. Appended rejects wait until the target has its rows, or a retry would
-    # repeat them.
+    # last. For appends, both tables are seen to first and the rejects computed;
+    # they are added after the target's rows, or a retry would repeat them.
     aside = None
     if on_error == "reject":
         quarantine = quarantine or f"{target}_quarantine"
@@ -196,6 +196,8 @@ def load_lines(
             # Rejected lines may hold the very values the transform protects.
             rejects = rejects.withColumn("value", hex_digest(F.col("value"), 64))
         if mode == "append":
+            ready_to_append(spark, target, schema, fmt)
+            ready_to_append(spark, quarantine, QUARANTINE_SCHEMA, fmt)
             rejects, aside = written_aside(rejects, "rejects")
         else:
             _write(spark, rejects, quarantine, QUARANTINE_SCHEMA, mode, fmt)

@@ -46,10 +46,14 @@ def conform(df: DataFrame, schema: T.StructType | None) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _same_columns(rows: list[str], held: list[str], name: str) -> None:
+    if sorted(map(str.lower, rows)) != sorted(map(str.lower, held)):
+        raise ValueError(f"the rows have columns {rows}, table {name} has {held}")
+
+
 def _in_order_of(held: T.StructType, rows: DataFrame, name: str) -> DataFrame:
     """``rows`` as table ``name`` holds them; its columns must be the same."""
-    if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, held.fieldNames())):
-        raise ValueError(f"the rows have columns {rows.columns}, table {name} has {held.fieldNames()}")
+    _same_columns(rows.columns, held.fieldNames(), name)
     return conform(rows, held)
 
 
@@ -101,6 +105,14 @@ def create_table_if_needed(spark: SparkSession, df: DataFrame, name: str, schema
     _by_partition(rows, describe(spark, name).get("partition_columns")).write.insertInto(quoted(name))
 
 
+def ready_to_append(spark: SparkSession, name: str, schema: T.StructType, fmt: str | None = None) -> None:
+    """Create ``name`` if missing, or fail if it can't take rows of ``schema``: before anything is written elsewhere."""
+    if table_exists(spark, name):
+        _same_columns(schema.fieldNames(), spark.table(name).columns, name)
+    else:
+        create_table(spark, name, schema, fmt)
+
+
 def append_table(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType | None = None, fmt: str | None = None) -> None:
     """Add the rows of ``df`` to ``name`` without deduplicating them."""
     if schema is None:

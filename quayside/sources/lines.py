@@ -229,6 +229,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     root_q = hfs.qualify(folder).rstrip("/")
     scan = spark.read.option("recursiveFileLookup", "true").text(root_q).where(in_plain_sight(spark, root_q))
     lines = scan.select(relative_path(root_q).alias("file_path"), F.col("value").cast("binary").alias("line"))
-    # As many tasks as the shuffle gives; Spark joins small ones.
-    hidden = hidden_ranges(spark, root_q).repartition("path", "start")
-    return lines.unionByName(hidden.mapInArrow(_read_files_with_python(pyarrow_uri(root_q)), LINES_SCHEMA))
+    hidden = hidden_ranges(spark, root_q)
+    if hidden.isEmpty():
+        return lines
+    return lines.unionByName(hidden.repartition("path", "start").mapInArrow(_read_files_with_python(pyarrow_uri(root_q)), LINES_SCHEMA))
