@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import textwrap
 from collections import Counter
 
@@ -246,3 +247,28 @@ def test_licence_notices_within_other_text(spark):
     assert {r.doc_id for r in got if r.doc_id in [m.licence for m in r.matches if m.similarity == 1]} == set(texts)
     assert {r.licence for r in got if not r.doc_id} == {None}
     assert all(len({m.licence for m in r.matches}) == len(r.matches) for r in got)
+
+
+def test_licences_keep_their_own_names(spark):
+    """Every notice under its own licence's name, wrapped and within other text; a plain Dice comparison agrees."""
+    code = "\n".join(f"value_{i} = compute({i})" for i in range(60))
+    notices = licences.NOTICES
+    texts = {name: "\n".join(f" * {line}" for line in textwrap.wrap(notice, 60)) + "\n" + code for name, notice in notices.items()}
+    got = {r.doc_id: r for r in licences.scan_licences(spark.createDataFrame([*texts.items()], "doc_id string, text string")).collect()}
+    licence = lambda name: name.split(" (")[0]
+    assert {name: licence(r.licence) for name, r in got.items()} == {name: licence(name) for name in notices}
+    assert {name for name, r in got.items() if {licence(m.licence) for m in r.matches} != {licence(name)}} == set()
+
+    def pairs(text: str) -> set[tuple]:
+        words = re.sub(r"[\W_]+", " ", text.lower()).split()
+        return set(zip(words, words[1:]))
+
+    dice = lambda a, b: 2 * len(a & b) / (len(a) + len(b))
+    for name, notice in notices.items():
+        assert licence(name) in {licence(n) for n in notices if dice(pairs(notices[n]), pairs(notice)) == 1}
+
+
+def test_unknown_versions_are_no_match(spark):
+    texts = ["This work is licensed under the GNU General Public License, version 9.", "Licensed under CC BY-NC 2.0.", "Licensed under the Apache License, Version 1.1."]
+    got = licences.scan_licences(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.licence for r in got} == {None}
