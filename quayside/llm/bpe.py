@@ -7,7 +7,7 @@ bytes. A segment tree over the ranks of adjacent pairs holds the next merge at
 its root, so a piece of any length costs a logarithmic update per merge.
 
 Cases: a null text counts as empty and gives no ids. The vocabulary's special
-tokens are recognised where they stand in a text. Repeated documents are
+tokens are recognised where they stand in a text, unless ``control`` is off. Repeated documents are
 encoded alike. An empty table gives an empty result. Columns other than the
 key and the text are not read.
 """
@@ -33,7 +33,7 @@ from quayside.llm.stages import table
 FAN = 32
 NO_PAIR = 1 << 60
 #: Characters with the Unicode property White_Space.
-SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
 
 
@@ -89,7 +89,7 @@ class Recent(dict):
 class WordBpe:
     """Encoder and decoder for the text of one vocabulary file."""
 
-    def __init__(self, definition: str, cached_words: int = 120_000):
+    def __init__(self, definition: str, control: bool = True, cached_words: int = 120_000):
         spec = json.loads(definition)
         vocabulary, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -99,7 +99,7 @@ class WordBpe:
         self.last = [vocabulary[c + end] for c in characters]
         # A merge is its rank with the new token in the low half, so that one comparison orders merges.
         self.merges = {(vocabulary[a], vocabulary[b]): rank << 32 | vocabulary[a + b] for rank, (a, b) in enumerate(spec["model"]["merges"])}
-        self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if control and self.special else None
         self.known = Recent(self.word, cached_words)
 
     def merged(self, piece: str) -> list[int]:
@@ -173,12 +173,12 @@ class WordBpe:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def _mapped(docs: DataFrame, definition: str, column: str, schema: str, make) -> DataFrame:
+def _mapped(docs: DataFrame, definition: str, column: str, schema: str, make, control: bool = True) -> DataFrame:
     """``docs`` (key, column) through ``make(coder, values)``, some hundred rows at a time."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordBpe(shared.value)
+        coder = WordBpe(shared.value, control)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
@@ -194,10 +194,13 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-def encode(docs: DataFrame, definition: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every document."""
+def encode(docs: DataFrame, definition: str, control: bool = True) -> DataFrame:
+    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every document.
+
+    Without ``control``, a special token's string in a text is text like any other.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return _mapped(docs, definition, "text", f"doc_id {kind}, ids binary", lambda coder, texts: [pa.array([coder.encode(t or "") for t in texts], pa.binary())])
+    return _mapped(docs, definition, "text", f"doc_id {kind}, ids binary", lambda coder, texts: [pa.array([coder.encode(t or "") for t in texts], pa.binary())], control)
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:

@@ -134,19 +134,21 @@ def _compared(rows: DataFrame, cosine: float) -> DataFrame:
             for at, vectors in _matrix(batch.column("embedding")):
                 for i, v in zip(at, vectors):
                     unit[i] = v
+            homes, cells = batch.column("home").to_numpy(zero_copy_only=False), batch.column("cells")
             a, b, n = [], [], []
             edges = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1] or search[i] != search[i - 1]] + [len(keys)]
             for low, high in zip(edges[:-1], edges[1:]):
                 if keys[low] != place:
                     place, filed, index = keys[low], [], None
                 if not search[low]:
-                    filed.append((rep[low:high], copies[low:high], np.array(unit[low:high])))
+                    own = cells.slice(low, high - low)
+                    filed.append((rep[low:high], copies[low:high], np.array(unit[low:high]), own.value_lengths().to_numpy(), own.flatten().to_numpy()))
                     continue
                 if not filed:
                     continue
                 if index is None:
                     index = tuple(map(np.concatenate, zip(*filed)))
-                    group = np.arange(len(index[0]))
+                    group, owners, visited = np.arange(len(index[0])), np.repeat(np.arange(len(index[0])), index[3]), {}
                 for start in range(low, high, 512):
                     stop = min(start + 512, high)
                     near = np.array(unit[start:stop]) @ index[2].T >= cosine
@@ -159,6 +161,14 @@ def _compared(rows: DataFrame, cosine: float) -> DataFrame:
                         a += [rep[start + i]] * len(groups)
                         b += index[0][hit[first]].tolist()
                         n += [int(index[1][hit].sum())] + [0] * (len(groups) - 1)
+                        # Filed vectors whose own search doesn't come to this one's cell count the link here.
+                        home = homes[start + i]
+                        if home not in visited:
+                            visited[home] = np.isin(np.arange(len(index[0])), owners[index[4] == home])
+                        missed = hit[~visited[home][hit]]
+                        a += index[0][missed].tolist()
+                        b += [rep[start + i]] * len(missed)
+                        n += [int(copies[start + i])] * len(missed)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(n, pa.int64())], names=["a", "b", "n"])
 
     return rows.mapInArrow(run, "a long, b long, n long")
@@ -199,9 +209,9 @@ def _neighbours(kinds: DataFrame, n: int, cosine: float, recall: float) -> DataF
     place = ["label", "size", "cell"]
     blocks = filed.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     held = ["rep", "copies", "embedding"]
-    index = filed.join(blocks, place).select(*place, F.pmod(F.xxhash64("rep"), "blocks").cast("int").alias("block"), F.lit(False).alias("search"), *held)
-    searches = filed.select("label", "size", F.explode("cells").alias("cell"), *held).join(blocks, place)
-    searches = searches.select(*place, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("search"), *held)
+    index = filed.join(blocks, place).select(*place, F.pmod(F.xxhash64("rep"), "blocks").cast("int").alias("block"), F.lit(False).alias("search"), F.lit(None).cast("int").alias("home"), "cells", *held)
+    searches = filed.select("label", "size", F.col("cell").alias("home"), F.explode("cells").alias("cell"), *held).join(blocks, place)
+    searches = searches.select(*place, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("search"), "home", F.lit(None).cast("array<int>").alias("cells"), *held)
     rows = index.unionByName(searches).repartition(*place, "block").sortWithinPartitions(*place, "block", "search")
     links = staged(_compared(rows, cosine), "vector-links")
     grouped = components(links.select("a", "b"))

@@ -112,14 +112,14 @@ def _classed(hashes: np.ndarray, endings: np.ndarray, classes: Classes) -> tuple
 
 
 def encoded(docs: DataFrame, classes: Classes) -> DataFrame:
-    """Per document its classes (16-bit integers) and the base score of its frequent words."""
+    """Per row of ``docs`` (key, doc_id, text) its classes (16-bit integers) and the base score of its frequent words."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(classes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = Classes(*shared.value)
         base = np.concatenate([c.base, np.zeros(1)])
         for batch in batches:
-            for first, last, hashes, endings, lengths in _tokens(batch.column(1)):
+            for first, last, hashes, endings, lengths in _tokens(batch.column(2)):
                 ids, known = _classed(hashes, endings, c)
                 ends = np.cumsum(lengths)
                 starts = ends - lengths
@@ -127,17 +127,17 @@ def encoded(docs: DataFrame, classes: Classes) -> DataFrame:
                 within = np.add.reduceat(np.where(known, 0.0, -c.mass[endings]), starts)
                 offsets = pa.py_buffer(np.concatenate([[0], ends * 2]).astype(np.int32).tobytes())
                 columns = [
-                    batch.column(0).slice(first, last - first),
+                    *[batch.column(c).slice(first, last - first) for c in (0, 1)],
                     pa.Array.from_buffers(pa.binary(), last - first, [None, offsets, pa.py_buffer(ids.tobytes())]),
                     pa.array(lengths), pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(frequent), pa.array(within),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "n_tokens", "n_frequent", "frequent_score", "class_score"])
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "ids", "n_tokens", "n_frequent", "frequent_score", "class_score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, n_tokens long, n_frequent long, frequent_score double, class_score double")
+    return docs.select("key", "doc_id", "text").mapInArrow(run, "key long, doc_id long, ids binary, n_tokens long, n_frequent long, frequent_score double, class_score double")
 
 
 def rare_word_scores(docs: DataFrame, counts: DataFrame, classes: Classes) -> DataFrame:
-    """Per document the base score of its other words, and how many of them the corpus has.
+    """Per ``key`` the base score of its text's other words, and how many of them the corpus has, times the rows of that key.
 
     The counts of rare words are as many as the corpus makes them, so they
     meet the documents in a join rather than in each task's memory.
@@ -154,12 +154,12 @@ def rare_word_scores(docs: DataFrame, counts: DataFrame, classes: Classes) -> Da
                 h, text = hashes[rare][order], text[order]
                 new = np.flatnonzero(np.r_[True, (h[1:] != h[:-1]) | (text[1:] != text[:-1])]) if len(h) else np.zeros(0, int)
                 n = np.diff(np.r_[new, len(h)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[first + text[new]]), pa.array(h[new].view(np.int64)), pa.array(n)], names=["doc_id", "token", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[first + text[new]]), pa.array(h[new].view(np.int64)), pa.array(n)], names=["key", "token", "n"])
 
-    found = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, token long, n int")
+    found = docs.select("key", "text").mapInArrow(run, "key long, token long, n int")
     c = F.coalesce(F.col("c"), F.lit(0))
     joined = found.join(counts.select("token", "c"), "token", "left")
-    return joined.groupBy("doc_id").agg(
+    return joined.groupBy("key").agg(
         F.sum(F.col("n") * (F.log10(c + 1) + F.lit(classes.unseen))).alias("rare_score"),
         F.sum(F.when(c > 0, F.col("n")).otherwise(0)).cast("long").alias("n_rare"),
     )
@@ -324,11 +324,13 @@ def score_documents(docs: DataFrame, training: Column, states: int = STATES, rou
     ``rounds`` Baum-Welch rounds over all training texts follow a starting
     point that is found on at most ``sample`` of them.
     """
+    # Rows that agree in doc_id and text share a key; their rare words are counted together.
+    own = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     learnt = docs.where(training)
     counts = staged(token_counts(learnt), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     classes = token_classes(counts, total, distinct)
-    texts = staged(encoded(docs.select("doc_id", "text"), classes).withColumn("learnt", training), "classed-texts")
+    texts = staged(encoded(own, classes).withColumn("learnt", training), "classed-texts")
     prior = np.zeros(FREQUENT + ENDINGS)
     prior[: len(classes.base)] = 10.0**classes.base
     prior[FREQUENT:] = 10.0**classes.mass
@@ -336,13 +338,15 @@ def score_documents(docs: DataFrame, training: Column, states: int = STATES, rou
     model = first_model([bytes(r.ids) for r in chosen.select("ids").collect()], prior, states)
     for _ in range(rounds):
         model = baum_welch_step(texts.where("learnt"), model, prior)
-    scored = class_sequence_scores(texts, model).join(rare_word_scores(docs, counts, classes), "doc_id", "left")
-    rare = F.coalesce(F.col("rare_score"), F.lit(0.0))
+    copies = texts.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
+    scored = class_sequence_scores(texts, model).join(rare_word_scores(own, counts, classes), "key", "left").join(copies, "key", "left")
+    of_one = F.coalesce("copies", F.lit(1))
+    rare = F.coalesce(F.col("rare_score") / of_one, F.lit(0.0))
     return scored.select(
         "doc_id",
         (~F.col("learnt")).alias("held_out"),
         "n_tokens",
-        (F.col("n_frequent") + F.coalesce(F.col("n_rare"), F.lit(0))).alias("n_known"),
+        (F.col("n_frequent") + F.coalesce((F.col("n_rare") / of_one).cast("long"), F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("frequent_score") + rare).alias("base_score"),
         # Within its class a rare word has its share of the class.

@@ -54,6 +54,20 @@ def test_linked_embeddings_against_all_pairs(spark):
     assert embeddings.linked_embeddings(df.limit(0)).count() == 0
 
 
+def test_links_count_at_both_ends_at_any_recall(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL", 4)
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(400):  # pairs just within reach of each other
+        x, y = rng.standard_normal((2, 16))
+        x /= np.linalg.norm(x)
+        y -= (y @ x) * x
+        rows += [(2 * i, x.tolist(), 1), (2 * i + 1, (0.94 * x + np.sqrt(1 - 0.94**2) * y / np.linalg.norm(y)).tolist(), 1)]
+    got = {r.vec_id: r.n_links for r in embeddings.linked_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), recall=0.5).collect()}
+    assert all(got[2 * i] == got[2 * i + 1] for i in range(400))
+    assert 200 < sum(got.values()) <= 800
+
+
 def test_components_of_long_paths(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, 3), (9, 7), (3, 9), (5, 5), (7, 3), (200, 150)]
     got = {tuple(r) for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

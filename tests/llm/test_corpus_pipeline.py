@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import struct
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tests.llm.rows import SCHEMA
+from quayside.llm.stages import staged
+from tests.llm.rows import SCHEMA, frame, odd_documents
 
 
 def row(key, text):
@@ -31,3 +36,28 @@ def test_a_rejected_text_leaves_others_of_its_key(spark, scratch):
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
     docs = spark.createDataFrame([row(1, good), row(1, "too short"), row(None, "short"), row(None, good)], SCHEMA)
     assert [r.text for r in corpus_pipeline.keep_good(spark, docs, scratch).collect()] == [good, good]
+
+
+def test_all_stages_take_any_columns(spark, scratch):
+    rows = odd_documents()
+    spark.createDataFrame([(r[0], 1) for r in rows[:20]], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    extra = ("rejected", "other", "removed", "key", "document", "component_id", "first", "words", "low")
+    for name, some in (("full", rows), ("none", [])):
+        docs = frame(spark, some).withColumns({c: F.lit("own") for c in extra})
+        for stage, step in corpus_pipeline.STAGES:
+            docs_out = staged(step(spark, docs, scratch), f"{name}-{stage.replace(' ', '-')}")
+            assert stage == "token ids" or docs_out.columns == docs.columns, stage
+            docs = docs_out
+        assert (docs.count() > 0) == bool(some)
+
+
+def test_the_lowest_key_of_a_group_stays_even_where_keys_repeat(spark):
+    same = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([row(k, same) for k in (9, 4, 6, None)] + [row(1, "other words entirely"), row(1, "one more text here")], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()) == [1, 1, 4]
+
+
+def test_control_strings_stay_text(spark):
+    docs = spark.createDataFrame([row(1, "a <|endoftext|> b")], SCHEMA)
+    ids = corpus_pipeline.encode(spark, docs, "").first().ids
+    assert 49407 not in struct.unpack(f"<{len(ids) // 4}I", ids)

@@ -272,3 +272,11 @@ def test_unknown_versions_are_no_match(spark):
     texts = ["This work is licensed under the GNU General Public License, version 9.", "Licensed under CC BY-NC 2.0.", "Licensed under the Apache License, Version 1.1."]
     got = licences.scan_licences(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
     assert {r.licence for r in got} == {None}
+
+
+def test_repeated_rows_score_like_single_ones(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 4)  # so that most words are rare
+    rows = [(1, "a b c d e f g"), (1, "a b c d e f g"), (2, "a b c d e f g"), (3, "a a b h")]
+    scored = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 9, rounds=1)
+    got = {tuple(r[2:]) for r in scored.collect() if r.doc_id < 3}
+    assert len(got) == 1 and scored.where("doc_id < 3 AND n_known = 8").count() == 3
