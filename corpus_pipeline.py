@@ -68,8 +68,8 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The sources in their target shares, documents repeated as needed.
 
-    Documents without a source are a source of their own; empty texts have no
-    words to take and go.
+    Documents without a source are a source of their own. Null and empty texts
+    have no words to count; they are repeated as often as their source is in whole.
     """
     return mixing.mix(docs)
 

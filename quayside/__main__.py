@@ -6,6 +6,9 @@ Examples::
         --target crm.contacts --variant a --mode replace --on-error reject
     python -m quayside normalize-dates --source s3a://landing/txn/ \\
         --dest s3a://clean/txn/ --as-of 2027-01-01
+    python -m quayside load --source s3a://landing/stock/ --target shop.stock \\
+        --header sku,amount,note --types amount=bigint
+    python -m quayside versions --table shop.stock --restore 3
     python -m quayside copy --source file:///data/in --dest s3a://bucket/lines/
     python -m quayside export --table crm.contacts --dest s3a://out/contacts/ --format csv
     python -m quayside hash --table crm.contacts --columns first_name,last_name,phone_no \\
@@ -39,13 +42,38 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--log-lines", action="store_true", help="log every raw line at info level")
 
     d = sub.add_parser("normalize-dates", help="rewrite the date field of transaction lines")
-    d.add_argument("--date-field", type=int, default=4, help="which field holds the date, counted from 1")
+    d.add_argument("--date-field", default="4", help="which field holds the date, counted from 1; several as 4,5")
     d.add_argument("--source", required=True)
     d.add_argument("--source-format", default="files", choices=["files", "line_records"])
     d.add_argument("--dest", required=True)
     d.add_argument("--as-of", help="ISO date fixing the two-digit-year window (default: today)")
     d.add_argument("--on-error", default="reject", choices=["reject", "fail"])
 
+    g = sub.add_parser("load", help="load comma-separated lines of any layout into a typed table")
+    g.add_argument("--source", required=True)
+    g.add_argument("--source-format", default="files", choices=["files", "line_records"])
+    g.add_argument("--target", required=True)
+    g.add_argument("--header", required=True, help="text of the header lines, which also names the columns")
+    g.add_argument("--names", help="other column names, parted by commas")
+    g.add_argument("--types", default="", help="types of columns that aren't text, such as id=bigint,day=date")
+    g.add_argument("--mode", default="replace", choices=["replace", "append"])
+    g.add_argument("--on-error", default="reject", choices=["reject", "fail"])
+    g.add_argument("--quarantine")
+
+    m = sub.add_parser("merge-contacts", help="bring a contact table up to date with landed contact lines")
+    m.add_argument("--source", required=True, help="captured line table of both variants' landing folders")
+    m.add_argument("--target", required=True)
+
+    u = sub.add_parser("publish-months", help="publish landed transactions as a table with one folder per month")
+    u.add_argument("--source", required=True, help="captured line table")
+    u.add_argument("--target", required=True)
+    u.add_argument("--as-of")
+
+    v = sub.add_parser("versions", help="list a replaced table's versions, bring one back, or clear old ones out")
+    v.add_argument("--table", required=True)
+    v.add_argument("--restore", type=int, metavar="NUMBER")
+    v.add_argument("--keep-last", type=int, metavar="N", help="drop all earlier versions but the N newest")
+
     t = sub.add_parser("load-transactions", help="load transaction lines into a typed table")
     t.add_argument("--source", required=True)
     t.add_argument("--source-format", default="files", choices=["files", "line_records"])
@@ -80,7 +108,8 @@ def _parser() -> argparse.ArgumentParser:
     sc.add_argument("--trigger", default="available_now", help="available_now, once, or an interval such as '1 minute'")
 
     sd = sub.add_parser("stream-dates", help="normalise transaction dates as line records land")
-    sd.add_argument("--source", required=True)
+    sd.add_argument("--source", required=True, help="landing folder of text files, or of line-record Parquet files")
+    sd.add_argument("--source-format", default="line_records", choices=["files", "line_records"])
     sd.add_argument("--dest", required=True)
     sd.add_argument("--checkpoint", required=True)
     sd.add_argument("--as-of", required=True)
@@ -125,13 +154,43 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
         )
         return {"target": report.target, "quarantine": report.quarantine, **report.counts}
     if args.command == "normalize-dates":
-        from quayside.plans.transactions import normalize_dates
+        from quayside.plans.transactions import normalize_date_fields, normalize_dates
 
-        report = normalize_dates(
-            spark, _lines(spark, args.source, args.source_format), args.dest, as_of=args.as_of, on_error=args.on_error,
-            position=args.date_field - 1,
-        )
+        lines, places = _lines(spark, args.source, args.source_format), [int(n) - 1 for n in args.date_field.split(",")]
+        if len(places) == 1:
+            report = normalize_dates(spark, lines, args.dest, as_of=args.as_of, on_error=args.on_error, position=places[0])
+        elif args.on_error == "fail":
+            raise ValueError("--on-error fail takes a single --date-field")
+        else:
+            report = normalize_date_fields(spark, lines, args.dest, places, as_of=args.as_of)
         return {"destination": report.destination, "quarantine": report.quarantine, **report.counts}
+    if args.command == "load":
+        from quayside.plans.delimited import load_delimited
+
+        types = dict(part.split("=", 1) for part in args.types.split(",") if part)
+        report = load_delimited(
+            spark, args.source, args.target, args.header, types, args.names.split(",") if args.names else None,
+            source_format=args.source_format, mode=args.mode, on_error=args.on_error, quarantine=args.quarantine,
+        )
+        return {"target": report.target, "quarantine": report.quarantine, **report.counts}
+    if args.command == "merge-contacts":
+        from quayside.plans.contact_book import merge_contacts
+
+        merge_contacts(spark, _lines(spark, args.source, "line_records"), args.target)
+        return {"target": args.target, "rows": spark.table(args.target).count()}
+    if args.command == "publish-months":
+        from quayside.plans.monthly import publish_months
+        from quayside.sinks.versions import describe
+
+        publish_months(spark, _lines(spark, args.source, "line_records"), args.target, as_of=args.as_of)
+        return {"target": args.target, "folder": describe(spark, args.target)["location"]}
+    if args.command == "versions":
+        from quayside.sinks.versions import clear_versions, restore_version, table_versions
+
+        if args.restore is not None:
+            restore_version(spark, args.table, args.restore)
+        cleared = clear_versions(spark, args.table, keep_last=args.keep_last) if args.keep_last is not None else []
+        return {"cleared": cleared, "versions": [{"number": v.number, "replaced_at": v.replaced_at, "table": v.table} for v in table_versions(spark, args.table)]}
     if args.command == "load-transactions":
         from quayside.plans.transactions import load_transactions
 
@@ -174,6 +233,10 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
                 spark, lines, args.target, args.checkpoint,
                 variant=args.variant, trigger=args.trigger, filter_folder=by_folder,
             )
+        elif args.command == "stream-dates" and args.source_format == "files":
+            from quayside.streaming.files import stream_rewrite_files
+
+            queries = [stream_rewrite_files(spark, args.source, args.dest, args.checkpoint, as_of=args.as_of, trigger=args.trigger)]
         elif args.command == "stream-dates":
             from quayside.streaming.transactions import stream_normalize_dates
 

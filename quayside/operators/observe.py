@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import threading
+import time
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -23,13 +24,16 @@ from pyspark.sql import functions as F
 LOG = logging.getLogger("quayside.lines")
 
 
-def log_rows(df: DataFrame, name: str = "rows", log_lines: bool = False, value_col: str = "value") -> tuple[DataFrame, Observation]:
+def log_rows(
+    df: DataFrame, name: str = "rows", log_lines: bool = False, value_col: str = "value", wait: float = 3600
+) -> tuple[DataFrame, Observation]:
     """Pass ``df`` through unchanged and count the rows that went by.
 
     Returns the observed DataFrame and its ``Observation``. The count is
     filled in once, by the first action that runs the plan, and is then
     written to the ``quayside.lines`` log on the driver; it can also be read
-    as ``observation.get["rows"]``.
+    as ``observation.get["rows"]``. Logging gives up on plans that haven't run
+    after ``wait`` seconds; the observation doesn't.
     """
     observation = Observation(name)
     out = df.observe(observation, F.count(F.lit(1)).alias("rows"))
@@ -37,7 +41,17 @@ def log_rows(df: DataFrame, name: str = "rows", log_lines: bool = False, value_c
         out = log_each_line(out, value_col)
 
     def report() -> None:
-        LOG.info("%s: %d rows passed", name, observation.get["rows"])
+        end, pause = time.monotonic() + wait, 0.05
+        while time.monotonic() < end:
+            try:
+                done = observation._jo.getRowOrEmpty().isDefined()
+            except Exception:  # the session has ended
+                return
+            if done:
+                LOG.info("%s: %d rows passed", name, observation.get["rows"])
+                return
+            time.sleep(pause)
+            pause = min(2 * pause, 5.0)
 
     threading.Thread(target=report, name=f"log-rows-{name}", daemon=True).start()
     return out, observation

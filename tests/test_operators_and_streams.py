@@ -57,6 +57,23 @@ def test_log_rows_counts_once_and_passes_rows(spark):
     assert log_each_line(odd).selectExpr("hex(value) h").first().h == "4A6FEB"
 
 
+def test_a_plan_that_never_runs_leaves_no_thread(spark, caplog):
+    import threading
+    import time
+
+    waiting = lambda name: any(t.name == f"log-rows-{name}" for t in threading.enumerate())
+    never, soon = unique_name("never"), unique_name("soon")
+    log_rows(spark.range(3), name=never, wait=0.2)
+    with caplog.at_level("INFO", "quayside.lines"):
+        out, _ = log_rows(spark.range(3), name=soon)
+        out.count()
+        end = time.monotonic() + 20
+        while (waiting(never) or waiting(soon)) and time.monotonic() < end:
+            time.sleep(0.1)
+    assert not waiting(never) and not waiting(soon)
+    assert f"{soon}: 3 rows passed" in caplog.text
+
+
 def test_sample_is_within_bounds_and_a_sub_multiset(spark):
     n = 200_000
     df = spark.range(n).withColumn("k", F.col("id") % 7)

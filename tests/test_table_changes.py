@@ -260,3 +260,25 @@ def test_every_text_comes_back_from_csv(spark, scratch):
     df = spark.createDataFrame([(v, 1) for v in ["\uffff", "\uffff\uffff", "", None, "a\uffff", "\uffffa", '"', "\n"]], "v string, n int")
     write_csv(df, f"{scratch}/csv")
     assert Counter(map(tuple, read_csv_export(spark, f"{scratch}/csv", df.schema).collect())) == Counter(map(tuple, df.collect()))
+
+
+def test_command_line_loads_and_restores(spark, scratch):
+    from quayside.__main__ import run
+
+    os.makedirs(f"{scratch}/in")
+    target = unique_name("cli_any")
+    load = ["load", "--source", f"{scratch}/in", "--target", target, "--header", "sku,amount", "--types", "amount=bigint"]
+    for text in ("sku,amount\na,1\nb,x\n", "sku,amount\nc,3\n"):
+        with open(f"{scratch}/in/f.csv", "w") as f:
+            f.write(text)
+        assert run(load, spark)["accepted"] == 1
+    assert rows_of(spark, target) == [("c", 3)]
+    out = run(["versions", "--table", target, "--restore", "1"], spark)
+    assert [v["number"] for v in out["versions"]] == [1, 2] and rows_of(spark, target) == [("a", 1)]
+    assert run(["versions", "--table", target, "--keep-last", "0"], spark)["cleared"] == [2]
+    contact_lines(spark).write.parquet(f"{scratch}/lines")
+    book = unique_name("cli_book")
+    replace_table(spark, spark.createDataFrame([], CONTACT_BOOK_SCHEMA), book, CONTACT_BOOK_SCHEMA)
+    assert run(["merge-contacts", "--source", f"{scratch}/lines", "--target", book], spark)["rows"] == 2
+    months = run(["publish-months", "--source", f"{scratch}/lines", "--target", unique_name("cli_months"), "--as-of", "2027-01-01"], spark)
+    assert os.path.isdir(months["folder"].removeprefix("file:"))
