@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.fs import FileEntry, HadoopFS, pyarrow_uri
+from quayside.sinks.tables import written_aside
 
 LINE_RECORD_SCHEMA = T.StructType(
     [
@@ -211,7 +212,8 @@ def hidden_ranges(spark: SparkSession, root_q: str) -> DataFrame:
     """
     uri, schema = pyarrow_uri(root_q), "path string, size long, start long, end long"
     tasks = spark.sparkContext.defaultParallelism
-    top = spark.createDataFrame([("", None)], "path string, size long").coalesce(1).mapInArrow(_listing(uri, False), schema)
+    root = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"), F.lit(None).cast("long").alias("size"))
+    top = root.mapInArrow(_listing(uri, False), schema)
     return top.select("path", "size").repartition(tasks).mapInArrow(_listing(uri, True, _split_bytes(spark)), schema)
 
 
@@ -229,7 +231,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     root_q = hfs.qualify(folder).rstrip("/")
     scan = spark.read.option("recursiveFileLookup", "true").text(root_q).where(in_plain_sight(spark, root_q))
     lines = scan.select(relative_path(root_q).alias("file_path"), F.col("value").cast("binary").alias("line"))
-    hidden = hidden_ranges(spark, root_q)
+    # Listed once, so that a task run again reads what its first run would have.
+    hidden, _ = written_aside(hidden_ranges(spark, root_q), "hidden-files")
     if hidden.isEmpty():
         return lines
     return lines.unionByName(hidden.repartition("path", "start").mapInArrow(_read_files_with_python(pyarrow_uri(root_q)), LINES_SCHEMA))
