@@ -70,6 +70,20 @@ def rsa_encrypt(value: Column, key: PublicKey) -> Column:
     return _encrypt.asNondeterministic()(value.cast("binary"))
 
 
+def random_keys(per: Column, key: PublicKey) -> Column:
+    """For each row a new random 256-bit key: ``secret``, and ``key_enc``, the same encrypted under ``key``.
+
+    ``per`` is any small column of the rows; its values don't matter.
+    """
+
+    @pandas_udf("secret binary, key_enc binary")
+    def _keys(rows: pd.Series) -> pd.DataFrame:
+        secrets = [os.urandom(32) for _ in range(len(rows))]
+        return pd.DataFrame({"secret": secrets, "key_enc": [encrypt_block(s, key) for s in secrets]})
+
+    return _keys.asNondeterministic()(per)
+
+
 def public_key_columns(keys: DataFrame, as_of=None) -> DataFrame:
     """Usable keys with their public columns only (the scan never reads the private one)."""
     usable = keys.filter(F.col("retired_at").isNull())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.digests import hex_digest, sha256_bytes
-from quayside.functions.rsa import PublicKey, current_public_key, rsa_encrypt
+from quayside.functions.rsa import PublicKey, current_public_key, random_keys, rsa_encrypt
 from quayside.session import new_work_dir, unique_name
 from quayside.sinks.files import read_csv_export, read_json_export, write_csv, write_json
 from quayside.sinks.tables import replace_table
@@ -101,6 +101,24 @@ def encrypt_columns(df: DataFrame, columns: list[str], key: PublicKey, suffix: s
     return df.select(*cols)
 
 
+def encrypt_contents(files: DataFrame, key: PublicKey) -> DataFrame:
+    """``files`` (``file_path``, ``content``) with contents that only the holder of the private key can read.
+
+    RSA takes a few hundred bytes at most, so every file gets a random 256-bit
+    key of its own. ``content_enc`` is the content under that key by AES-GCM:
+    nonce, ciphertext, tag. ``key_enc`` is the file's key under ``key``. Neither
+    content nor file keys are written in clear; where tasks may spill, Spark's
+    ``spark.io.encryption.enabled`` protects what they leave on local disks.
+    """
+    keyed = files.select("file_path", "content", random_keys(F.col("file_path"), key).alias("__key"))
+    return keyed.select(
+        "file_path",
+        F.lit(key.key_id).cast("bigint").alias("key_id"),
+        F.col("__key.key_enc").alias("key_enc"),
+        F.aes_encrypt("content", "__key.secret", F.lit("GCM")).alias("content_enc"),
+    )
+
+
 # Entry points over a landing-zone table folder ---------------------------------------
 
 
@@ -167,6 +185,13 @@ def export_encrypted_contacts_csv(spark: SparkSession, tables_dir: str, dest: st
     return read_csv_export(spark, dest, as_text.schema)
 
 
+def encrypt_files(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Whole landed files encrypted for transfer, as Parquet rows in ``dest``; read back."""
+    dest = dest or new_work_dir(spark, "encrypted-files")
+    encrypt_contents(landing_table(spark, tables_dir, "raw_files"), _current_key(spark, tables_dir)).write.parquet(dest)
+    return spark.read.parquet(dest)
+
+
 # DuckDB statements of what the digest queries return.
 NAME_DIGESTS_SQL = """
 SELECT unhex(sha256(first_name)) AS first_name_sha, unhex(sha256(second_name)) AS second_name_sha, number

@@ -181,8 +181,8 @@ def _split_bytes(spark: SparkSession) -> int:
     return int(value)
 
 
-def _listing(root: str, recursive: bool, split_bytes: int = 0):
-    """A task that lists folders: their folders and hidden files, or all hidden files below as byte ranges."""
+def _listing(root: str, recursive: bool, split_bytes: int = 0, chosen=is_hidden):
+    """A task that lists folders: their folders and chosen files, or all chosen files below as byte ranges."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.fs as pafs
@@ -196,7 +196,7 @@ def _listing(root: str, recursive: bool, split_bytes: int = 0):
                 else:
                     infos = store.get_file_info(pafs.FileSelector(f"{base}/{path}".rstrip("/"), recursive=recursive))
                     found = [(i.path[len(base) + 1 :], i.size if i.type == pafs.FileType.File else None) for i in infos]
-                    found = [(p, n) for p, n in found if (not recursive if n is None else is_hidden(p))]
+                    found = [(p, n) for p, n in found if (not recursive if n is None else chosen(p))]
                 ranges = [(p, n, a, b) for p, n in found for a, b in (byte_ranges(FileEntry(p, p, n, 0), split_bytes) if recursive else [(None, None)])]
                 columns = list(zip(*ranges)) or [[]] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), *[pa.int64()] * 3))], names=["path", "size", "start", "end"])
@@ -204,8 +204,8 @@ def _listing(root: str, recursive: bool, split_bytes: int = 0):
     return run
 
 
-def hidden_ranges(spark: SparkSession, root_q: str) -> DataFrame:
-    """``path``, ``size``, ``start`` and ``end`` of the byte ranges of all hidden files below a folder.
+def _ranges(spark: SparkSession, root_q: str, split_bytes: int, chosen) -> DataFrame:
+    """``path``, ``size``, ``start`` and ``end`` of the byte ranges of all chosen files below a folder.
 
     One task lists the folder, others the folders in it with all that lies
     below, so the driver holds no list of files.
@@ -213,8 +213,18 @@ def hidden_ranges(spark: SparkSession, root_q: str) -> DataFrame:
     uri, schema = pyarrow_uri(root_q), "path string, size long, start long, end long"
     tasks = spark.sparkContext.defaultParallelism
     root = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"), F.lit(None).cast("long").alias("size"))
-    top = root.mapInArrow(_listing(uri, False), schema)
-    return top.select("path", "size").repartition(tasks).mapInArrow(_listing(uri, True, _split_bytes(spark)), schema)
+    top = root.mapInArrow(_listing(uri, False, chosen=chosen), schema)
+    return top.select("path", "size").repartition(tasks).mapInArrow(_listing(uri, True, split_bytes, chosen), schema)
+
+
+def hidden_ranges(spark: SparkSession, root_q: str) -> DataFrame:
+    """The byte ranges of all hidden files below a folder."""
+    return _ranges(spark, root_q, _split_bytes(spark), is_hidden)
+
+
+def listed_files(spark: SparkSession, root_q: str) -> DataFrame:
+    """``path`` (below the folder) and ``size`` of every file below a folder, hidden ones included."""
+    return _ranges(spark, root_q, 1 << 62, lambda path: True).select("path", "size")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,3 +246,21 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     if hidden.isEmpty():
         return lines
     return lines.unionByName(hidden.repartition("path", "start").mapInArrow(_read_files_with_python(pyarrow_uri(root_q)), LINES_SCHEMA))
+
+
+def read_listed_lines(spark: SparkSession, root_q: str, files: DataFrame) -> DataFrame:
+    """The lines of ``files`` (``path``, ``size``) as ``read_lines`` gives them.
+
+    Packed files that aren't among ``files`` are never opened, so broken ones do
+    no harm. The scan of ordinary files takes all of them; join to leave any out.
+    """
+    split = _split_bytes(spark)
+    unpacked = in_plain_sight(spark, root_q) & ~F.col("_metadata.file_name").endswith(".gz")
+    scan = spark.read.option("recursiveFileLookup", "true").text(root_q).where(unpacked)
+    lines = scan.select(relative_path(root_q).alias("file_path"), F.col("value").cast("binary").alias("line"))
+    packed = F.col("path").endswith(".gz")
+    apart = files.where(packed | F.col("path").rlike(r"(^|/)[_.]|\._COPYING_(/|$)"))
+    starts = F.when(packed, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), F.greatest("size", F.lit(1)) - 1, F.lit(split).cast("long")))
+    ranges = apart.select("path", "size", F.explode(starts).alias("start"))
+    ranges = ranges.withColumn("end", F.when(packed, F.col("size")).otherwise(F.least(F.col("start") + split, "size")))
+    return lines.unionByName(ranges.repartition("path", "start").mapInArrow(_read_files_with_python(pyarrow_uri(root_q)), LINES_SCHEMA))
