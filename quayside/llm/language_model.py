@@ -33,7 +33,8 @@ from quayside.llm.textarrays import blocks, words
 STATES = 8
 #: Words with a class of their own, and classes for the others.
 FREQUENT, ENDINGS = 32_000, 2_048
-SEGMENT = 64
+#: Tokens whose states are held at a time in training, about.
+HELD = 1 << 18
 END = np.uint64(1)
 LOG10 = float(np.log(10))
 
@@ -165,69 +166,89 @@ def rare_word_scores(docs: DataFrame, counts: DataFrame, classes: Classes) -> Da
     )
 
 
-def expected_counts(ids: np.ndarray, lengths: np.ndarray, opens: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """Baum-Welch counts (start, change, emission) and log likelihood of many sequences.
+class Steps(NamedTuple):
+    """Texts side by side, longest first: all first tokens, then all second ones, and so on.
 
-    ``ids`` is a matrix with a sequence in each row, ``opens`` tells which begin a text.
+    ``ids`` are the tokens in this order, ``running`` tells how many texts have
+    a token at each step and ``first`` where in ``ids`` the step begins.
     """
-    n, width = ids.shape
+
+    ids: np.ndarray
+    running: np.ndarray
+    first: np.ndarray
+
+
+def in_steps(texts: list[bytes]) -> Steps:
+    lengths = np.array([len(x) // 2 for x in texts])
+    order = np.argsort(-lengths, kind="stable")
+    running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
+    first = np.cumsum(running) - running
+    place = np.empty(len(texts), np.int64)
+    place[order] = np.arange(len(texts))
+    step = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    ids = np.empty(len(step), np.uint16)
+    ids[first[step] + np.repeat(place, lengths)] = np.frombuffer(b"".join(texts), np.uint16)
+    return Steps(ids, running, first)
+
+
+def _forward(seen: np.ndarray, running: np.ndarray, model: Model, before: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """State shares and scale of every token of some steps; ``before`` are the shares one step earlier."""
+    shares, scale = np.empty_like(seen), np.empty((len(seen), 1), seen.dtype)
+    at = 0
+    for n in running:
+        now = seen[at : at + n] * (model.start if before is None else before[:n] @ model.change)
+        total = scale[at : at + n] = np.maximum(now.sum(1, keepdims=True), 1e-30)
+        before = np.divide(now, total, out=shares[at : at + n])
+        at += n
+    return shares, scale
+
+
+def expected_counts(texts: list[bytes], model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Baum-Welch counts (start, change, emission) and log likelihood of whole texts, however long.
+
+    Only some steps' state shares are held at a time. The forward pass keeps
+    those at the borders and the backward pass computes the others again.
+    """
+    steps = in_steps(texts)
+    model = Model(*[p.astype(np.float64) for p in model])
     k = len(model.start)
-    held = np.arange(width) < lengths[:, None]
-    seen = model.emit[ids]  # n x width x K
-    seen[~held] = 1.0
-    steady = np.linalg.matrix_power(model.change.astype(float), 64)[0].astype(np.float32)
-    alpha, scale = np.empty((width, n, k), np.float32), np.ones((width, n), np.float32)
-    now = np.where(opens[:, None], model.start, steady).astype(np.float32)
-    for t in range(width):
-        now = (now if t == 0 else now @ model.change) * seen[:, t]
-        scale[t] = np.maximum(now.sum(1), 1e-30)
-        alpha[t] = now = now / scale[t][:, None]
-        if t:
-            stay = ~held[:, t]
-            alpha[t, stay] = now[stay] = alpha[t - 1, stay]
-            scale[t, stay] = 1.0
-    emission = np.zeros_like(model.emit, dtype=np.float64)
-    change = np.zeros((k, k))
-    beta = np.ones((n, k), np.float32)
-    for t in range(width - 1, -1, -1):
-        gamma = alpha[t] * beta
-        gamma /= np.maximum(gamma.sum(1, keepdims=True), 1e-30)
-        gamma[~held[:, t]] = 0
-        alpha[t] = gamma if t else gamma
-        if t:
-            right = seen[:, t] * beta / scale[t][:, None]
-            back = right @ model.change.T
-            moved = held[:, t]
-            # alpha[t - 1] still holds the forward values here.
-            change += alpha[t - 1][moved].T.astype(float) @ right[moved]
-            beta = np.where(moved[:, None], back, beta)
-    flat = ids.T[held.T]
-    weights = alpha[held.T]
-    for s in range(k):
-        emission[:, s] = np.bincount(flat, weights[:, s], minlength=len(emission))
-    return alpha[0][opens].sum(0).astype(float), change * model.change, emission, float(np.log(scale).sum())
-
-
-def _segments(ids: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sequences of at most SEGMENT tokens, some thousand at a time; long texts give several."""
-    part, opens = [], []
-    for text in ids:
-        a = np.frombuffer(text, np.uint16)
-        for i in range(0, len(a), SEGMENT):
-            part.append(a[i : i + SEGMENT])
-            opens.append(i == 0)
-        if len(part) >= 8192:
-            yield _padded(part, opens)
-            part, opens = [], []
-    if part:
-        yield _padded(part, opens)
-
-
-def _padded(part: list[np.ndarray], opens: list[bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths = np.array([len(x) for x in part])
-    matrix = np.zeros((len(part), SEGMENT), np.uint16)
-    matrix[np.arange(SEGMENT) < lengths[:, None]] = np.concatenate(part)
-    return matrix, lengths, np.array(opens)
+    start, change, emission, likelihood = np.zeros(k), np.zeros((k, k)), np.zeros((len(model.emit), k)), 0.0
+    borders = np.r_[np.flatnonzero(np.diff(steps.first // HELD, prepend=-1)), len(steps.running)]
+    parts = [(steps.running[a:b], steps.ids[steps.first[a] : steps.first[b - 1] + steps.running[b - 1]]) for a, b in zip(borders, borders[1:])]
+    befores = [None]
+    for running, ids in parts:
+        held = _forward(model.emit[ids], running, model, befores[-1])
+        befores.append(held[0][len(ids) - running[-1] :].copy())
+        likelihood += float(np.log(held[1]).sum())
+    after = np.zeros((0, k))  # what follows a token makes of its states, before the change to the next one
+    for i, (running, ids) in reversed(list(enumerate(parts))):
+        seen = model.emit[ids]
+        shares, scale = held if i == len(parts) - 1 else _forward(seen, running, model, befores[i])
+        seen /= scale
+        at = len(ids)
+        for n in running[::-1]:
+            at -= n
+            now, go_on = shares[at : at + n], len(after)
+            change += now[:go_on].T @ after
+            later = np.ones((n, k))
+            np.matmul(after, model.change.T, out=later[:go_on])
+            now *= later
+            after = later
+            after *= seen[at : at + n]
+        for s in range(k):
+            emission[:, s] += np.bincount(ids, shares[:, s], minlength=len(emission))
+        if i == 0:
+            start = shares[: running[0]].sum(0)
+    return start, change * model.change, emission, likelihood
+
+
+def _groups(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """Texts of like length together, about HELD tokens at a time; a longer text is a group of its own."""
+    texts = sorted(texts, key=len, reverse=True)
+    group = np.cumsum([len(x) // 2 for x in texts]) // HELD
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
+        if len(part):
+            yield texts[part[0] : part[-1] + 1]
 
 
 def reestimated(start: np.ndarray, change: np.ndarray, emission: np.ndarray, prior: np.ndarray) -> Model:
@@ -247,8 +268,8 @@ def first_model(sample: list[bytes], prior: np.ndarray, states: int, rounds: int
     model = reestimated(np.ones(states), np.full((states, states), 1.0) + 50 * np.eye(states), emission, prior)
     for _ in range(rounds):
         totals = [0, 0, 0]
-        for segments in _segments(sample):
-            totals = [a + b for a, b in zip(totals, expected_counts(*segments, model))]
+        for texts in _groups(sample):
+            totals = [a + b for a, b in zip(totals, expected_counts(texts, model))]
         model = reestimated(*totals, prior) if sample else model
     return model
 
@@ -262,8 +283,8 @@ def baum_welch_step(texts: DataFrame, model: Model, prior: np.ndarray) -> Model:
         m = Model(*shared.value)
         totals = None
         for batch in batches:
-            for segments in _segments(batch.column(0).to_pylist()):
-                new = expected_counts(*segments, m)
+            for texts in _groups(batch.column(0).to_pylist()):
+                new = expected_counts(texts, m)
                 totals = new[:3] if totals is None else [a + b for a, b in zip(totals, new)]
         if totals is not None:
             # Rows below 0 hold the counts of starts (-1) and of changes from each state.

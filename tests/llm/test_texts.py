@@ -176,6 +176,35 @@ def test_forward_recursion_is_exact():
     assert language_model.sequence_scores([x.tobytes() for x in ids], model) == pytest.approx(np.log10(expected))
 
 
+@pytest.mark.parametrize("held", [1, 50, 1 << 19])
+def test_training_counts_are_those_of_whole_texts(monkeypatch, held):
+    monkeypatch.setattr(language_model, "HELD", held)
+    rng = np.random.default_rng(5)
+    dirichlet = lambda *shape: rng.dirichlet(np.ones(shape[-1]), shape[:-1] or None)
+    model = language_model.Model(dirichlet(3), dirichlet(3, 3), dirichlet(3, 6).T)
+    texts = [rng.integers(6, size=n).astype(np.uint16) for n in (1, 200, 7, 7, 90)]
+    start, change, emission, likelihood = np.zeros(3), np.zeros((3, 3)), np.zeros((6, 3)), 0.0
+    for x in texts:  # unscaled, token by token
+        forward, backward = [model.start * model.emit[x[0]]], [np.ones(3)]
+        for token in x[1:]:
+            forward.append(forward[-1] @ model.change * model.emit[token])
+        for token in x[:0:-1]:
+            backward.insert(0, model.change @ (model.emit[token] * backward[0]))
+        total = forward[-1].sum()
+        likelihood += np.log(total)
+        start += forward[0] * backward[0] / total
+        for t, token in enumerate(x):
+            emission[token] += forward[t] * backward[t] / total
+            if t:
+                change += np.outer(forward[t - 1], model.emit[token] * backward[t]) * model.change / total
+    totals = [0, 0, 0, 0]
+    for group in language_model._groups([x.tobytes() for x in texts]):
+        totals = [a + b for a, b in zip(totals, language_model.expected_counts(group, model))]
+    for got, expected in zip(totals, (start, change, emission, likelihood)):
+        assert got == pytest.approx(expected)
+    assert list(language_model._groups([])) == []
+
+
 def test_bpe_agrees_with_the_library(docs, rows, none):
     tokenizers = pytest.importorskip("tokenizers")
     if "TOKENIZER_DIR" not in os.environ:
