@@ -29,37 +29,42 @@ from pyspark.sql import functions as F
 
 from quayside.llm.stages import table
 
-#: Children of a node of the segment tree.
-FAN = 32
-NO_PAIR = 1 << 60
+#: The rank of two tokens that don't merge.
+NO_PAIR = 1 << 24
 #: Characters with the Unicode property White_Space.
 SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
 
 
 class RankTree:
-    """The lowest of many ranks, leftmost first, under changes of single ranks."""
+    """The lowest of many ranks, leftmost first, under changes of single ranks.
+
+    A node holds the lower of its two children. Each rank carries its position
+    in the low half, so the root tells both.
+    """
 
     def __init__(self, ranks: list[int]):
-        self.levels = [ranks]
-        while len(self.levels[-1]) > FAN:
-            below = self.levels[-1]
-            self.levels.append([min(below[i : i + FAN]) for i in range(0, len(below), FAN)])
+        self.size = n = len(ranks)
+        self.nodes = nodes = [0] * n + [rank << 32 | at for at, rank in enumerate(ranks)]
+        for i in range(n - 1, 0, -1):
+            left, right = nodes[2 * i], nodes[2 * i + 1]
+            nodes[i] = left if left < right else right
 
     def lowest(self) -> tuple[int, int]:
         """The lowest rank and its leftmost position."""
-        top = self.levels[-1]
-        rank = min(top)
-        at = top.index(rank)
-        for below in reversed(self.levels[:-1]):
-            at = below.index(rank, at * FAN)
-        return rank, at
+        root = self.nodes[1]
+        return root >> 32, root & 0xFFFFFFFF
 
     def change(self, at: int, rank: int) -> None:
-        self.levels[0][at] = rank
-        for below, level in zip(self.levels, self.levels[1:]):
-            at //= FAN
-            level[at] = min(below[at * FAN : at * FAN + FAN])
+        nodes, i, low = self.nodes, at + self.size, rank << 32 | at
+        while nodes[i] != low:
+            nodes[i] = low
+            if i == 1:
+                break
+            other = nodes[i ^ 1]
+            if other < low:
+                low = other
+            i >>= 1
 
 
 def byte_characters() -> list[str]:
@@ -97,8 +102,8 @@ class WordBpe:
         characters = byte_characters()
         self.inner = [vocabulary[c] for c in characters]
         self.last = [vocabulary[c + end] for c in characters]
-        # A merge is its rank with the new token in the low half, so that one comparison orders merges.
-        self.merges = {(vocabulary[a], vocabulary[b]): rank << 32 | vocabulary[a + b] for rank, (a, b) in enumerate(spec["model"]["merges"])}
+        self.merges = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(spec["model"]["merges"])}
+        self.made = [vocabulary[a + b] for a, b in spec["model"]["merges"]]
         self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if control and self.special else None
         self.known = Recent(self.word, cached_words)
 
@@ -108,45 +113,33 @@ class WordBpe:
         ids = [self.inner[b] for b in data]
         ids[-1] = self.last[data[-1]]
         n = len(ids)
-        if n <= FAN:
-            return self._merged_at_root(ids)
-        find = self.merges.get
-        tree = RankTree([find(p, NO_PAIR) for p in zip(ids, ids[1:])])
+        if n == 1:
+            return ids
+        find, made = self.merges.get, self.made
+        ranks = [find(p, NO_PAIR) for p in zip(ids, ids[1:])]
+        tree = RankTree(ranks)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while True:
-            merge, at = tree.lowest()
-            if merge == NO_PAIR:
+            rank, at = tree.lowest()
+            if rank == NO_PAIR:
                 return [i for i in ids if i >= 0]
-            gone = after[at]
-            ids[at] = merge & 0xFFFFFFFF
+            gone, left = after[at], before[at]
+            ids[at] = new = made[rank]
             ids[gone] = -1
             after[at] = follows = after[gone]
-            if gone < n - 1:
-                tree.change(gone, NO_PAIR)
+            rank = NO_PAIR
             if follows < n:
                 before[follows] = at
-                tree.change(at, find((ids[at], ids[follows]), NO_PAIR))
-            else:
-                tree.change(at, NO_PAIR)
-            if before[at] >= 0:
-                tree.change(before[at], find((ids[before[at]], ids[at]), NO_PAIR))
-
-    def _merged_at_root(self, ids: list[int]) -> list[int]:
-        """The same for a piece whose ranks all fit in the tree's root; merged ids leave the lists."""
-        find = self.merges.get
-        pairs = [find(p, NO_PAIR) for p in zip(ids, ids[1:])]
-        while pairs:
-            best = min(pairs)
-            if best == NO_PAIR:
-                break
-            at = pairs.index(best)
-            ids[at] = best & 0xFFFFFFFF
-            del ids[at + 1], pairs[at]
-            if at:
-                pairs[at - 1] = find((ids[at - 1], ids[at]), NO_PAIR)
-            if at < len(pairs):
-                pairs[at] = find((ids[at], ids[at + 1]), NO_PAIR)
-        return ids
+                rank = find((new, ids[follows]), NO_PAIR)
+                if ranks[gone] != NO_PAIR:
+                    tree.change(gone, NO_PAIR)
+            tree.change(at, rank)
+            ranks[at] = rank
+            if left >= 0:
+                rank = find((ids[left], new), NO_PAIR)
+                if ranks[left] != rank:
+                    tree.change(left, rank)
+                    ranks[left] = rank
 
     def word(self, word: str) -> bytes:
         """The ids of a word between white space, as little-endian 32-bit integers."""

@@ -6,7 +6,9 @@ wanted similarity share one of them unless every one of the lowest 16 shingles
 of their union lies in one set alone, which has a chance below 1e-8 for any
 pair and happens for none of up to 100 shingles. Shingles that many texts share
 (boilerplate) are passed over in favour of rarer ones, except in texts that
-consist mostly of them.
+consist mostly of them. Where no chance may be taken, ``exact`` enters each set
+under as many shingles, in one fixed order, as its size leaves any similar set
+room to differ; long texts then have many more entries.
 
 Work is skipped by relations between sets. Of lists with the same members one
 is kept, and long lists are cut into blocks by set size, as sets of too
@@ -94,8 +96,11 @@ def common_shingles(docs: DataFrame, width: int, share: float) -> np.ndarray:
     return np.sort(found.where(F.col("n") >= max(8.0, least)).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def described(docs: DataFrame, width: int, common: np.ndarray) -> DataFrame:
-    """``doc_id``, set size, a fingerprint of the set and its entries for every text."""
+def described(docs: DataFrame, width: int, common: np.ndarray, surely: int | None = None) -> DataFrame:
+    """``doc_id``, set size, a fingerprint of the set and its entries for every text.
+
+    With ``surely``, sets of that similarity (percent) or more always have an entry in common.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,6 +121,11 @@ def described(docs: DataFrame, width: int, common: np.ndarray) -> DataFrame:
                 by_rare = rare & (upto[:-1] - upto[first[text]] < ENTRIES)
                 # The two kinds of entries overlap, so that similar texts have one in common.
                 by_all = (np.arange(len(hashes)) - first[text] < ENTRIES) & (n_rare < 0.6 * size)[text]
+                if surely is not None:
+                    # Rare shingles first, then common ones, both by hash: the same order for all sets.
+                    rarer = upto[:-1] - upto[first[text]]
+                    nth = np.where(rare, rarer, n_rare[text] + np.arange(len(hashes)) - first[text] - rarer)
+                    by_rare, by_all = nth <= (size * (100 - surely) // 100)[text], np.zeros(len(hashes), bool)
                 owner = np.r_[text[by_rare], text[by_all]]
                 entries = np.r_[hashes[by_rare], ~hashes[by_all]]
                 order = np.argsort(owner, kind="stable")
@@ -272,14 +282,15 @@ def _across_blocks(docs: DataFrame, members: DataFrame, groups: DataFrame, width
     return _in_blocks(held.select("rep", "shingles", *part, "n_shingles", stops).select("*", "stop.*"), similarity)
 
 
-def similar_groups(docs: DataFrame, width: int = 4, similarity: int = 85, block: int = BLOCK) -> DataFrame:
+def similar_groups(docs: DataFrame, width: int = 4, similarity: int = 85, block: int = BLOCK, exact: bool = False) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links, for every text.
 
     Two texts link if their sets of ``width``-word shingles have a Jaccard
     similarity of ``similarity`` percent or more. A task compares about
     ``block`` sets of one list at a time; the result doesn't depend on it.
+    ``exact`` rules out the tiny chance of a missed link, at a higher cost.
     """
-    sets = staged(described(docs, width, common_shingles(docs, width, COMMON)), "shingle-sets")
+    sets = staged(described(docs, width, common_shingles(docs, width, COMMON), similarity if exact else None), "shingle-sets")
     mark = ["n_shingles", "mark", "mark2"]
     kinds = staged(sets.where("n_shingles > 0").groupBy(*mark).agg(F.min("doc_id").alias("rep"), F.min_by("entries", "doc_id").alias("entries")), "set-kinds")
 

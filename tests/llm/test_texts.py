@@ -9,6 +9,7 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,7 @@ def test_similar_groups_against_all_pairs(docs, rows, none, monkeypatch):
                     group[a] = group[b] = min(group[a], group[b])
     expected = Counter((r[0], len(sets[r[0]]), group[r[0]]) for r in rows)
     assert Counter(map(tuple, jaccard.similar_groups(docs).collect())) == expected
+    assert Counter(map(tuple, jaccard.similar_groups(docs, exact=True).collect())) == expected
     # Lists that are dealt over several blocks give the same groups, with and without guides.
     monkeypatch.setattr(jaccard, "LONG_LIST", 3)
     for guides in (1, 0):
@@ -147,6 +149,21 @@ def test_similar_groups_against_all_pairs(docs, rows, none, monkeypatch):
     assert jaccard.similar_groups(none).count() == 0
 
 
+@pytest.mark.parametrize("common", [0, 40, 400])
+def test_exact_entries_meet_at_the_lowest_similarity(spark, common):
+    """Sets whose every difference comes first in the order of entries still share one."""
+    words = [f"w{i}" for i in range(400)]
+    hashes = lambda text: jaccard.shingle_sets(next(iter(jaccard.blocks(pa.array([text])))), 1)[1]
+    of = {int(hashes(w)[0]): w for w in words}
+    often = np.array(sorted(of)[:common], np.uint64)
+    order = sorted(of, key=lambda h: (h in set(often.tolist()), h))
+    # 60 words of 400 are in one text alone: those that are entered first.
+    texts = [" ".join(of[h] for h in part) for part in (order, order[60:])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    entries = {r.doc_id: r.entries for r in jaccard.described(rows, 1, often, surely=85).collect()}
+    assert len(entries[0]) == 61 and len(set(entries[0]) & set(entries[1])) == 1
+
+
 def test_language_model_counts_and_prediction(docs, rows, none):
     counts, total = Counter(), 0
     for r in rows:
