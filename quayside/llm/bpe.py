@@ -94,7 +94,7 @@ class Recent(dict):
 class WordBpe:
     """Encoder and decoder for the text of one vocabulary file."""
 
-    def __init__(self, definition: str, control: bool = True, cached_words: int = 120_000):
+    def __init__(self, definition: str, control: bool = True, cached_words: int = 400_000):
         spec = json.loads(definition)
         vocabulary, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -102,7 +102,8 @@ class WordBpe:
         characters = byte_characters()
         self.inner = [vocabulary[c] for c in characters]
         self.last = [vocabulary[c + end] for c in characters]
-        self.merges = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(spec["model"]["merges"])}
+        # Two tokens in one integer are found faster than as a pair.
+        self.merges = {vocabulary[a] << 32 | vocabulary[b]: rank for rank, (a, b) in enumerate(spec["model"]["merges"])}
         self.made = [vocabulary[a + b] for a, b in spec["model"]["merges"]]
         self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if control and self.special else None
         self.known = Recent(self.word, cached_words)
@@ -116,7 +117,7 @@ class WordBpe:
         if n == 1:
             return ids
         find, made = self.merges.get, self.made
-        ranks = [find(p, NO_PAIR) for p in zip(ids, ids[1:])]
+        ranks = [find(a << 32 | b, NO_PAIR) for a, b in zip(ids, ids[1:])]
         tree = RankTree(ranks)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while True:
@@ -127,16 +128,15 @@ class WordBpe:
             ids[at] = new = made[rank]
             ids[gone] = -1
             after[at] = follows = after[gone]
-            rank = NO_PAIR
+            ranks[at] = NO_PAIR
             if follows < n:
                 before[follows] = at
-                rank = find((new, ids[follows]), NO_PAIR)
+                ranks[at] = find(new << 32 | ids[follows], NO_PAIR)
                 if ranks[gone] != NO_PAIR:
                     tree.change(gone, NO_PAIR)
-            tree.change(at, rank)
-            ranks[at] = rank
+            tree.change(at, ranks[at])
             if left >= 0:
-                rank = find((ids[left], new), NO_PAIR)
+                rank = find(ids[left] << 32 | new, NO_PAIR)
                 if ranks[left] != rank:
                     tree.change(left, rank)
                     ranks[left] = rank
