@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.plans import contact_book, contacts, delimited, landing, monthly, protect, tables, transactions, transfer
+from quayside.plans import contact_book, contacts, deliveries, delimited, landing, monthly, protect, tables, transactions, transfer
+from quayside.session import unique_name
+from quayside.sources.landing import landing_table
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = [
@@ -55,6 +57,13 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_deliveries_match_sql(spark, folder):
+    tables_dir, target = data_dir(folder), unique_name("t_delivered")
+    deliveries.load_deliveries(spark, landing_table(spark, tables_dir, "contact_lines"), target)
+    assert_same_rows(spark.table(target), deliveries.DELIVERED_CONTACTS_SQL, tables_dir)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, folder, job, sql):
