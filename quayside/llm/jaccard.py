@@ -1,21 +1,24 @@
 """Group texts whose word shingles have a high Jaccard similarity.
 
 Texts with equal shingle sets are one from the start. The others meet in lists:
-each set is entered under its shingles of lowest hash, and two sets of the
-wanted similarity share one of them unless every one of the lowest 16 shingles
-of their union lies in one set alone, which has a chance below 1e-8 for any
-pair and happens for none of up to 100 shingles. Shingles that many texts share
-(boilerplate) are passed over in favour of rarer ones, except in texts that
-consist mostly of them. Where no chance may be taken, ``exact`` enters each set
-under as many shingles, in one fixed order, as its size leaves any similar set
-room to differ; long texts then have many more entries.
-
-Work is skipped by relations between sets. Of lists with the same members one
-is kept, and long lists are cut into blocks by set size, as sets of too
-different sizes can't be similar. Within a list a set is compared with leaders
-first; what is known of the leader's similar sets then decides for most of them
-without a look at their shingles, as Jaccard distance obeys the triangle
-inequality. Only links that join groups are returned.
+each set is entered under pairs of shingles that are neighbours in the order of
+their hashes, from the lowest on. Single shingles of frequent words turn up in
+unrelated texts, the more the larger the corpus is; two together hardly do, so
+lists hold similar texts at any size. Two sets of the wanted similarity share a
+pair unless no two neighbours among the lowest shingles of their union lie in
+both. So many are entered that this has a chance below 1e-8 for any two sets and
+happens for none of up to 100 shingles. Shingles that many texts share
+(boilerplate) are passed over in favour of rarer ones. Tiny sets, and all sets if
+the wanted similarity is low, are entered under single shingles. Texts with much
+boilerplate are also entered under as many shingles, rare ones first, as their
+size leaves any similar set room to differ. Where no chance may be taken,
+``exact`` enters every set that way; long texts then have many more entries.
+
+Of lists with the same members one is kept, and long lists are cut into blocks by
+set size, as sets of too different sizes can't be similar. Within a block the
+overlaps of a set with all others are counted at once, from what sets it apart
+from most of them, so near copies of one text cost little however many there are.
+Only links that join groups are returned.
 
 A list of any length is dealt over tasks in blocks. A few of its sets, the
 guides, go to every block, so near copies of one text form one group in all of
@@ -31,7 +34,9 @@ Columns other than the key and the text are not read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +47,12 @@ from quayside.llm.components import components
 from quayside.llm.stages import staged, table
 from quayside.llm.textarrays import Texts, blocks, mixed, windows, words
 
+#: Shingles that a set is entered under where they count singly.
 ENTRIES = 16
+#: The chance to miss a link that pairs of shingles may leave, and the lowest similarity (percent) they are used for.
+MISSED, PAIRED = 1e-8, 80
+#: Sets of up to this many shingles may have no pair in common with a similar one.
+TINY = 8
 #: A shingle is common if this share of all texts has it.
 COMMON = 0.001
 #: Lists with more members are cut by set size.
@@ -96,12 +106,33 @@ def common_shingles(docs: DataFrame, width: int, share: float) -> np.ndarray:
     return np.sort(found.where(F.col("n") >= max(8.0, least)).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def described(docs: DataFrame, width: int, common: np.ndarray, surely: int | None = None) -> DataFrame:
+def _enough(similarity: int, rare: float) -> int:
+    """How many of the lowest shingles hold two neighbours that similar sets share, if ``rare`` of all shingles count."""
+    alone = (1 - similarity / 100) / rare
+    before, missed, n = 1.0, 1.0, 1
+    while missed > MISSED:
+        before, missed, n = missed, alone * missed + alone * (1 - alone) * before, n + 1
+    return n
+
+
+def _entries(text: np.ndarray, hashes: np.ndarray, chosen: np.ndarray, paired: bool, singly: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and entry of the pairs of neighbours among the chosen shingles, and of each shingle of texts that enter them ``singly``."""
+    text, hashes = text[chosen], hashes[chosen]
+    one = singly[text]
+    pair = (text[1:] == text[:-1]) & paired
+    return np.r_[text[1:][pair], text[one]], np.r_[windows(hashes, 2)[pair], hashes[one]]
+
+
+def described(docs: DataFrame, width: int, common: np.ndarray, surely: int | None = None, likely: int = 85) -> DataFrame:
     """``doc_id``, set size, a fingerprint of the set and its entries for every text.
 
-    With ``surely``, sets of that similarity (percent) or more always have an entry in common.
+    Sets of a similarity of ``likely`` percent or more have an entry in common
+    but for a tiny chance; with ``surely``, sets of that similarity always have.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
+    paired = surely is None and likely >= PAIRED
+    # Sets with many common shingles have fewer others to share; small sets are to have no chance of a miss.
+    few, many = (_enough(likely, 0.9), _enough(likely, 0.6)) if paired else (ENTRIES, ENTRIES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = np.r_[shared.value, np.uint64(0xFFFFFFFFFFFFFFFF)]
@@ -118,16 +149,19 @@ def described(docs: DataFrame, width: int, common: np.ndarray, surely: int | Non
                 rare = often[np.searchsorted(often, hashes)] != hashes
                 upto = np.r_[0, np.cumsum(rare)]
                 n_rare = upto[first + size] - upto[first]
-                by_rare = rare & (upto[:-1] - upto[first[text]] < ENTRIES)
-                # The two kinds of entries overlap, so that similar texts have one in common.
-                by_all = (np.arange(len(hashes)) - first[text] < ENTRIES) & (n_rare < 0.6 * size)[text]
-                if surely is not None:
-                    # Rare shingles first, then common ones, both by hash: the same order for all sets.
-                    rarer = upto[:-1] - upto[first[text]]
-                    nth = np.where(rare, rarer, n_rare[text] + np.arange(len(hashes)) - first[text] - rarer)
-                    by_rare, by_all = nth <= (size * (100 - surely) // 100)[text], np.zeros(len(hashes), bool)
-                owner = np.r_[text[by_rare], text[by_all]]
-                entries = np.r_[hashes[by_rare], ~hashes[by_all]]
+                # Rare shingles first, then common ones, both by hash: the same order for all sets.
+                rarer = upto[:-1] - upto[first[text]]
+                nth = np.where(rare, rarer, n_rare[text] + np.arange(len(hashes)) - first[text] - rarer)
+                surest = nth <= (size * (100 - (surely or likely)) // 100)[text]
+                if surely is None:
+                    lowest = np.where((n_rare < 0.9 * size) | (size <= 100), many, few)
+                    singly = size <= TINY if paired else np.ones(n_texts, bool)
+                    owner, entries = _entries(text, hashes, rare & (rarer < lowest[text]), paired, singly)
+                    # The two kinds of entries overlap, so that similar texts have one in common.
+                    surest &= (n_rare < 0.6 * size)[text]
+                    owner, entries = np.r_[owner, text[surest]], np.r_[entries, ~hashes[surest]]
+                else:
+                    owner, entries = text[surest], hashes[surest]
                 order = np.argsort(owner, kind="stable")
                 offsets = np.r_[0, np.cumsum(np.bincount(owner, minlength=n_texts))].astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(entries[order].view(np.int64)))
@@ -137,71 +171,50 @@ def described(docs: DataFrame, width: int, common: np.ndarray, surely: int | Non
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, mark long, mark2 long, entries array<long>")
 
 
-class Leaders:
-    """The sets of one list seen so far, and the links found between them.
+def _overlaps(sets: list[np.ndarray]) -> Callable[[int], np.ndarray]:
+    """A function that tells how many shingles a set, given by its place, shares with each other of ``sets``.
 
-    Every set is near a leader or leads itself. ``overlaps`` with the leaders
-    are counted in one step; followers are looked at only where the triangle
-    inequality leaves the answer open.
+    Shingles that most sets hold are noted where they lack, all others where
+    they are. So little is noted of near copies, and counted for each set.
     """
-
-    def __init__(self, similarity: int):
-        self.percent, self.far = similarity, 1 - similarity / 100
-        self.leaders, self.followers, self.distances, self.group = [], [], [], []
-
-    def root(self, i: int) -> int:
-        while self.group[i] != i:
-            self.group[i] = i = self.group[self.group[i]]
-        return i
-
-    def _compared(self, new: np.ndarray, others: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Distance of each other set from the new one, and whether they link."""
-        sizes = np.array([len(x) for x in others])
-        flat = np.concatenate(others)
-        hit = new[np.minimum(np.searchsorted(new, flat), len(new) - 1)] == flat
-        both = np.add.reduceat(hit.astype(np.int64), np.cumsum(sizes) - sizes)
-        union = sizes + len(new) - both
-        return 1 - both / union, 100 * both >= self.percent * union
-
-    def add(self, key: int, new: np.ndarray, enter: bool = True) -> Iterator[tuple[int, int]]:
-        """Enter a set, or only look it up; yields its links to groups it was not yet part of."""
-        own, nearest = None, None
-        near = [i for i, (_, s) in enumerate(self.leaders) if 100 * min(len(s), len(new)) >= (2 * self.percent - 100) * max(len(s), len(new))]
-        if near:
-            distances, links = self._compared(new, [self.leaders[i][1] for i in near])
-            for j in np.argsort(distances):
-                i, d = near[j], distances[j]
-                if d > 2 * self.far + 1e-9:
-                    break  # too far for any follower of this leader and of those after it
-                if own is not None and self.root(i) == self.root(own):
-                    continue
-                partner = self.leaders[i][0] if links[j] else None
-                if partner is None:
-                    open_ = [f for f in range(len(self.followers[i])) if self.distances[i][f] >= d - self.far - 1e-9]
-                    for start in range(0, len(open_), 64):
-                        part = open_[start : start + 64]
-                        linked = self._compared(new, [self.followers[i][f][1] for f in part])[1]
-                        if linked.any():
-                            partner = self.followers[i][part[int(np.argmax(linked))]][0]
-                            break
-                if partner is not None:
-                    yield key, partner
-                    if own is None:
-                        own = i
-                    else:
-                        self.group[self.root(i)] = self.root(own)
-                    if links[j] and nearest is None:
-                        nearest = i, d
-        if not enter:
-            return
-        if nearest:
-            self.followers[nearest[0]].append((key, new))
-            self.distances[nearest[0]].append(nearest[1])
-        else:
-            self.leaders.append((key, new))
-            self.followers.append([])
-            self.distances.append([])
-            self.group.append(len(self.group) if own is None else self.root(own))
+    n = len(sets)
+    flat, owner = np.concatenate(sets), np.repeat(np.arange(n), [len(x) for x in sets])
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    starts = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
+    held = np.diff(np.r_[starts, len(flat)])
+    kind, usual = np.repeat(np.arange(len(starts)), held), 2 * held > n
+    there = np.zeros((int(usual.sum()), n), bool)
+    common = usual[kind]
+    there[(np.cumsum(usual) - 1)[kind[common]], owner[common]] = True
+    lacking, without = np.nonzero(~there)
+    noted = ~common & (held[kind] > 1)
+    note, member = np.r_[kind[noted], len(starts) + lacking], np.r_[owner[noted], without]
+    edges = np.flatnonzero(np.r_[True, note[1:] != note[:-1], True][: len(note) + 1])
+    by_set = np.argsort(member, kind="stable")
+    low, high = (np.repeat(x, np.diff(edges))[by_set] for x in (edges[:-1], edges[1:]))
+    ends = np.r_[0, np.cumsum(np.bincount(member, minlength=n))]
+    lacks = np.bincount(without, minlength=n)
+
+    def overlaps(i: int) -> np.ndarray:
+        own = slice(ends[i], ends[i + 1])
+        alike = [member[a:b] for a, b in zip(low[own].tolist(), high[own].tolist())]
+        both = np.bincount(np.concatenate(alike), minlength=n) if alike else 0
+        return both + len(there) - lacks[i] - lacks
+
+    return overlaps
+
+
+def _joining(reps: list[int], sets: list[np.ndarray], group: np.ndarray, visitors: int, similarity: int) -> Iterator[tuple[int, int]]:
+    """Links to sets of other groups, from the last ``visitors`` sets if there are any, else from all; updates ``group``."""
+    entered = len(sets) - visitors
+    sizes, overlaps = np.array([len(x) for x in sets]), _overlaps(sets)
+    for i in range(entered if visitors else 0, len(sets)):
+        both = overlaps(i)[:entered]
+        linked = np.flatnonzero(100 * both >= similarity * (sizes[:entered] + sizes[i] - both))
+        while len(linked := linked[group[linked] != group[i]]):
+            yield reps[i], reps[linked[0]]
+            group[group == group[linked[0]]] = group[i]
 
 
 def _packed(hashes: np.ndarray) -> np.ndarray:
@@ -215,18 +228,30 @@ def _unpacked(data: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
+def _links_of_block(members: Iterator[tuple], similarity: int) -> Iterator[tuple[int, int]]:
+    """Links that join the sets of one block; ``members`` (place, visits, rep, shingles) have visitors last."""
+    reps, sets, group = [], [], np.zeros(0, np.int64)
+    for visits, some in groupby(members, itemgetter(1)):
+        while part := [(rep, _unpacked(shingles)) for _, _, rep, shingles in islice(some, BLOCK if visits else None)]:
+            more_reps, more = map(list, zip(*part))
+            groups = np.r_[group, np.arange(len(group), len(group) + len(more))]
+            yield from _joining(reps + more_reps, sets + more, groups, len(more) if visits else 0, similarity)
+            if not visits:
+                reps, sets, group = more_reps, more, groups
+
+
 def _links(members: DataFrame, similarity: int) -> DataFrame:
     """Links within blocks of lists; ``members`` comes sorted by list, part and block, visitors last."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, seen = None, None
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            found = []
-            for *place, visits, rep, shingles in zip(*(batch.column(c).to_pylist() for c in ("list", "part", "block", "visits", "rep", "shingles"))):
-                if place != now:
-                    now, seen = place, Leaders(similarity)
-                found += seen.add(rep, _unpacked(shingles), enter=not visits)
-            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64())], names=["a", "b"])
+            column = lambda name: batch.column(name).to_pylist()
+            yield from zip(zip(column("list"), column("part"), column("block")), column("visits"), column("rep"), column("shingles"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (link for _, block in groupby(rows(batches), itemgetter(0)) for link in _links_of_block(block, similarity))
+        while some := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*some)], names=["a", "b"])
 
     return members.mapInArrow(run, "a long, b long")
 
@@ -290,7 +315,7 @@ def similar_groups(docs: DataFrame, width: int = 4, similarity: int = 85, block:
     ``block`` sets of one list at a time; the result doesn't depend on it.
     ``exact`` rules out the tiny chance of a missed link, at a higher cost.
     """
-    sets = staged(described(docs, width, common_shingles(docs, width, COMMON), similarity if exact else None), "shingle-sets")
+    sets = staged(described(docs, width, common_shingles(docs, width, COMMON), similarity if exact else None, similarity), "shingle-sets")
     mark = ["n_shingles", "mark", "mark2"]
     kinds = staged(sets.where("n_shingles > 0").groupBy(*mark).agg(F.min("doc_id").alias("rep"), F.min_by("entries", "doc_id").alias("entries")), "set-kinds")
 

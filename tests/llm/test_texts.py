@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import textwrap
 from collections import Counter
@@ -164,6 +165,29 @@ def test_exact_entries_meet_at_the_lowest_similarity(spark, common):
     assert len(entries[0]) == 61 and len(set(entries[0]) & set(entries[1])) == 1
 
 
+def test_only_similar_texts_meet_in_lists(spark):
+    """Texts of few frequent words, made up for the test, share single shingles by chance."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(20)], k=100)) for _ in range(400)]
+    near = texts[0].split()
+    near[50] = "other"
+    rows = spark.createDataFrame(list(enumerate([*texts, " ".join(near)])), "doc_id long, text string")
+    entries = {r.doc_id: set(r.entries) for r in jaccard.described(rows, 4, np.zeros(0, np.uint64)).collect()}
+    assert entries[0] & entries.pop(400)
+    turned_up = Counter(e for own in entries.values() for e in own)
+    assert sum(n > 1 for n in turned_up.values()) < 0.001 * len(turned_up)
+
+
+def test_overlaps_of_near_copies_and_others():
+    rng = np.random.default_rng(4)
+    base = np.arange(300, dtype=np.uint64)
+    sets = [np.union1d(rng.choice(base, 280, replace=False), rng.integers(300, 400, 15, dtype=np.uint64)) for _ in range(30)]
+    sets += [np.arange(5000, 5040, dtype=np.uint64), np.arange(5030, 5050, dtype=np.uint64), base[:1]]
+    overlaps = jaccard._overlaps(sets)
+    for i, x in enumerate(sets):
+        assert np.delete(overlaps(i), i).tolist() == [len(np.intersect1d(x, y)) for j, y in enumerate(sets) if j != i]
+
+
 def test_language_model_counts_and_prediction(docs, rows, none):
     counts, total = Counter(), 0
     for r in rows:
