@@ -20,8 +20,8 @@ _BYTE = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint6
 _STEP = np.uint64(0x2545F4914F6CDD1D)
 _BACK = np.uint64(pow(0x2545F4914F6CDD1D, -1, 1 << 64))
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -79,7 +79,7 @@ def words(block: Texts, lower: bool = True) -> Words:
     data = _LOWER[block.data] if lower else block.data
     n = len(data)
     inside = np.zeros(n + 1, bool)
-    inside[:n] = ~_SPACE[data]
+    inside[:n] = ~SPACE[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     closes = np.zeros(n + 1, bool)

@@ -9,6 +9,10 @@ places that close to a chunk's end prove nothing and aren't used. Where an
 overlap has no common place, such as inside one endless word, the text is
 encoded again with wider overlaps, in the end as wide as the text.
 
+A piece holds white space only at its start. So all other texts are cut before each
+run of white space, and each different cutting, mostly a word and the blank
+before it, is encoded once and its count kept for the next time it turns up.
+
 Cases: a null or empty text has no tokens and no bytes. The vocabulary's special
 tokens are recognised where they stand in a text. Repeated rows and rows with
 the same or no ``doc_id`` are counted each for itself. An empty table gives an
@@ -21,11 +25,14 @@ import json
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.stages import staged, table
+from quayside.llm.textarrays import SPACE, Texts, blocks
 
 #: Characters of a chunk, and of the first overlap between two chunks.
 CHUNK, OVERLAP = 1 << 16, 256
@@ -33,8 +40,14 @@ CHUNK, OVERLAP = 1 << 16, 256
 WIDEN = 16
 #: Characters after its start that the cutting of a piece may look at.
 LOOKAHEAD = 3
-#: Texts that are encoded at a time.
-TEXTS = 256
+#: Bytes of texts that are cut at a time.
+TEXT_BYTES = 32 << 20
+#: Cuttings whose counts are kept, and the most bytes that such a one has.
+KEPT, KEPT_BYTES = 500_000, 64
+#: The last two bytes of characters that may be white space beyond ASCII: no cut follows them.
+_BLANK = np.zeros(1 << 16, bool)
+_BLANK[[*(int.from_bytes(chr(c).encode()[-2:]) for c in (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x2010), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF))]] = True
+_BLANK.reshape(256, 256)[:, 0x1C:0x20] = True
 
 
 class ChunkEncoder:
@@ -54,9 +67,40 @@ class ChunkEncoder:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-
-    def counts(self, texts: list[str]) -> list[int]:
-        return [len(e) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        self.cuts = not any(SPACE[list(t["content"].encode())].any() for t in spec["added_tokens"])
+        self.kept = {}
+
+    def _cuttings(self, block: Texts) -> np.ndarray:
+        """Where the texts of a block, and the runs of white space in them, start."""
+        starts = block.starts[block.ends > block.starts]
+        if not self.cuts:
+            return starts
+        data, white = block.data, SPACE[block.data]
+        runs = np.flatnonzero(white[1:] & ~white[:-1]) + 1
+        before = data[np.maximum(runs - 2, 0)].astype(np.int64) << 8 | data[runs - 1]
+        return np.union1d(starts, runs[~_BLANK[before]])
+
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text; nulls have none."""
+        found = [np.zeros(0, np.int64)]
+        for block in blocks(texts, TEXT_BYTES):
+            at = self._cuttings(block)
+            offsets = np.r_[at, len(block.data)].astype(np.int64)
+            cuttings = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(block.data)]).dictionary_encode()
+            different = cuttings.dictionary.to_pylist()
+            numbers = [self.kept.get(c) for c in different]
+            new = [i for i, n in enumerate(numbers) if n is None]
+            if len(self.kept) + len(new) > KEPT:
+                self.kept = {}
+            for first in range(0, len(new), 10_000):
+                some = new[first : first + 10_000]
+                for i, e in zip(some, self.library.encode_batch_fast([different[i].decode() for i in some], add_special_tokens=False)):
+                    numbers[i] = len(e)
+                    if len(different[i]) <= KEPT_BYTES and len(self.kept) < KEPT:
+                        self.kept[different[i]] = len(e)
+            upto = np.r_[0, np.cumsum(np.array(numbers, np.int64)[cuttings.indices.to_numpy()])]
+            found.append(upto[np.searchsorted(at, block.ends)] - upto[np.searchsorted(at, block.starts)])
+        return np.concatenate(found)
 
     def piece_starts(self, text: str, ends: bool) -> tuple[list[int], list[int], int]:
         """Proven piece starts of a chunk, the tokens before each, and all its tokens.
@@ -83,15 +127,12 @@ def _short_counts(docs: DataFrame, definition, chunk: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(definition.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS):
-                rows = batch.slice(at, TEXTS)
-                texts = [t or "" for t in rows.column("text").to_pylist()]
-                counts = iter(encoder.counts([t for t in texts if len(t) <= chunk]))
-                numbers = [None if len(t) > chunk else next(counts) for t in texts]
-                kept = [t if len(t) > chunk else None for t in texts]
-                columns = {"text": pa.array(kept, pa.string()), "n_tokens": pa.array(numbers, pa.int64())}
-                names = [*rows.schema.names, "n_tokens"]
-                yield pa.RecordBatch.from_arrays([columns.get(n, None) if n in columns else rows.column(n) for n in names], names=names)
+            text = batch.column("text")
+            long = pc.fill_null(pc.greater(pc.utf8_length(text), chunk), False)
+            none = pa.scalar(None, text.type)
+            counts = pa.array(encoder.counts(pc.if_else(long, none, text)), mask=long.to_numpy(zero_copy_only=False))
+            names = [*batch.schema.names, "n_tokens"]
+            yield pa.RecordBatch.from_arrays([*(pc.if_else(long, text, none) if n == "text" else batch.column(n) for n in batch.schema.names), counts], names=names)
 
     types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(run, f"{types}, n_tokens long")

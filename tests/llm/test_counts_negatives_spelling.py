@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,30 @@ def test_token_counts_equal_the_library(spark, chunk, overlap):
     assert Counter(map(tuple, counted.collect())) == expected
 
 
+def test_each_word_is_encoded_once():
+    encoder, encoded = token_counts.ChunkEncoder(definition()), []
+
+    class Library:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    library, encoder.library = encoder.library, Library()
+    texts = pa.array(["one two  two\nthree", None, "", " two two one"] * 50)
+    expected = [len(library.encode(t or "", add_special_tokens=False)) for t in texts.to_pylist()]
+    assert encoder.counts(texts).tolist() == expected
+    assert encoder.counts(texts[1:]).tolist() == expected[1:]
+    assert sorted(encoded) == sorted(["one", " two", "  two", "\nthree", " one"])
+
+
+def test_texts_are_cut_where_pieces_start():
+    """Texts made up of every kind of white space, special tokens and what sticks to them."""
+    encoder, rng = token_counts.ChunkEncoder(definition()), random.Random(5)
+    parts = [*" \t\n\r\x0b\x0c\x1c\x1f\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\ufeff", *"aé日1!'s.", "  ", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(20_000)]
+    assert encoder.counts(pa.array(texts)).tolist() == [len(encoder.library.encode(t, add_special_tokens=False)) for t in texts]
+
+
 def test_token_counts_of_an_empty_table(spark):
     assert token_counts.count_tokens(frame(spark, []), definition()).collect() == []
 
