@@ -12,6 +12,7 @@ from quayside.functions.dates import iso_date_or_original, lenient_dmy_date
 from quayside.functions.digests import hex_digest, sha256_bytes
 from quayside.functions.fields import join_fields, replace_field_at, split_fields
 from quayside.functions.integers import parse_long
+from quayside.functions.powers import PowersModulo
 from quayside.functions.rsa import PublicKey, current_public_key, encrypt_block, rsa_encrypt
 
 
@@ -214,6 +215,29 @@ def test_rsa_round_trip_and_randomness(spark, rsa_key):
     assert got[-1] != got[-2]
 
 
+@pytest.mark.parametrize("bits,exponent", [(64, 3), (1000, 65537), (2048, 65537), (2048, 6)])
+def test_powers_of_a_batch_equal_single_ones(bits, exponent):
+    import random
+
+    rng = random.Random(bits)
+    modulus = rng.getrandbits(bits) | 1 << bits - 1 | 1
+    numbers = [0, 1, 2, modulus - 2, modulus - 1, *(rng.randrange(modulus) for _ in range(300))]
+    powers = PowersModulo(exponent, modulus)
+    assert powers(numbers) == [pow(x, exponent, modulus) for x in numbers]
+    assert powers([]) == []
+
+
+def test_rsa_keeps_values_and_nulls_of_a_batch_in_place(spark, rsa_key):
+    n, e, d = rsa_key
+    values = [None if i % 7 == 0 else f"name {i % 50}" for i in range(600)]
+    encrypt = rsa_encrypt(F.col("v"), PublicKey(1, n, e))
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string").coalesce(1)
+    got = {r.i: r.c for r in df.select("i", encrypt.alias("c")).collect()}
+    assert [got[i] is None for i in range(600)] == [v is None for v in values]
+    assert all(_decrypt(bytes(got[i]), n, d) == values[i].encode() for i in range(0, 600, 5) if values[i])
+    assert len({bytes(c) for c in got.values() if c}) == sum(v is not None for v in values)
+
+
 def test_rsa_rejects_values_over_the_byte_limit(spark, rsa_key):
     n, e, _ = rsa_key
     key = PublicKey(1, n, e)
