Embedding search cuts its cells for a label, not for the whole table

Symptom: op3_embedding_near_dedup grew faster than its input: with five times the vectors, task time rose from 611 to 1700 seconds a GB and shuffled data from 74 to 732 MB.
Evidence: each vector is sent to every cell its search visits, and these copies rose from 130,135 to 1,744,860 rows. Cells were sized by all vectors although a search stays within its label, so with ten labels they held a tenth of what they were meant to and searches visited too many.
Fix: the number of cells follows the largest label. Links and groups are the same on all tables compared.
Effect: at 0.6 GB of input CPU 335 -> 304 s, shuffle 1.67 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 109 -> 101 MB; at 6 GB of input CPU 3662 -> 1650 s, shuffle 56.52 -> 18.44 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.58 GB, longest task 47 -> 18 s, peak JVM execution memory of a task 369 -> 143 MB; with hot keys, at 0.6 GB of input CPU 277 -> 275 s, shuffle 0.59 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -32,7 +32,7 @@ from quayside.llm.stages import sampled, staged, table
 
 #: Vectors that the codebooks are fitted on, at most.
 SAMPLE = 20_000
-#: Vectors that a cell is meant to hold, and those of a cell that one task compares.
+#: Vectors of one label that a cell is meant to hold, and those of a cell that one task compares.
 CELL, BLOCK = 256, 4096
 
 
@@ -185,7 +185,8 @@ def linked_embeddings(vectors: DataFrame, cosine: float = 0.93, recall: float =
     own = vectors.select("vec_id", "label", "embedding")
     key = ["label", "embedding"]
     kinds = staged(own.where(sound).groupBy(*key).agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")), "vector-kinds")
-    n = kinds.count()
+    # A search stays within a label, so the largest one says how finely to cut.
+    n = kinds.groupBy("label").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
     none = own.sparkSession.createDataFrame([], "rep long, n long, component long")
     found = none if n == 0 else _neighbours(kinds, n, cosine, recall)
     named = kinds.join(found, "rep", "left").select(
@@ -196,7 +197,10 @@ def linked_embeddings(vectors: DataFrame, cosine: float = 0.93, recall: float =
 
 
 def _neighbours(kinds: DataFrame, n: int, cosine: float, recall: float) -> DataFrame:
-    """``rep``, ``n`` (other vectors linked) and ``component`` of the vectors that have links."""
+    """``rep``, ``n`` (other vectors linked) and ``component`` of the vectors that have links.
+
+    ``n`` is the number of vectors of the largest label.
+    """
     chosen = sampled(kinds, "rep", SAMPLE).select("embedding").toArrow().column(0).combine_chunks()
     groups = [unit for _, unit in _matrix(chosen)]
     sample = max(groups, key=len)  # the usual length

@@ -68,6 +68,19 @@ def test_links_count_at_both_ends_at_any_recall(spark, monkeypatch):
     assert 200 < sum(got.values()) <= 800
 
 
+def test_cells_are_cut_for_the_largest_label_not_the_whole_table(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL", 4)
+    sizes, fitted = [], embeddings.fitted_codebook
+    monkeypatch.setattr(embeddings, "fitted_codebook", lambda half, size: sizes.append(size) or fitted(half, size))
+    rng = np.random.default_rng(8)
+    own = [rng.standard_normal(8).tolist() for _ in range(16)]
+    rows = [(16 * label + i, v, label) for label in range(10) for i, v in enumerate(own)] + [(160, own[0], 3), (161, own[0], None), (162, None, 3)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in embeddings.linked_embeddings(df).collect()}
+    assert sizes == [2, 2]  # four cells for the 16 different vectors of a label
+    assert got[48] == got[160] == got[0] + 1 and got[161] == got[162] == 0
+
+
 def test_components_of_long_paths(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, 3), (9, 7), (3, 9), (5, 5), (7, 3), (200, 150)]
     got = {tuple(r) for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
