@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.operators.observe import filter_derived
 from quayside.sources.lines import as_line_records
 from quayside.plans.transactions import MIN_FIELDS, quarantined_lines, rewrite_dates
 from quayside.streaming.common import with_trigger
@@ -27,7 +28,9 @@ def stream_normalize_dates(
     clock between micro-batches.
     """
     rewritten = rewrite_dates(as_line_records(lines), as_of)
-    out = rewritten.filter(F.col("n_fields") >= MIN_FIELDS).select(F.col("new_value").alias("value"))
+    # Filtered after the fields are cut, or every line would be cut once for the filter and again for the output.
+    dated = filter_derived(rewritten.select("n_fields", "new_value"), F.col("n_fields") >= MIN_FIELDS, "dated-lines")
+    out = dated.select(F.col("new_value").alias("value"))
     quarantine = quarantine or f"{dest.rstrip('/')}_quarantine"
     base = checkpoint.rstrip("/")
     q1 = with_trigger(

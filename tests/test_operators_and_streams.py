@@ -133,6 +133,21 @@ def test_date_stream_matches_batch(spark, scratch):
     assert spark.read.parquet(dest + "_quarantine").count() == 1
 
 
+def test_transaction_stream_cuts_each_line_once(spark, scratch, capsys):
+    # Transaction lines made up for the test, one short and one empty.
+    _records(spark, ["1,7,9.50,25/12/21,F", "x", "", ",,,,"], "landing/txn/", 0).write.parquet(f"{scratch}/landing/arrival=0")
+    lines = stream_line_records(spark, f"{scratch}/landing")
+    queries = stream_normalize_dates(spark, lines, f"{scratch}/out", f"{scratch}/ckpt", as_of="2027-01-01")
+    await_all(queries)
+    capsys.readouterr()
+    queries[0].explain()
+    plan = capsys.readouterr().out
+    filters = [line for line in plan.splitlines() if "Filter (" in line]
+    assert filters and not any("split(" in line for line in filters)
+    assert [r.value for r in spark.read.text(f"{scratch}/out").collect()] == ["1,7,9.50,2021-12-25,F"]
+    assert spark.read.parquet(f"{scratch}/out_quarantine").count() == 3
+
+
 def test_contact_stream_refuses_a_batch_filled_target(spark, scratch):
     import pytest
 
